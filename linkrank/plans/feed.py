@@ -410,7 +410,7 @@ def pagerank_on_edge_sample(spark: SparkSession, tables_dir: str, fraction: floa
 
     seed = random.randrange(1 << 31) if seed is None else seed
     g = _graph(spark, tables_dir)
-    coin = (F.xxhash64("src", "dst", F.lit(seed)) & F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
+    coin = F.xxhash64("src", "dst", F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
     edges = g.edges.where(coin < F.lit(fraction))
     degrees = edges.groupBy("src").agg(F.count(F.lit(1)).cast("int").alias("out_degree"))
     nodes = g.nodes.select("node_id").join(degrees, F.col("node_id") == F.col("src"), "left").select(
@@ -418,3 +418,77 @@ def pagerank_on_edge_sample(spark: SparkSession, tables_dir: str, fraction: floa
     )
     state = PowerIteration(Graph(nodes=nodes, edges=edges), DEFAULT_ALPHA).run(DEFAULT_ITERATIONS)
     return best_ranks(ranks_of(state), DEFAULT_K)
+
+
+# ---------------------------------------------------------------- traversals
+
+
+def weakly_connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Components when link direction is ignored, named by their smallest node."""
+    from linkrank.operators.components import weakly_connected_components as wcc
+
+    return wcc(_graph(spark, tables_dir))
+
+
+def strongly_connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of nodes that all reach each other, named by their smallest node."""
+    from linkrank.operators.components import strongly_connected_components as scc
+
+    return scc(_graph(spark, tables_dir))
+
+
+def reachable_from_hub(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link hops from the main hub page to every node it reaches."""
+    from linkrank.operators.components import hops_from
+
+    return hops_from(_graph(spark, tables_dir), HUB_PAGE)
+
+
+# ---------------------------------------------------------------- approximate answers
+
+
+def approx_distinct_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct link targets and linking pages, from mergeable sketches."""
+    from linkrank.operators.approx import approx_distinct
+
+    links = feed_ops.drop_self_links(feed_ops.resolve_link_targets(_anchors(spark, tables_dir)))
+    return links.agg(
+        approx_distinct("target").alias("n_targets"),
+        approx_distinct("page").alias("n_pages"),
+    )
+
+
+def approx_daily_distinct_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct crawled pages per day of ``seen_at``."""
+    from linkrank.operators.approx import approx_distinct
+
+    anchors = _anchors(spark, tables_dir)
+    return anchors.groupBy(F.to_date("seen_at").alias("day")).agg(approx_distinct("page", 14).alias("n_pages"))
+
+
+def approx_in_degree_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate in-degree quantiles 0.5, 0.9, 0.99 and 0.999 over all nodes."""
+    qs = [0.5, 0.9, 0.99, 0.999]
+    deg = graph_in_degrees(_graph(spark, tables_dir))
+    values = deg.agg(F.percentile_approx("in_degree", qs, 20000).alias("v"))
+    return values.select(
+        F.explode(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("v").alias("in_degree"))).alias("p")
+    ).select(F.col("p.q").alias("q"), F.col("p.in_degree").cast("long").alias("in_degree"))
+
+
+def approx_top_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Targets taking at least 1% of body links, found in one pass with bounded memory."""
+    from linkrank.operators.approx import heavy_hitters
+
+    links = feed_ops.drop_self_links(feed_ops.resolve_link_targets(_anchors(spark, tables_dir)))
+    return heavy_hitters(links, "target", share=0.01, error=0.0005)
+
+
+def pagerank_monte_carlo(spark: SparkSession, tables_dir: str, walks_per_node: int = 16, seed: int | None = None) -> DataFrame:
+    """Stationary ranks estimated by simulated random surfers."""
+    import random
+
+    from linkrank.operators.approx import monte_carlo_ranks
+
+    seed = random.randrange(1 << 31) if seed is None else seed
+    return monte_carlo_ranks(_graph(spark, tables_dir), DEFAULT_ALPHA, walks_per_node, seed)
