@@ -94,8 +94,8 @@ def monte_carlo_ranks(graph: Graph, alpha: float = DEFAULT_ALPHA, walks_per_node
         F.explode(F.sequence(F.lit(1), F.lit(walks_per_node))).alias("walk"),
     ).withColumn("walker", F.xxhash64("at", "walk", F.lit(seed)))
     surfers = _checkpoint(surfers.select("walker", "at"))
-    visits = surfers.groupBy("at").agg(F.count(F.lit(1)).alias("n"))
-    visits = _checkpoint(visits)
+    # Each step's surfer positions are kept (checkpointed) and counted once at the end.
+    positions = [surfers]
     step = 0
     while surfers.limit(1).count():
         step += 1
@@ -111,8 +111,11 @@ def monte_carlo_ranks(graph: Graph, alpha: float = DEFAULT_ALPHA, walks_per_node
                 "walker", F.col("dst").alias("at")
             )
         )
-        arrived = surfers.groupBy("at").agg(F.count(F.lit(1)).alias("n"))
-        visits = _checkpoint(visits.unionByName(arrived).groupBy("at").agg(F.sum("n").alias("n")))
+        positions.append(surfers)
+    all_positions = positions[0]
+    for p in positions[1:]:
+        all_positions = all_positions.unionByName(p)
+    visits = all_positions.groupBy("at").agg(F.count(F.lit(1)).alias("n"))
     total = visits.agg(F.sum("n").alias("t"))
     counted = nodes.join(visits, nodes.node_id == visits.at, "left").select(
         "node_id", F.coalesce(F.col("n"), F.lit(0)).alias("n")

@@ -19,6 +19,16 @@ from linkrank.functions.links import MALFORMED_XML
 _HREFS = T.ArrayType(T.StringType())
 
 
+def _evaluate_once(udf):
+    """Keep the optimizer from copying the UDF into pushed-down filters.
+
+    The extractors are deterministic, but a filter on a column derived from
+    their output would otherwise be pushed below the projection and parse
+    every page a second time; a non-deterministic mark stops that rewrite.
+    """
+    return udf.asNondeterministic()
+
+
 def lenient_hrefs_udf(tag: str = "div", element_id: str | None = "bodyContent"):
     """A pandas UDF from HTML to the array of container hrefs (lenient parsing)."""
 
@@ -26,7 +36,7 @@ def lenient_hrefs_udf(tag: str = "div", element_id: str | None = "bodyContent"):
     def hrefs(html: pd.Series) -> pd.Series:
         return html.map(lambda h: lenient_hrefs(h, tag, element_id), na_action="ignore")
 
-    return hrefs
+    return _evaluate_once(hrefs)
 
 
 def strict_hrefs_udf(tag: str = "div", element_id: str | None = "bodyContent"):
@@ -36,7 +46,7 @@ def strict_hrefs_udf(tag: str = "div", element_id: str | None = "bodyContent"):
     def hrefs(html: pd.Series) -> pd.Series:
         return html.map(lambda h: strict_hrefs(h, tag, element_id), na_action="ignore")
 
-    return hrefs
+    return _evaluate_once(hrefs)
 
 
 def _usable_html() -> Column:

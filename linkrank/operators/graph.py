@@ -72,12 +72,18 @@ def merge_duplicate_pages(records: DataFrame) -> DataFrame:
     The lists are reduced with a partial ``min`` aggregation, so a name with
     many records, or a target linked from everywhere, is pre-reduced map-side.
     """
-    own = records.select("node_id", "links")
-    targets = records.select(
-        F.explode("links").alias("node_id"), F.lit(None).cast(T.ArrayType(T.StringType())).alias("links")
+    no_links = F.lit(None).cast(T.ArrayType(T.StringType()))
+    # One generator pass emits the record itself and each of its targets, so
+    # the records (and whatever produced them) are read once.
+    entries = F.concat(
+        F.array(F.struct(F.col("node_id").alias("node_id"), F.col("links").alias("links"))),
+        F.transform("links", lambda t: F.struct(t.alias("node_id"), no_links.alias("links"))),
     )
-    merged = own.unionByName(targets).groupBy("node_id").agg(
-        F.min(F.when(F.size("links") > 0, F.col("links"))).alias("links")
+    merged = (
+        records.select(F.explode(entries).alias("e"))
+        .select("e.node_id", "e.links")
+        .groupBy("node_id")
+        .agg(F.min(F.when(F.size("links") > 0, F.col("links"))).alias("links"))
     )
     return merged.select("node_id", F.coalesce(F.col("links"), empty_links()).alias("links"))
 

@@ -24,11 +24,12 @@ Execution plan of one step, for a graph of any size:
 
 from __future__ import annotations
 
+import uuid
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import Graph
@@ -172,12 +173,17 @@ class PowerIteration:
         return ranks.join(sums, ranks.node_id == sums.dst, "left").select(*cols)
 
     def step(self, state: RankState, track_change: bool = False) -> RankState:
-        """Apply one update, checkpoint the result and measure it."""
-        nxt = _checkpoint(self.update(state, track_change))
+        """Apply one update, checkpoint the result and measure it.
+
+        The dangling mass (and the L1 change) are observed metrics of the
+        checkpoint job itself, so measuring costs no second pass.
+        """
         aggs = [F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))).alias("d")]
         if track_change:
             aggs.append(F.sum(F.abs(F.col("rank") - F.col("prev_rank"))).alias("change"))
-        row = nxt.agg(*aggs).first()
+        stats = Observation(f"rank-step-{uuid.uuid4().hex}")
+        nxt = _checkpoint(self.update(state, track_change).observe(stats, *aggs))
+        row = stats.get
         ranks = nxt.drop("prev_rank") if track_change else nxt
         return RankState(
             ranks=ranks,

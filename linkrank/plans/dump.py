@@ -98,6 +98,15 @@ def rank_pages(
     return top_k_ranks(ranks_of(state), k)
 
 
+def rank_all(
+    lines: DataFrame, alpha: float = DEFAULT_ALPHA, iterations: int = DEFAULT_ITERATIONS, mode: str = LENIENT
+) -> DataFrame:
+    """``node_id, rank`` for every node of a dump's graph, link-only and isolated nodes included."""
+    check_parameters(alpha, iterations, 0)
+    graph = dump_graph(parse_records(lines, mode))
+    return ranks_of(PowerIteration(graph, alpha).run(iterations))
+
+
 def run_ranking_job(
     spark: SparkSession,
     input_path: str,

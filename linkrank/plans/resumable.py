@@ -22,42 +22,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import graph_from_adjacency
+from linkrank.sinks.epochs import is_committed, list_dirs
 from linkrank.operators.rank import DEFAULT_ALPHA, DEFAULT_ITERATIONS, PowerIteration, RankState, check_parameters
 
 _STEP_DIR = re.compile(r"^step=(\d+)-[0-9a-f]+$")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _committed(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p.suffix("/_SUCCESS"))
-
-
 def _committed_steps(spark: SparkSession, ranks_dir: str) -> dict[int, str]:
-    fs, p = _fs(spark, ranks_dir)
-    if not fs.exists(p):
-        return {}
     found: dict[int, str] = {}
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
+    for name in sorted(list_dirs(spark, ranks_dir)):
         m = _STEP_DIR.match(name)
-        if m and _committed(spark, f"{ranks_dir}/{name}"):
+        if m and is_committed(spark, f"{ranks_dir}/{name}"):
             found.setdefault(int(m.group(1)), f"{ranks_dir}/{name}")
     return found
 
 
 def _stored_graph(spark: SparkSession, build_adjacency: Callable[[], DataFrame], state_dir: str) -> DataFrame:
-    fs, p = _fs(spark, f"{state_dir}/graph")
-    if fs.exists(p):
-        for status in fs.listStatus(p):
-            path = f"{state_dir}/graph/{status.getPath().getName()}"
-            if _committed(spark, path):
-                return spark.read.parquet(path)
+    for name in sorted(list_dirs(spark, f"{state_dir}/graph")):
+        path = f"{state_dir}/graph/{name}"
+        if is_committed(spark, path):
+            return spark.read.parquet(path)
     path = f"{state_dir}/graph/run-{uuid.uuid4().hex[:12]}"
     build_adjacency().write.parquet(path)
     return spark.read.parquet(path)
