@@ -97,13 +97,17 @@ def anchor_graph(anchors: DataFrame, container: str = BODY_CONTAINER) -> Graph:
     """
     feed = anchors.select("page", "href", "container")
     status = page_rejections(feed, container)
-    pages = status.where(is_valid_name("page") & ~F.col("page_rejected")).select(F.col("page").alias("node_id"))
+    pages = (
+        status.where(is_valid_name("page") & ~F.col("page_rejected"))
+        .select(F.col("page").alias("node_id"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     links = (
         feed.where(is_body_anchor(container) & is_valid_name("page"))
         .select(F.col("page").alias("src"), link_target(url_decode("href")).alias("dst"))
         .where(F.col("dst").isNotNull() & (F.col("dst") != F.col("src")))
         .distinct()
     )
-    # Persisted lazily: the node table and the ranking both read the edges.
+    # Persisted lazily: the node table and the ranking both read the pages and edges.
     edges = links.join(pages, links.src == pages.node_id, "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
     return graph_from_edges(pages, edges)

@@ -80,6 +80,55 @@ def _checkpoint(df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True)
 
 
+def rank_contributions(edges: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``src, dst, mass``: the mass each edge carries, ``rank(src) / out_degree(src)``.
+
+    ``ranks`` holds ``node_id, out_degree, rank``; dead ends have no edges and send nothing.
+    """
+    r = ranks.select("node_id", "out_degree", "rank")
+    joined = edges.join(r, edges.src == r.node_id)
+    return joined.select("src", "dst", (F.col("rank") / F.col("out_degree")).alias("mass"))
+
+
+def sum_contributions(contributions: DataFrame) -> DataFrame:
+    """``dst, m``: inbound mass per node, summed with a map-side partial sum."""
+    return contributions.groupBy("dst").agg(F.sum("mass").alias("m"))
+
+
+def dangling_mass(ranks: DataFrame) -> DataFrame:
+    """One row: the rank held by nodes without links (0.0 when none dangles)."""
+    held = F.sum(F.when(F.col("out_degree") == 0, F.col("rank")))
+    return ranks.agg(F.coalesce(held, F.lit(0.0)).alias("dangling_mass"))
+
+
+def rank_update(
+    ranks: DataFrame,
+    sums: DataFrame,
+    alpha: float,
+    n_nodes: int,
+    dangling: float,
+    seed: str | None = None,
+    track_change: bool = False,
+) -> DataFrame:
+    """One rank step: ``node_id, out_degree, rank`` from the previous ranks and the inbound sums.
+
+    Uniform model: ``alpha/N + (1 - alpha) * (d/N + m)``. With a ``seed`` the
+    teleport and the dangling mass go to the seed alone:
+    ``(1 - alpha) * m + (alpha + (1 - alpha) * d) * [v = seed]``.
+    """
+    a, n, d = float(alpha), n_nodes, dangling
+    m = F.coalesce(F.col("m"), F.lit(0.0))
+    if seed is None:
+        new = F.lit(a / n) + F.lit(1.0 - a) * (F.lit(d / n) + m)
+    else:
+        to_seed = F.when(F.col("node_id") == F.lit(seed), F.lit(a + (1.0 - a) * d)).otherwise(F.lit(0.0))
+        new = F.lit(1.0 - a) * m + to_seed
+    cols = [F.col("node_id"), F.col("out_degree"), new.alias("rank")]
+    if track_change:
+        cols.append(F.col("rank").alias("prev_rank"))
+    return ranks.join(sums, ranks.node_id == sums.dst, "left").select(*cols)
+
+
 @dataclass
 class RankState:
     """The rank table after ``iteration`` steps: ``node_id, out_degree, rank``."""
@@ -137,40 +186,26 @@ class PowerIteration:
             dangling = None
         ranks = self.nodes.select("node_id", "out_degree", rank.alias("rank"))
         if dangling is None:
-            dangling = self._dangling(ranks)
+            dangling = self.dangling(ranks)
         return RankState(ranks=ranks, iteration=0, n_nodes=n, dangling_mass=float(dangling))
 
     @staticmethod
-    def _dangling(ranks: DataFrame) -> float:
-        v = ranks.agg(F.sum(F.when(F.col("out_degree") == 0, F.col("rank")))).first()[0]
-        return float(v) if v is not None else 0.0
+    def dangling(ranks: DataFrame) -> float:
+        return float(dangling_mass(ranks).first()[0])
 
     def contributions(self, ranks: DataFrame) -> DataFrame:
         """``src, dst, mass``: each edge carries ``rank(src) / out_degree(src)``."""
-        r = ranks.select("node_id", "out_degree", "rank")
-        joined = self.edges.join(r, self.edges.src == r.node_id)
-        return joined.select("src", "dst", (F.col("rank") / F.col("out_degree")).alias("mass"))
+        return rank_contributions(self.edges, ranks)
 
     def inbound(self, ranks: DataFrame) -> DataFrame:
         """``dst, m``: summed inbound mass per node that has in-links."""
-        return self.contributions(ranks).groupBy("dst").agg(F.sum("mass").alias("m"))
+        return sum_contributions(self.contributions(ranks))
 
     def update(self, state: RankState, track_change: bool = False) -> DataFrame:
         """The next rank table as a lazy plan (not yet materialised)."""
-        ranks = state.ranks
-        sums = self.inbound(ranks)
-        a, n, d = self.alpha, self.n_nodes, state.dangling_mass
-        m = F.coalesce(F.col("m"), F.lit(0.0))
-        if self.seed is None:
-            new = F.lit(a / n) + F.lit(1.0 - a) * (F.lit(d / n) + m)
-        else:
-            new = F.lit(1.0 - a) * m + F.when(F.col("node_id") == F.lit(self.seed), F.lit(a + (1.0 - a) * d)).otherwise(
-                F.lit(0.0)
-            )
-        cols = [F.col("node_id"), F.col("out_degree"), new.alias("rank")]
-        if track_change:
-            cols.append(F.col("rank").alias("prev_rank"))
-        return ranks.join(sums, ranks.node_id == sums.dst, "left").select(*cols)
+        return rank_update(
+            state.ranks, self.inbound(state.ranks), self.alpha, self.n_nodes, state.dangling_mass, self.seed, track_change
+        )
 
     def step(self, state: RankState, track_change: bool = False) -> RankState:
         """Apply one update, checkpoint the result and measure it.

@@ -112,9 +112,14 @@ def namespace_link_census(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per namespace prefix, crawled pages and body links that fall in it."""
     anchors = _anchors(spark, tables_dir)
     ns = read_table(spark, tables_dir, "namespaces").where(F.col("prefix") != "").select("ns_id", "prefix")
-    # The prefix of a namespaced name is the text before its first "~".
-    page_ns = anchors.select("page").distinct().where(F.instr("page", "~") > 0).select(
-        F.substring_index("page", "~", 1).alias("prefix")
+    # The prefix of a namespaced name is the text before its first "~"; only the
+    # listed prefixes are kept, so the per-prefix counts are bounded by the
+    # namespace list, a fixed handful of rows that is broadcast.
+    listed = F.broadcast(ns.select("prefix"))
+    page_ns = (
+        anchors.select("page").distinct().where(F.instr("page", "~") > 0)
+        .select(F.substring_index("page", "~", 1).alias("prefix"))
+        .join(listed, "prefix", "left_semi")
     )
     n_pages = page_ns.groupBy("prefix").agg(F.count(F.lit(1)).alias("n_pages"))
     body = feed_ops.body_anchors(anchors)
@@ -123,12 +128,12 @@ def namespace_link_census(spark: SparkSession, tables_dir: str) -> DataFrame:
         body.select("anchor_id", last.alias("name"))
         .where(F.instr("name", "~") > 0)
         .select("anchor_id", F.substring_index("name", "~", 1).alias("prefix"))
+        .join(listed, "prefix", "left_semi")
     )
     n_links = link_ns.groupBy("prefix").agg(F.count(F.lit(1)).alias("n_links"))
-    # The namespace list is a fixed handful of prefixes, so these joins are broadcast.
     return (
-        ns.join(F.broadcast(n_pages), "prefix", "left")
-        .join(F.broadcast(n_links), "prefix", "left")
+        ns.join(n_pages, "prefix", "left")
+        .join(n_links, "prefix", "left")
         .select(
             "ns_id",
             "prefix",
