@@ -80,13 +80,13 @@ def _checkpoint(df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True)
 
 
-def rank_contributions(edges: DataFrame, ranks: DataFrame) -> DataFrame:
+def rank_contributions(edges: DataFrame, ranks: DataFrame, key: str = "node_id") -> DataFrame:
     """``src, dst, mass``: the mass each edge carries, ``rank(src) / out_degree(src)``.
 
-    ``ranks`` holds ``node_id, out_degree, rank``; dead ends have no edges and send nothing.
+    ``ranks`` holds ``key, out_degree, rank``; dead ends have no edges and send nothing.
     """
-    r = ranks.select("node_id", "out_degree", "rank")
-    joined = edges.join(r, edges.src == r.node_id)
+    r = ranks.select(F.col(key).alias("_key"), "out_degree", "rank")
+    joined = edges.join(r, edges.src == r._key)
     return joined.select("src", "dst", (F.col("rank") / F.col("out_degree")).alias("mass"))
 
 
@@ -109,8 +109,9 @@ def rank_update(
     dangling: float,
     seed: str | None = None,
     track_change: bool = False,
+    key: str = "node_id",
 ) -> DataFrame:
-    """One rank step: ``node_id, out_degree, rank`` from the previous ranks and the inbound sums.
+    """One rank step: ``key, node_id, out_degree, rank`` from the previous ranks and the inbound sums.
 
     Uniform model: ``alpha/N + (1 - alpha) * (d/N + m)``. With a ``seed`` the
     teleport and the dangling mass go to the seed alone:
@@ -123,10 +124,11 @@ def rank_update(
     else:
         to_seed = F.when(F.col("node_id") == F.lit(seed), F.lit(a + (1.0 - a) * d)).otherwise(F.lit(0.0))
         new = F.lit(1.0 - a) * m + to_seed
-    cols = [F.col("node_id"), F.col("out_degree"), new.alias("rank")]
+    names = [key] if key == "node_id" else [key, "node_id"]
+    cols = [F.col(c) for c in names] + [F.col("out_degree"), new.alias("rank")]
     if track_change:
         cols.append(F.col("rank").alias("prev_rank"))
-    return ranks.join(sums, ranks.node_id == sums.dst, "left").select(*cols)
+    return ranks.join(sums, ranks[key] == sums.dst, "left").select(*cols)
 
 
 @dataclass
@@ -147,25 +149,31 @@ class PowerIteration:
     ``seed`` switches to a personalised model: the surfer starts at, teleports
     to and leaves dead ends for the seed node only, so
     ``r_i(v) = (1 - alpha) * m_i(v) + (alpha + (1 - alpha) * d_i) * [v = seed]``.
+    ``name_keys`` keys the loop by node names instead of their hashes.
     """
 
-    def __init__(self, graph: Graph, alpha: float = DEFAULT_ALPHA, seed: str | None = None):
+    def __init__(self, graph: Graph, alpha: float = DEFAULT_ALPHA, seed: str | None = None, name_keys: bool = False):
         check_parameters(alpha, 0, 0)
         self.alpha = float(alpha)
         self.seed = seed
         spark = graph.nodes.sparkSession
         checkpoint_dir(spark)
         self.partitions = _partitions(graph.nodes)
+        # The loop is keyed by a 64-bit hash of the name: its shuffles then carry
+        # longs instead of names. The hash is used only after checking, once and
+        # exactly, that no two nodes share it; otherwise the names are the keys.
+        self.hashed_keys = False
+        if not name_keys:
+            self.nodes = self._keyed_nodes(graph, F.xxhash64("node_id"))
+            collisions = self.nodes.groupBy("key").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") > 1)
+            self.hashed_keys = collisions.limit(1).count() == 0
+        if self.hashed_keys:
+            edges = graph.edges.select(F.xxhash64("src").alias("src"), F.xxhash64("dst").alias("dst"))
+        else:
+            self.nodes = self._keyed_nodes(graph, F.col("node_id"))
+            edges = graph.edges.select("src", "dst")
         self.edges = (
-            graph.edges.select("src", "dst")
-            .repartition(self.partitions, "src")
-            .sortWithinPartitions("src")
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        self.nodes = _checkpoint(
-            graph.nodes.select("node_id", "out_degree")
-            .repartition(self.partitions, "node_id")
-            .sortWithinPartitions("node_id")
+            edges.repartition(self.partitions, "src").sortWithinPartitions("src").persist(StorageLevel.MEMORY_AND_DISK)
         )
         self._stats0 = self.nodes.agg(
             F.count(F.lit(1)).alias("n"),
@@ -175,6 +183,11 @@ class PowerIteration:
         self.n_nodes = int(self._stats0["n"])
         self.has_seed = bool(self._stats0["has_seed"])
 
+    def _keyed_nodes(self, graph: Graph, key) -> DataFrame:
+        """``key, node_id, out_degree``, hash-partitioned by key and checkpointed."""
+        nodes = graph.nodes.select(key.alias("key"), "node_id", "out_degree")
+        return _checkpoint(nodes.repartition(self.partitions, "key").sortWithinPartitions("key"))
+
     def initial(self) -> RankState:
         """r0: 1/N everywhere, or all mass on the seed."""
         n = self.n_nodes
@@ -184,7 +197,7 @@ class PowerIteration:
         else:
             rank = F.when(F.col("node_id") == F.lit(self.seed), F.lit(1.0)).otherwise(F.lit(0.0))
             dangling = None
-        ranks = self.nodes.select("node_id", "out_degree", rank.alias("rank"))
+        ranks = self.nodes.select("key", "node_id", "out_degree", rank.alias("rank"))
         if dangling is None:
             dangling = self.dangling(ranks)
         return RankState(ranks=ranks, iteration=0, n_nodes=n, dangling_mass=float(dangling))
@@ -194,17 +207,36 @@ class PowerIteration:
         return float(dangling_mass(ranks).first()[0])
 
     def contributions(self, ranks: DataFrame) -> DataFrame:
-        """``src, dst, mass``: each edge carries ``rank(src) / out_degree(src)``."""
-        return rank_contributions(self.edges, ranks)
+        """``src, dst, mass`` by node name: each edge carries ``rank(src) / out_degree(src)``."""
+        r = ranks.select("key", F.col("node_id").alias("src_name"), "out_degree", "rank")
+        sent = self.edges.join(r, self.edges.src == r.key).select(
+            "dst", "src_name", (F.col("rank") / F.col("out_degree")).alias("mass")
+        )
+        names = self.nodes.select(F.col("key").alias("dst"), F.col("node_id").alias("dst_name"))
+        return sent.join(names, "dst").select(F.col("src_name").alias("src"), F.col("dst_name").alias("dst"), "mass")
 
     def inbound(self, ranks: DataFrame) -> DataFrame:
-        """``dst, m``: summed inbound mass per node that has in-links."""
-        return sum_contributions(self.contributions(ranks))
+        """``dst, m``: summed inbound mass per node key that has in-links."""
+        return sum_contributions(rank_contributions(self.edges, ranks, key="key"))
+
+    def inbound_by_name(self, ranks: DataFrame) -> DataFrame:
+        """``node_id, mass`` for every node: inbound mass, 0.0 without in-links."""
+        sums = self.inbound(ranks)
+        return self.nodes.join(sums, self.nodes.key == sums.dst, "left").select(
+            "node_id", F.coalesce(F.col("m"), F.lit(0.0)).alias("mass")
+        )
 
     def update(self, state: RankState, track_change: bool = False) -> DataFrame:
         """The next rank table as a lazy plan (not yet materialised)."""
         return rank_update(
-            state.ranks, self.inbound(state.ranks), self.alpha, self.n_nodes, state.dangling_mass, self.seed, track_change
+            state.ranks,
+            self.inbound(state.ranks),
+            self.alpha,
+            self.n_nodes,
+            state.dangling_mass,
+            self.seed,
+            track_change,
+            key="key",
         )
 
     def step(self, state: RankState, track_change: bool = False) -> RankState:

@@ -290,10 +290,7 @@ def rank_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sum_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inbound mass per node in the first step, 0.0 when nothing links to it."""
     it = _first_step(spark, tables_dir)
-    sums = it.inbound(it.initial().ranks)
-    return it.nodes.join(sums, it.nodes.node_id == sums.dst, "left").select(
-        "node_id", F.coalesce(F.col("m"), F.lit(0.0)).alias("mass")
-    )
+    return it.inbound_by_name(it.initial().ranks)
 
 
 def dangling_mass(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,7 +71,7 @@ def resumable_ranks(
     if usable:
         done = max(usable)
         stored = spark.read.parquet(steps[done])
-        ranks = it.nodes.join(stored, "node_id").select("node_id", "out_degree", "rank")
+        ranks = it.nodes.join(stored, "node_id").select("key", "node_id", "out_degree", "rank")
         state = RankState(ranks=ranks, iteration=done, n_nodes=it.n_nodes, dangling_mass=it.dangling(ranks))
     if it.n_nodes == 0:
         return state.ranks.select("node_id", "rank")

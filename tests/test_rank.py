@@ -145,3 +145,18 @@ def test_step_plan_has_one_shuffle_and_no_python(spark):
     plan5 = it.update(later)._jdf.queryExecution().optimizedPlan().toString()
     plan1 = it.update(state)._jdf.queryExecution().optimizedPlan().toString()
     assert len(plan5.splitlines()) == len(plan1.splitlines())
+
+
+def test_hashed_and_name_keys_agree(spark):
+    g = graph_from_adjacency(_adjacency(spark, GRAPH))
+    hashed = PowerIteration(g)
+    assert hashed.hashed_keys
+    by_hash = {r.node_id: r.rank for r in ranks_of(hashed.run(10)).collect()}
+    named = PowerIteration(g, name_keys=True)
+    assert not named.hashed_keys
+    by_name = {r.node_id: r.rank for r in ranks_of(named.run(10)).collect()}
+    assert by_hash.keys() == by_name.keys()
+    for v in by_hash:
+        assert by_hash[v] == pytest.approx(by_name[v], abs=1e-15)
+    contribs = sorted((r.src, r.dst) for r in hashed.contributions(hashed.initial().ranks).collect())
+    assert contribs == sorted((u, v) for u, vs in GRAPH for v in vs)
