@@ -60,19 +60,23 @@ def _partitions(df: DataFrame) -> int:
 
 @contextmanager
 def _static_plan(spark):
-    """Plan one job without adaptive execution.
+    """Plan one job without adaptive execution and without broadcasts.
 
     A checkpoint written by an adaptive plan forgets its hash partitioning; a
     static plan keeps it, so the next step joins the rank table with the edge
-    table, and with the inbound sums, without shuffling it again.
+    table, and with the inbound sums, without shuffling it again. Both sides
+    of those joins are already partitioned alike, so a broadcast would only
+    add a job per step.
     """
-    key = "spark.sql.adaptive.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "false")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for k, v in before.items():
+            spark.conf.set(k, v)
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
