@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import Graph
@@ -78,43 +78,47 @@ def monte_carlo_ranks(graph: Graph, alpha: float = DEFAULT_ALPHA, walks_per_node
     the model jumps to a uniform node, which is where walks start. The share
     of all visits that land on a node estimates its stationary rank
     (renewal-reward), so the estimates sum to 1. All surfers move together:
-    each step is one join of the live surfers with the numbered edge table,
-    and the visit counts are summed with a partial aggregation.
+    each step is one join of the live surfers with the numbered edge table
+    (one checkpoint job, which also counts the surfers still walking), and the
+    visit counts are summed with a partial aggregation at the end.
     """
     spark = graph.nodes.sparkSession
     checkpoint_dir(spark)
     nodes = graph.nodes.select("node_id", "out_degree")
-    # Number the links of each page 0..deg-1 so that a uniform pick is an equi-join.
-    numbered = graph.edges.select(
-        "src", "dst", F.row_number().over(_by_src()).alias("idx")
+    # Number the links of each page 0..deg-1 so that a uniform pick is an
+    # equi-join, and carry the target's own out-degree for the next pick.
+    numbered = graph.edges.select("src", "dst", (F.row_number().over(_by_src()) - 1).alias("idx"))
+    numbered = numbered.join(nodes, numbered.dst == nodes.node_id).select(
+        "src", "idx", "dst", F.col("out_degree").alias("dst_degree")
     )
-    numbered = _checkpoint(numbered.select("src", F.col("idx") - 1, "dst").toDF("src", "idx", "dst"))
+    numbered = _checkpoint(numbered.repartition("src", "idx"))
     surfers = nodes.select(
         F.col("node_id").alias("at"),
+        F.col("out_degree").alias("degree"),
         F.explode(F.sequence(F.lit(1), F.lit(walks_per_node))).alias("walk"),
     ).withColumn("walker", F.xxhash64("at", "walk", F.lit(seed)))
-    surfers = _checkpoint(surfers.select("walker", "at"))
+    surfers = _checkpoint(surfers.select("walker", "at", "degree"))
     # Each step's surfer positions are kept (checkpointed) and counted once at the end.
     positions = [surfers]
+    alive = surfers.count()
     step = 0
-    while surfers.limit(1).count():
+    while alive:
         step += 1
         u1 = _uniform("walker", seed, step, 1)
         u2 = _uniform("walker", seed, step, 2)
-        moving = (
-            surfers.join(nodes, surfers.at == nodes.node_id)
-            .where((F.col("out_degree") > 0) & (u1 >= F.lit(alpha)))
-            .select("walker", "at", F.floor(u2 * F.col("out_degree")).cast("int").alias("idx"))
+        moving = surfers.where((F.col("degree") > 0) & (u1 >= F.lit(alpha))).select(
+            "walker", "at", F.floor(u2 * F.col("degree")).cast("int").alias("pick")
         )
-        surfers = _checkpoint(
-            moving.join(numbered, (moving.at == numbered.src) & (moving.idx == numbered.idx)).select(
-                "walker", F.col("dst").alias("at")
-            )
+        moved = moving.join(numbered, (moving.at == numbered.src) & (moving.pick == numbered.idx)).select(
+            "walker", F.col("dst").alias("at"), F.col("dst_degree").alias("degree")
         )
+        counted = Observation(f"surfers-{seed}-{step}")
+        surfers = _checkpoint(moved.observe(counted, F.count(F.lit(1)).alias("n")))
+        alive = counted.get["n"]
         positions.append(surfers)
-    all_positions = positions[0]
+    all_positions = positions[0].select("at")
     for p in positions[1:]:
-        all_positions = all_positions.unionByName(p)
+        all_positions = all_positions.unionByName(p.select("at"))
     visits = all_positions.groupBy("at").agg(F.count(F.lit(1)).alias("n"))
     total = visits.agg(F.sum("n").alias("t"))
     counted = nodes.join(visits, nodes.node_id == visits.at, "left").select(
