@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import Graph
-from linkrank.operators.rank import DEFAULT_ALPHA, _checkpoint
+from linkrank.operators.rank import DEFAULT_ALPHA, checkpoint_table
 from linkrank.session import checkpoint_dir
 
 
@@ -91,13 +91,13 @@ def monte_carlo_ranks(graph: Graph, alpha: float = DEFAULT_ALPHA, walks_per_node
     numbered = numbered.join(nodes, numbered.dst == nodes.node_id).select(
         "src", "idx", "dst", F.col("out_degree").alias("dst_degree")
     )
-    numbered = _checkpoint(numbered.repartition("src", "idx"))
+    numbered = checkpoint_table(numbered.repartition("src", "idx"))
     surfers = nodes.select(
         F.col("node_id").alias("at"),
         F.col("out_degree").alias("degree"),
         F.explode(F.sequence(F.lit(1), F.lit(walks_per_node))).alias("walk"),
     ).withColumn("walker", F.xxhash64("at", "walk", F.lit(seed)))
-    surfers = _checkpoint(surfers.select("walker", "at", "degree"))
+    surfers = checkpoint_table(surfers.select("walker", "at", "degree"))
     # Each step's surfer positions are kept (checkpointed) and counted once at the end.
     positions = [surfers]
     alive = surfers.count()
@@ -113,7 +113,7 @@ def monte_carlo_ranks(graph: Graph, alpha: float = DEFAULT_ALPHA, walks_per_node
             "walker", F.col("dst").alias("at"), F.col("dst_degree").alias("degree")
         )
         counted = Observation(f"surfers-{seed}-{step}")
-        surfers = _checkpoint(moved.observe(counted, F.count(F.lit(1)).alias("n")))
+        surfers = checkpoint_table(moved.observe(counted, F.count(F.lit(1)).alias("n")))
         alive = counted.get["n"]
         positions.append(surfers)
     all_positions = positions[0].select("at")

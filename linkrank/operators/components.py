@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import Graph
-from linkrank.operators.rank import _checkpoint
+from linkrank.operators.rank import checkpoint_table
 from linkrank.session import checkpoint_dir
 
 
@@ -54,9 +54,9 @@ def weakly_connected_components(graph: Graph) -> DataFrame:
     which adaptive execution splits when one component holds most nodes.
     """
     checkpoint_dir(graph.nodes.sparkSession)
-    pairs = _checkpoint(_undirected_pairs(graph.edges))
+    pairs = checkpoint_table(_undirected_pairs(graph.edges))
     while True:
-        nxt = _checkpoint(_small_star(_large_star(pairs)))
+        nxt = checkpoint_table(_small_star(_large_star(pairs)))
         changed = nxt.exceptAll(pairs).limit(1).count() + pairs.exceptAll(nxt).limit(1).count()
         pairs = nxt
         if changed == 0:
@@ -66,12 +66,12 @@ def weakly_connected_components(graph: Graph) -> DataFrame:
     labelled = nodes.join(label, nodes.node_id == label.v, "left").select(
         "node_id", F.coalesce(F.col("root"), F.col("node_id")).alias("component")
     )
-    labelled = _checkpoint(labelled)
+    labelled = checkpoint_table(labelled)
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labelled.join(sizes, "component").select("node_id", "component", "component_size")
 
 
-def _propagate_min(labels: DataFrame, edges: DataFrame, same_class: bool = False) -> DataFrame:
+def _propagate_min(labels: DataFrame, edges: DataFrame) -> DataFrame:
     """Forward min-label propagation to a fixed point; ``labels``: ``node_id, label``."""
     while True:
         sent = edges.join(labels.select(F.col("node_id").alias("src"), F.col("label").alias("l")), "src")
@@ -80,7 +80,7 @@ def _propagate_min(labels: DataFrame, edges: DataFrame, same_class: bool = False
             "node_id", F.least("label", F.coalesce("l", "label")).alias("label"),
             (F.col("l") < F.col("label")).alias("changed"),
         )
-        nxt = _checkpoint(nxt)
+        nxt = checkpoint_table(nxt)
         if nxt.where(F.col("changed")).limit(1).count() == 0:
             return nxt.select("node_id", "label")
         labels = nxt.select("node_id", "label")
@@ -94,35 +94,52 @@ def strongly_connected_components(graph: Graph) -> DataFrame:
     then collects, walking links backwards inside its colour, exactly its
     strongly connected component, whose smallest name is that colour. Found
     components leave the graph and the next phase starts; each phase removes
-    at least one component per colour.
+    at least one component per colour. Before each colouring, nodes without a
+    remaining in-link or out-link are split off as single-node components.
     """
     spark = graph.nodes.sparkSession
     checkpoint_dir(spark)
-    nodes = _checkpoint(graph.nodes.select("node_id"))
-    edges = _checkpoint(graph.edges.select("src", "dst"))
+    nodes = checkpoint_table(graph.nodes.select("node_id"))
+    edges = checkpoint_table(graph.edges.select("src", "dst"))
     found = None
     while nodes.limit(1).count():
+        # Trim: a node with no remaining in-link or no remaining out-link is a
+        # component of its own; dead ends and pure sources leave in one pass.
+        has_out = edges.select(F.col("src").alias("node_id"))
+        has_in = edges.select(F.col("dst").alias("node_id"))
+        kept = nodes.join(has_out, "node_id", "left_semi").join(has_in, "node_id", "left_semi")
+        trivial = checkpoint_table(nodes.join(kept, "node_id", "left_anti").select("node_id", F.col("node_id").alias("colour")))
+        if trivial.limit(1).count():
+            found = trivial if found is None else checkpoint_table(found.unionByName(trivial))
+            nodes = checkpoint_table(nodes.join(trivial, "node_id", "left_anti"))
+            edges = checkpoint_table(
+                edges.join(trivial.select(F.col("node_id").alias("src")), "src", "left_anti").join(
+                    trivial.select(F.col("node_id").alias("dst")), "dst", "left_anti"
+                )
+            )
+            if nodes.limit(1).count() == 0:
+                break
         colour = _propagate_min(nodes.select("node_id", F.col("node_id").alias("label")), edges)
         coloured = edges.join(colour.select(F.col("node_id").alias("src"), F.col("label").alias("cs")), "src").join(
             colour.select(F.col("node_id").alias("dst"), F.col("label").alias("cd")), "dst"
         )
-        inside = _checkpoint(coloured.where(F.col("cs") == F.col("cd")).select(
+        inside = checkpoint_table(coloured.where(F.col("cs") == F.col("cd")).select(
             F.col("dst").alias("src"), F.col("src").alias("dst"), F.col("cs").alias("colour")
         ))
         # Backward closure from each colour's root, staying inside the colour.
-        reached = _checkpoint(colour.where(F.col("node_id") == F.col("label")).select("node_id", F.col("label").alias("colour")))
+        reached = checkpoint_table(colour.where(F.col("node_id") == F.col("label")).select("node_id", F.col("label").alias("colour")))
         while True:
             step = inside.join(reached.select(F.col("node_id").alias("src"), "colour"), ["src", "colour"]).select(
                 F.col("dst").alias("node_id"), "colour"
             )
             new = step.join(reached, "node_id", "left_anti").distinct()
-            new = _checkpoint(new)
+            new = checkpoint_table(new)
             if new.limit(1).count() == 0:
                 break
-            reached = _checkpoint(reached.unionByName(new))
-        found = reached if found is None else _checkpoint(found.unionByName(reached))
-        nodes = _checkpoint(nodes.join(reached, "node_id", "left_anti"))
-        edges = _checkpoint(
+            reached = checkpoint_table(reached.unionByName(new))
+        found = reached if found is None else checkpoint_table(found.unionByName(reached))
+        nodes = checkpoint_table(nodes.join(reached, "node_id", "left_anti"))
+        edges = checkpoint_table(
             edges.join(reached.select(F.col("node_id").alias("src")), "src", "left_anti").join(
                 reached.select(F.col("node_id").alias("dst")), "dst", "left_anti"
             )
@@ -143,7 +160,7 @@ def hops_from(graph: Graph, source: str) -> DataFrame:
     spark = graph.nodes.sparkSession
     checkpoint_dir(spark)
     edges = graph.edges.select("src", "dst")
-    seen = _checkpoint(graph.nodes.where(F.col("node_id") == F.lit(source)).select("node_id", F.lit(0).alias("hops")))
+    seen = checkpoint_table(graph.nodes.where(F.col("node_id") == F.lit(source)).select("node_id", F.lit(0).alias("hops")))
     frontier = seen
     hops = 0
     while frontier.limit(1).count():
@@ -156,6 +173,6 @@ def hops_from(graph: Graph, source: str) -> DataFrame:
             .join(seen, "node_id", "left_anti")
             .select("node_id", F.lit(hops).alias("hops"))
         )
-        frontier = _checkpoint(nxt)
-        seen = _checkpoint(seen.unionByName(frontier))
+        frontier = checkpoint_table(nxt)
+        seen = checkpoint_table(seen.unionByName(frontier))
     return seen

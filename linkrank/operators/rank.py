@@ -79,7 +79,8 @@ def _static_plan(spark):
             spark.conf.set(k, v)
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
+def checkpoint_table(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the reliable checkpoint folder, keeping its hash partitioning."""
     with _static_plan(df.sparkSession):
         return df.checkpoint(eager=True)
 
@@ -190,7 +191,7 @@ class PowerIteration:
     def _keyed_nodes(self, graph: Graph, key) -> DataFrame:
         """``key, node_id, out_degree``, hash-partitioned by key and checkpointed."""
         nodes = graph.nodes.select(key.alias("key"), "node_id", "out_degree")
-        return _checkpoint(nodes.repartition(self.partitions, "key").sortWithinPartitions("key"))
+        return checkpoint_table(nodes.repartition(self.partitions, "key").sortWithinPartitions("key"))
 
     def initial(self) -> RankState:
         """r0: 1/N everywhere, or all mass on the seed."""
@@ -253,7 +254,7 @@ class PowerIteration:
         if track_change:
             aggs.append(F.sum(F.abs(F.col("rank") - F.col("prev_rank"))).alias("change"))
         stats = Observation(f"rank-step-{uuid.uuid4().hex}")
-        nxt = _checkpoint(self.update(state, track_change).observe(stats, *aggs))
+        nxt = checkpoint_table(self.update(state, track_change).observe(stats, *aggs))
         row = stats.get
         ranks = nxt.drop("prev_rank") if track_change else nxt
         return RankState(
