@@ -158,3 +158,96 @@ def test_update_rejects_and_link_changes(spark, tables, model):
             prev = links
     got = {r.update_id: (list(r.added), list(r.removed)) for r in updates.stream_link_changes(spark, tables).collect()}
     assert got == want
+
+
+def model_ranks(graph, alpha=0.15, iterations=10):
+    """Power iteration in plain Python: (ranks after the last step, dangling mass used by each step)."""
+    nodes = sorted(graph)
+    n = len(nodes)
+    r = {v: 1.0 / n for v in nodes}
+    trace = []
+    for _ in range(iterations):
+        d = sum(r[v] for v in nodes if not graph[v])
+        trace.append(d)
+        m = dict.fromkeys(nodes, 0.0)
+        for u, ts in graph.items():
+            for t in ts:
+                m[t] += r[u] / len(ts)
+        r = {v: alpha / n + (1 - alpha) * (d / n + m[v]) for v in nodes}
+    return r, trace
+
+
+def best(ranks, k):
+    return sorted(ranks, key=lambda v: (round(ranks[v], 13), v.encode()), reverse=True)[:k]
+
+
+def graph_of(values, strict=False):
+    from linkrank.functions.html import strict_hrefs
+
+    accepted = collections.defaultdict(list)
+    for value in values:
+        if ":" not in value:
+            continue
+        name, html = value.split(":", 1)
+        if name == "" or "~" in name:
+            continue
+        if strict:
+            hrefs = strict_hrefs(html)
+            if hrefs is None:
+                continue
+            decoded = [decode(h) if decode(h) is not None else h for h in hrefs]
+        else:
+            decoded = [decode(h) for h in lenient_hrefs(html)]
+            if any(d is None for d in decoded):
+                continue
+        accepted[name].append(sorted({t for t in (target(d) for d in decoded) if t is not None and t != name}))
+    graph = {}
+    for name, lists in accepted.items():
+        non_empty = [lst for lst in lists if lst]
+        graph[name] = min(non_empty) if non_empty else []
+    for lists in accepted.values():
+        for lst in lists:
+            for t in lst:
+                graph.setdefault(t, [])
+    return graph
+
+
+def test_dump_ranking_jobs(spark, tables, lines, model):
+    _, _, graph = model
+    ranks, trace = model_ranks(graph)
+    got = {r.node_id: r.rank for r in dump.rank_dump_all_ranks(spark, tables).collect()}
+    assert got.keys() == ranks.keys()
+    for v, x in ranks.items():
+        assert got[v] == pytest.approx(x, abs=1e-13)
+    top = [r.node_id for r in dump.rank_dump_top_k(spark, tables).orderBy("pos").collect()]
+    assert top == best(ranks, 100)
+    report = dump.rank_dump_run_report(spark, tables).orderBy("iteration").collect()
+    assert [r.iteration for r in report] == list(range(1, 11))
+    assert all(r.n_nodes == len(graph) for r in report)
+    assert [r.dangling_mass for r in report] == pytest.approx(trace, abs=1e-13)
+    custom, _ = model_ranks(graph, 0.3, 25)
+    got = dump.rank_dump_custom_parameters(spark, tables).orderBy("pos").collect()
+    assert [r.node_id for r in got] == best(custom, 50)
+    strict_graph = graph_of([v for _, _, v in lines], strict=True)
+    strict_ranks, _ = model_ranks(strict_graph)
+    got = dump.rank_dump_top_k_strict(spark, tables).orderBy("pos").collect()
+    assert [r.node_id for r in got] == best(strict_ranks, 100)
+
+
+def test_ranks_after_the_update_stream(spark, tables, lines):
+    events = {r.update_id: r for r in spark.read.parquet(os.path.join(tables, "page_updates.parquet")).collect()}
+    latest = {}
+    for e in events.values():
+        if e.page not in latest or (e.edited_at, e.update_id) > (latest[e.page].edited_at, latest[e.page].update_id):
+            latest[e.page] = e
+    kept = [v for _, _, v in lines if ":" not in v or v.split(":", 1)[0] not in latest]
+    edited = [p + ":" + e.html for p, e in latest.items() if e.action == "edit"]
+    after, _ = model_ranks(graph_of(kept + edited))
+    got = updates.stream_current_graph_ranks(spark, tables).orderBy("pos").collect()
+    assert [r.node_id for r in got] == best(after, 100)
+    before, _ = model_ranks(graph_of([v for _, _, v in lines]))
+    delta = {v: after.get(v, 0.0) - before.get(v, 0.0) for v in set(after) | set(before)}
+    want = sorted(delta, key=lambda v: (round(abs(delta[v]), 13), v.encode()), reverse=True)[:100]
+    got = updates.rank_change_after_updates(spark, tables).orderBy("pos").collect()
+    assert [r.node_id for r in got] == want
+    assert [r.delta for r in got] == pytest.approx([delta[v] for v in want], abs=1e-13)

@@ -198,3 +198,25 @@ def test_in_degree_quantiles(spark, small):
         target = math.ceil(r.q * n)
         positions = [i + 1 for i, v in enumerate(values) if v == r.in_degree]
         assert positions and min(abs(p - target) for p in positions) <= 0.005 * n + 1
+
+
+def test_rank_reports(spark, small, adjacency):
+    ranks9, _ = _matrix_ranks(adjacency, 0.15, iterations=9)
+    ranks10, _ = _matrix_ranks(adjacency, 0.15, iterations=10)
+    top10 = sorted(ranks10, key=lambda v: (round(ranks10[v], 13), v.encode()), reverse=True)[:10]
+    want = set()
+    for t in top10:
+        sources = [(ranks9[u] / len(ts), u) for u, ts in adjacency.items() if t in ts]
+        for pos, (c, u) in enumerate(sorted(sources, key=lambda x: (round(x[0], 18), x[1].encode()), reverse=True)[:5], 1):
+            want.add((t, u, pos))
+    got = {(r.target, r.source, r.source_pos) for r in feed.incoming_rank_sources(spark, small).collect()}
+    assert got == want
+    bands = collections.Counter(math.floor(math.log10(x)) for x in ranks10.values())
+    got = {r.band: r.n_nodes for r in feed.rank_histogram(spark, small).collect()}
+    assert got == dict(bands)
+    sweep = feed.pagerank_alpha_sweep(spark, small).collect()
+    for alpha in (0.05, 0.15, 0.3, 0.5):
+        r, _ = _matrix_ranks(adjacency, alpha, iterations=10)
+        want_top = sorted(r, key=lambda v: (round(r[v], 13), v.encode()), reverse=True)[:10]
+        got_top = [x.node_id for x in sorted((x for x in sweep if x.alpha == alpha), key=lambda x: x.pos)]
+        assert got_top == want_top
