@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the dump jobs that need no HTML parsing."""
+"""Expected-result SQL (DuckDB dialect) for the dump jobs that need no HTML parsing."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the anchor-feed jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the anchor-feed jobs return.
 
 Each constant is one query over tables registered under their own names
 (``anchors``, ``namespaces``); the tests run it in DuckDB and compare it with

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the run-history jobs return."""
+"""Expected-result SQL (DuckDB dialect) stating what the run-history jobs return."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect): what the update streams hold once the stream is consumed."""
+"""Expected-result SQL (DuckDB dialect): what the update streams hold once the stream is consumed."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run in DuckDB over the same tables (sf0.01)."""
+"""Each job against its expected-result SQL, run in DuckDB over the same tables (sf0.01)."""
 
 import datetime as dt
 import math
@@ -79,7 +79,7 @@ def duck(data_dir):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, duck, data_dir, name):
+def test_query_matches_its_sql(spark, duck, data_dir, name):
     job, sql = CASES[name]
     df = job(spark, os.path.join(data_dir, "sf0.01"))
     got = _rows(df.collect())
