@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import Graph
@@ -87,7 +87,7 @@ def monte_carlo_ranks(graph: Graph, alpha: float = DEFAULT_ALPHA, walks_per_node
     nodes = graph.nodes.select("node_id", "out_degree")
     # Number the links of each page 0..deg-1 so that a uniform pick is an
     # equi-join, and carry the target's own out-degree for the next pick.
-    numbered = graph.edges.select("src", "dst", (F.row_number().over(_by_src()) - 1).alias("idx"))
+    numbered = number_links(graph.edges)
     numbered = numbered.join(nodes, numbered.dst == nodes.node_id).select(
         "src", "idx", "dst", F.col("out_degree").alias("dst_degree")
     )
@@ -128,10 +128,23 @@ def monte_carlo_ranks(graph: Graph, alpha: float = DEFAULT_ALPHA, walks_per_node
     return counted.crossJoin(F.broadcast(total)).select("node_id", (F.col("n") / F.col("t")).alias("rank"))
 
 
-def _by_src():
-    from pyspark.sql import Window
+def number_links(edges: DataFrame, buckets: int = 64) -> DataFrame:
+    """``src, dst, idx``: the links of each page numbered 0..deg-1.
 
-    return Window.partitionBy("src").orderBy("dst")
+    A page's links are first spread over ``buckets`` hash buckets of the
+    target; each bucket is numbered on its own and shifted by the sizes of the
+    page's earlier buckets, so a page with an enormous number of links is
+    numbered by many tasks, and the offset window sees at most ``buckets``
+    rows per page.
+    """
+    spread = edges.select("src", "dst", (F.abs(F.xxhash64("dst")) % buckets).alias("bucket"))
+    sizes = spread.groupBy("src", "bucket").agg(F.count(F.lit(1)).alias("size"))
+    before = Window.partitionBy("src").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("src", "bucket", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
+    within = F.row_number().over(Window.partitionBy("src", "bucket").orderBy("dst")) - 1
+    return spread.withColumn("within", within).join(offsets, ["src", "bucket"]).select(
+        "src", "dst", (F.col("offset") + F.col("within")).cast("long").alias("idx")
+    )
 
 
 def _uniform(col: str, seed: int, step: int, draw: int):

@@ -220,3 +220,16 @@ def test_rank_reports(spark, small, adjacency):
         want_top = sorted(r, key=lambda v: (round(r[v], 13), v.encode()), reverse=True)[:10]
         got_top = [x.node_id for x in sorted((x for x in sweep if x.alpha == alpha), key=lambda x: x.pos)]
         assert got_top == want_top
+
+
+def test_link_numbering_is_a_permutation_per_page(spark):
+    from linkrank.operators.approx import number_links
+
+    # Made-up graph: one page with far more links than the bucket count, and small ones.
+    rows = [("hub", f"t{i}") for i in range(500)] + [("a", "b"), ("a", "c"), ("b", "a")]
+    numbered = number_links(spark.createDataFrame(rows, "src string, dst string"), buckets=8).collect()
+    by_src = collections.defaultdict(list)
+    for r in numbered:
+        by_src[r.src].append(r.idx)
+    assert sorted(by_src["hub"]) == list(range(500))
+    assert sorted(by_src["a"]) == [0, 1] and by_src["b"] == [0]
