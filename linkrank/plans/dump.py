@@ -349,3 +349,20 @@ def rank_sources_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
         "node_id", F.col("pos").alias("feed_pos"), F.col("rank").alias("feed_rank")
     )
     return a.join(b, "node_id", "full").select("node_id", "dump_pos", "feed_pos", "dump_rank", "feed_rank")
+
+
+def rank_dump_convergence_report(spark: SparkSession, tables_dir: str, iterations: int = 30) -> DataFrame:
+    """Per step of the dump ranking: the dangling mass it used and the L1 change it made.
+
+    Shows how fast the ranks settle, to choose an iteration count: the change
+    shrinks roughly by ``1 - alpha`` per step.
+    """
+    check_parameters(DEFAULT_ALPHA, iterations, 0)
+    it = PowerIteration(dump_graph(parse_records(_lines(spark, tables_dir), LENIENT)), DEFAULT_ALPHA)
+    state = it.initial()
+    rows = []
+    while it.n_nodes and state.iteration < iterations:
+        used = state.dangling_mass
+        state = it.step(state, track_change=True)
+        rows.append((state.iteration, float(used), float(state.change or 0.0)))
+    return spark.createDataFrame(rows, "iteration INT, dangling_mass DOUBLE, l1_change DOUBLE")

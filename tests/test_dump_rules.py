@@ -251,3 +251,15 @@ def test_ranks_after_the_update_stream(spark, tables, lines):
     got = updates.rank_change_after_updates(spark, tables).orderBy("pos").collect()
     assert [r.node_id for r in got] == want
     assert [r.delta for r in got] == pytest.approx([delta[v] for v in want], abs=1e-13)
+
+
+def test_convergence_report(spark, tables, model):
+    _, _, graph = model
+    prev, _ = model_ranks(graph, iterations=0)
+    rows = dump.rank_dump_convergence_report(spark, tables, iterations=12).orderBy("iteration").collect()
+    assert [r.iteration for r in rows] == list(range(1, 13))
+    for r in rows:
+        cur, trace = model_ranks(graph, iterations=r.iteration)
+        assert r.dangling_mass == pytest.approx(trace[-1], abs=1e-13)
+        assert r.l1_change == pytest.approx(sum(abs(cur[v] - prev[v]) for v in cur), abs=1e-12)
+        prev = cur
