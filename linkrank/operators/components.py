@@ -55,12 +55,10 @@ def weakly_connected_components(graph: Graph) -> DataFrame:
     """
     checkpoint_dir(graph.nodes.sparkSession)
     pairs = checkpoint_table(_undirected_pairs(graph.edges))
-    while True:
-        nxt = checkpoint_table(_small_star(_large_star(pairs)))
-        changed = nxt.exceptAll(pairs).limit(1).count() + pairs.exceptAll(nxt).limit(1).count()
-        pairs = nxt
-        if changed == 0:
-            break
+    # Done when the pairs form disjoint stars: no node is both a centre (u) and
+    # a leaf (v). As u < v in every pair, each star's centre is its smallest node.
+    while pairs.join(pairs.select(F.col("u").alias("v")), "v", "left_semi").limit(1).count():
+        pairs = checkpoint_table(_small_star(_large_star(pairs)))
     label = pairs.groupBy("v").agg(F.min("u").alias("root"))
     nodes = graph.nodes.select("node_id")
     labelled = nodes.join(label, nodes.node_id == label.v, "left").select(
