@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkrank.functions.links import (
-    BAD_ESCAPE,
     has_malformed_escape,
     header_target,
     link_target,

@@ -1,6 +1,5 @@
 """Container href extraction in lenient and strict mode, and record rejects."""
 
-from pyspark.sql import functions as F
 
 from linkrank.functions.html import lenient_hrefs, strict_hrefs
 from linkrank.operators.links import record_links

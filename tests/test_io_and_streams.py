@@ -5,7 +5,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from linkrank.operators.graph import graph_from_adjacency
 from linkrank.operators.rank import pagerank, ranks_of, top_k_ranks

@@ -1,7 +1,6 @@
 """Href decoding and target resolution, one row per href form."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from linkrank.functions.links import header_target, link_target, url_decode, url_decode_keep_raw
 

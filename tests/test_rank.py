@@ -5,7 +5,6 @@ from fractions import Fraction
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from linkrank.operators.graph import graph_from_adjacency, merge_duplicate_pages
 from linkrank.operators.rank import PowerIteration, check_parameters, pagerank, ranks_of, top_k_ranks

@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from linkrank.functions.text import casefold
 from linkrank.plans import feed
