@@ -24,6 +24,7 @@ Execution plan of one step, for a graph of any size:
 
 from __future__ import annotations
 
+import math
 import uuid
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -39,6 +40,10 @@ DEFAULT_ALPHA = 0.15
 DEFAULT_ITERATIONS = 10
 DEFAULT_K = 100
 
+# Edges per partition of the rank loop; the loop never uses more partitions
+# than spark.sql.shuffle.partitions allows.
+EDGES_PER_PARTITION = 1_000_000
+
 # Ranks are compared at this many decimals when ordering, so that summation
 # noise (differences near 1e-18) cannot reorder nodes whose ranks are equal.
 TIE_DECIMALS = 13
@@ -59,16 +64,18 @@ def _partitions(df: DataFrame) -> int:
 
 
 @contextmanager
-def _static_plan(spark):
+def _static_plan(spark, partitions: int | None = None):
     """Plan one job without adaptive execution and without broadcasts.
 
     A checkpoint written by an adaptive plan forgets its hash partitioning; a
     static plan keeps it, so the next step joins the rank table with the edge
     table, and with the inbound sums, without shuffling it again. Both sides
     of those joins are already partitioned alike, so a broadcast would only
-    add a job per step.
+    add a job per step. ``partitions`` sets the shuffle width of the job.
     """
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    if partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
     before = {k: spark.conf.get(k) for k in settings}
     for k, v in settings.items():
         spark.conf.set(k, v)
@@ -79,9 +86,9 @@ def _static_plan(spark):
             spark.conf.set(k, v)
 
 
-def checkpoint_table(df: DataFrame) -> DataFrame:
+def checkpoint_table(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder, keeping its hash partitioning."""
-    with _static_plan(df.sparkSession):
+    with _static_plan(df.sparkSession, partitions):
         return df.checkpoint(eager=True)
 
 
@@ -163,7 +170,8 @@ class PowerIteration:
         self.seed = seed
         spark = graph.nodes.sparkSession
         checkpoint_dir(spark)
-        self.partitions = _partitions(graph.nodes)
+        n_edges = graph.edges.count()
+        self.partitions = max(1, min(_partitions(graph.nodes), math.ceil(n_edges / EDGES_PER_PARTITION)))
         # The loop is keyed by a 64-bit hash of the name: its shuffles then carry
         # longs instead of names. The hash is used only after checking, once and
         # exactly, that no two nodes share it; otherwise the names are the keys.
@@ -191,7 +199,7 @@ class PowerIteration:
     def _keyed_nodes(self, graph: Graph, key) -> DataFrame:
         """``key, node_id, out_degree``, hash-partitioned by key and checkpointed."""
         nodes = graph.nodes.select(key.alias("key"), "node_id", "out_degree")
-        return checkpoint_table(nodes.repartition(self.partitions, "key").sortWithinPartitions("key"))
+        return checkpoint_table(nodes.repartition(self.partitions, "key").sortWithinPartitions("key"), self.partitions)
 
     def initial(self) -> RankState:
         """r0: 1/N everywhere, or all mass on the seed."""
@@ -254,7 +262,7 @@ class PowerIteration:
         if track_change:
             aggs.append(F.sum(F.abs(F.col("rank") - F.col("prev_rank"))).alias("change"))
         stats = Observation(f"rank-step-{uuid.uuid4().hex}")
-        nxt = checkpoint_table(self.update(state, track_change).observe(stats, *aggs))
+        nxt = checkpoint_table(self.update(state, track_change).observe(stats, *aggs), self.partitions)
         row = stats.get
         ranks = nxt.drop("prev_rank") if track_change else nxt
         return RankState(

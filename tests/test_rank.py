@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from linkrank.operators.graph import graph_from_adjacency, merge_duplicate_pages
-from linkrank.operators.rank import PowerIteration, check_parameters, pagerank, ranks_of, top_k_ranks
+from linkrank.operators.rank import PowerIteration, _static_plan, check_parameters, pagerank, ranks_of, top_k_ranks
 
 GRAPH = [("A", ["B", "C"]), ("B", ["C", "E"]), ("C", ["A"]), ("D", []), ("E", []), ("F", ["C"])]
 TEN_STEPS = {
@@ -132,13 +132,15 @@ def _exchanges_outside_cache(plan: str) -> int:
     return count
 
 
-def test_step_plan_has_one_shuffle_and_no_python(spark):
+def test_step_plan_has_at_most_one_shuffle_and_no_python(spark):
     g = graph_from_adjacency(_adjacency(spark, GRAPH))
     it = PowerIteration(g)
     state = it.step(it.initial())
-    plan = it.update(state)._jdf.queryExecution().executedPlan().toString()
+    with _static_plan(spark, it.partitions):
+        plan = it.update(state)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
-    assert _exchanges_outside_cache(plan) == 1
+    # One shuffle (the inbound sums) at most; none when the loop fits one partition.
+    assert _exchanges_outside_cache(plan) <= 1
     # The plan of a late step is no bigger than that of an early one: lineage is cut each step.
     later = it.run(5, state)
     plan5 = it.update(later)._jdf.queryExecution().optimizedPlan().toString()
@@ -159,3 +161,19 @@ def test_hashed_and_name_keys_agree(spark):
         assert by_hash[v] == pytest.approx(by_name[v], abs=1e-15)
     contribs = sorted((r.src, r.dst) for r in hashed.contributions(hashed.initial().ranks).collect())
     assert contribs == sorted((u, v) for u, vs in GRAPH for v in vs)
+
+
+def test_wide_loop_plan_has_exactly_one_shuffle(spark, monkeypatch):
+    import linkrank.operators.rank as rank
+
+    monkeypatch.setattr(rank, "EDGES_PER_PARTITION", 1)
+    g = graph_from_adjacency(_adjacency(spark, GRAPH))
+    it = PowerIteration(g)
+    assert it.partitions > 1
+    state = it.step(it.initial())
+    with _static_plan(spark, it.partitions):
+        plan = it.update(state)._jdf.queryExecution().executedPlan().toString()
+    assert _exchanges_outside_cache(plan) == 1
+    got = {r.node_id: r.rank for r in ranks_of(it.run(10, state)).collect()}
+    for node, value in TEN_STEPS.items():
+        assert got[node] == pytest.approx(value, abs=1e-12)
