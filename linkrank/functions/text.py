@@ -34,3 +34,9 @@ def parse_rank_line(value) -> tuple[Column, Column]:
     name = F.when(ok, F.regexp_extract(v, RANK_LINE, 1))
     rank = F.when(ok, F.regexp_extract(v, RANK_LINE, 2).cast("double"))
     return name, rank
+
+
+def utc_date(ts) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_seconds(c) / F.lit(86400)).cast("int"))

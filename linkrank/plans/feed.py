@@ -25,7 +25,7 @@ from linkrank.operators.rank import (
     top_n_per_group,
     trace_frame,
 )
-from linkrank.functions.text import casefold
+from linkrank.functions.text import casefold, utc_date
 from linkrank.sinks.text import read_top_ranks, write_all_ranks, write_top_ranks
 from linkrank.session import work_dir
 from linkrank.sources.tables import read_table
@@ -158,7 +158,7 @@ def container_anchor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def redelivered_anchors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day of ``seen_at``: rows, distinct anchors and repeated deliveries."""
-    day = F.to_date(F.col("seen_at"))
+    day = utc_date("seen_at")
     per_id = (
         _anchors(spark, tables_dir)
         .groupBy(day.alias("day"), "anchor_id")
@@ -465,7 +465,7 @@ def approx_daily_distinct_pages(spark: SparkSession, tables_dir: str) -> DataFra
     from linkrank.operators.approx import approx_distinct
 
     anchors = _anchors(spark, tables_dir)
-    return anchors.groupBy(F.to_date("seen_at").alias("day")).agg(approx_distinct("page", 14).alias("n_pages"))
+    return anchors.groupBy(utc_date("seen_at").alias("day")).agg(approx_distinct("page", 14).alias("n_pages"))
 
 
 def approx_in_degree_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.links import has_malformed_escape, is_valid_name, link_target, url_decode
+from linkrank.functions.text import utc_date
 from linkrank.operators.feed import BODY_CONTAINER, is_body_anchor
 from linkrank.operators.graph import graph_from_edges
 from linkrank.session import work_dir
@@ -74,7 +75,7 @@ def stream_hub_mentions_per_day(spark: SparkSession, tables_dir: str) -> DataFra
         body = batch.where(is_body_anchor(BODY_CONTAINER))
         hub_links.write(
             body.where((link_target(url_decode("href")) == F.lit(HUB_PAGE)) & (F.col("page") != F.lit(HUB_PAGE)))
-            .select("anchor_id", "page", F.to_date("seen_at").alias("day")),
+            .select("anchor_id", "page", utc_date("seen_at").alias("day")),
             epoch,
         )
         rejected.write(body.where(has_malformed_escape("href")).select("page").distinct(), epoch)

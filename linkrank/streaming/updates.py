@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions.links import BAD_NAME, is_valid_name
+from linkrank.functions.text import utc_date
 from linkrank.operators.extract import extract_links
 from linkrank.operators.links import REJECT_PAGE, decode_links, record_links
 from linkrank.session import work_dir
@@ -168,7 +169,7 @@ def stream_late_update_report(spark: SparkSession, tables_dir: str) -> DataFrame
     daily = (
         _updates(spark, tables_dir)
         .dropDuplicates(["update_id"])
-        .groupBy(F.to_date("received_at").alias("day"))
+        .groupBy(utc_date("received_at").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("n_events"),
             F.count(F.when(delay_us > F.lit(3600 * 1_000_000), F.lit(1))).alias("n_late"),
