@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import Graph
-from linkrank.operators.rank import DEFAULT_ALPHA, checkpoint_table
+from linkrank.operators.rank import DEFAULT_ALPHA, checkpoint_table, loop_partitions, shuffle_width
 from linkrank.session import checkpoint_dir
 
 
@@ -82,6 +82,13 @@ def monte_carlo_ranks(graph: Graph, alpha: float = DEFAULT_ALPHA, walks_per_node
     (one checkpoint job, which also counts the surfers still walking), and the
     visit counts are summed with a partial aggregation at the end.
     """
+    spark = graph.nodes.sparkSession
+    walks = graph.nodes.count() * walks_per_node
+    with shuffle_width(spark, loop_partitions(spark, max(graph.edges.count(), walks))):
+        return _monte_carlo_ranks(graph, alpha, walks_per_node, seed)
+
+
+def _monte_carlo_ranks(graph: Graph, alpha: float, walks_per_node: int, seed: int) -> DataFrame:
     spark = graph.nodes.sparkSession
     checkpoint_dir(spark)
     nodes = graph.nodes.select("node_id", "out_degree")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import Graph
-from linkrank.operators.rank import checkpoint_table
+from linkrank.operators.rank import checkpoint_table, loop_partitions, shuffle_width
 from linkrank.session import checkpoint_dir
 
 
@@ -53,6 +53,12 @@ def weakly_connected_components(graph: Graph) -> DataFrame:
     rounds. Component sizes are counted with an aggregation and joined back,
     which adaptive execution splits when one component holds most nodes.
     """
+    spark = graph.nodes.sparkSession
+    with shuffle_width(spark, loop_partitions(spark, graph.edges.count())):
+        return _weakly_connected_components(graph)
+
+
+def _weakly_connected_components(graph: Graph) -> DataFrame:
     checkpoint_dir(graph.nodes.sparkSession)
     pairs = checkpoint_table(_undirected_pairs(graph.edges))
     # Done when the pairs form disjoint stars: no node is both a centre (u) and
@@ -95,6 +101,12 @@ def strongly_connected_components(graph: Graph) -> DataFrame:
     at least one component per colour. Before each colouring, nodes without a
     remaining in-link or out-link are split off as single-node components.
     """
+    spark = graph.nodes.sparkSession
+    with shuffle_width(spark, loop_partitions(spark, graph.edges.count())):
+        return _strongly_connected_components(graph)
+
+
+def _strongly_connected_components(graph: Graph) -> DataFrame:
     spark = graph.nodes.sparkSession
     checkpoint_dir(spark)
     nodes = checkpoint_table(graph.nodes.select("node_id"))
@@ -155,6 +167,12 @@ def hops_from(graph: Graph, source: str) -> DataFrame:
     and keeps the targets not seen before. Unreachable nodes are absent; an
     unknown source gives no rows.
     """
+    spark = graph.nodes.sparkSession
+    with shuffle_width(spark, loop_partitions(spark, graph.edges.count())):
+        return _hops_from(graph, source)
+
+
+def _hops_from(graph: Graph, source: str) -> DataFrame:
     spark = graph.nodes.sparkSession
     checkpoint_dir(spark)
     edges = graph.edges.select("src", "dst")

@@ -86,6 +86,24 @@ def _static_plan(spark, partitions: int | None = None):
             spark.conf.set(k, v)
 
 
+def loop_partitions(spark, n_rows: int) -> int:
+    """Shuffle width for an iterative job over ``n_rows`` edges: about a million
+    rows per partition, never more than ``spark.sql.shuffle.partitions``."""
+    return max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(n_rows / EDGES_PER_PARTITION)))
+
+
+@contextmanager
+def shuffle_width(spark, partitions: int):
+    """Run the jobs of a block with ``partitions`` shuffle partitions."""
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def checkpoint_table(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder, keeping its hash partitioning."""
     with _static_plan(df.sparkSession, partitions):
@@ -170,8 +188,7 @@ class PowerIteration:
         self.seed = seed
         spark = graph.nodes.sparkSession
         checkpoint_dir(spark)
-        n_edges = graph.edges.count()
-        self.partitions = max(1, min(_partitions(graph.nodes), math.ceil(n_edges / EDGES_PER_PARTITION)))
+        self.partitions = loop_partitions(spark, graph.edges.count())
         # The loop is keyed by a 64-bit hash of the name: its shuffles then carry
         # longs instead of names. The hash is used only after checking, once and
         # exactly, that no two nodes share it; otherwise the names are the keys.
