@@ -11,7 +11,7 @@ from linkrank.operators.feed import BODY_CONTAINER, is_body_anchor
 from linkrank.operators.graph import graph_from_edges
 from linkrank.session import work_dir
 from linkrank.sinks.epochs import EpochTable
-from linkrank.streaming.sources import for_each_epoch, run_available, table_stream
+from linkrank.streaming.sources import for_each_epoch, run_available, sized_by, table_stream
 
 HUB_PAGE = "Main_Portal_5e0b"  # the wiki's main portal, the feed's best-linked page
 PAGE_STATE_SCHEMA = "page STRING, rejected BOOLEAN, targets ARRAY<STRING>"
@@ -51,6 +51,7 @@ def graph_from_page_links(page_links: DataFrame):
     return graph_from_edges(pages, edges)
 
 
+@sized_by("anchors")
 def stream_anchor_feed_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The anchor graph maintained incrementally from the streamed feed."""
     root = work_dir(spark, "anchor-graph-stream")
@@ -58,6 +59,7 @@ def stream_anchor_feed_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph_from_page_links(state).adjacency()
 
 
+@sized_by("anchors")
 def stream_hub_mentions_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily count of body links to the main hub page from the streamed feed.
 
