@@ -45,32 +45,38 @@ def _small_star(pairs: DataFrame) -> DataFrame:
     return to_min.unionByName(self_to_min).where(F.col("u") != F.col("v")).distinct()
 
 
-def weakly_connected_components(graph: Graph) -> DataFrame:
-    """``node_id, component, component_size``: component is the smallest name in it.
+def star_forest(pairs: DataFrame) -> DataFrame:
+    """``u, v``: every node ``v`` of a component linked to its smallest node ``u``, itself left out.
 
-    Alternating large-star and small-star rounds (Kiveris et al., 2014) turn
-    every component into a star around its smallest node in O(log^2 n)
-    rounds. Component sizes are counted with an aggregation and joined back,
-    which adaptive execution splits when one component holds most nodes.
+    ``pairs`` holds undirected links as ``u < v`` of any ordered type. Alternating
+    large-star and small-star rounds (Kiveris et al., 2014) turn every component
+    into a star around its smallest node in O(log^2 n) rounds.
     """
-    spark = graph.nodes.sparkSession
-    with shuffle_width(spark, loop_partitions(spark, graph.edges.count())):
-        return _weakly_connected_components(graph)
+    checkpoint_dir(pairs.sparkSession)
+    pairs = pairs.distinct().checkpoint()
+    while True:
+        # Disjoint stars: a leaf (v) has one centre and is no centre (u) itself.
+        ends = pairs.select(F.col("v").alias("node"), F.lit(1).alias("leaf"), F.lit(0).alias("centre")).unionByName(
+            pairs.select(F.col("u").alias("node"), F.lit(0).alias("leaf"), F.lit(1).alias("centre"))
+        )
+        crossed = ends.groupBy("node").agg((F.sum("leaf") + F.max("centre")).alias("roles")).where(F.col("roles") > 1)
+        if crossed.isEmpty():
+            return pairs
+        pairs = _small_star(_large_star(pairs)).checkpoint()
 
 
-def _weakly_connected_components(graph: Graph) -> DataFrame:
-    checkpoint_dir(graph.nodes.sparkSession)
-    pairs = checkpoint_table(_undirected_pairs(graph.edges))
-    # Done when the pairs form disjoint stars: no node is both a centre (u) and
-    # a leaf (v). As u < v in every pair, each star's centre is its smallest node.
-    while pairs.join(pairs.select(F.col("u").alias("v")), "v", "left_semi").limit(1).count():
-        pairs = checkpoint_table(_small_star(_large_star(pairs)))
-    label = pairs.groupBy("v").agg(F.min("u").alias("root"))
+def weakly_connected_components(graph: Graph) -> DataFrame:
+    """``node_id, component, component_size``: component is the smallest name in it.
+
+    Component sizes are counted with an aggregation and joined back, which
+    adaptive execution splits when one component holds most nodes.
+    """
+    stars = star_forest(_undirected_pairs(graph.edges))
     nodes = graph.nodes.select("node_id")
-    labelled = nodes.join(label, nodes.node_id == label.v, "left").select(
-        "node_id", F.coalesce(F.col("root"), F.col("node_id")).alias("component")
+    labelled = nodes.join(stars, nodes.node_id == stars.v, "left").select(
+        "node_id", F.coalesce(F.col("u"), F.col("node_id")).alias("component")
     )
-    labelled = checkpoint_table(labelled)
+    labelled = labelled.checkpoint()
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labelled.join(sizes, "component").select("node_id", "component", "component_size")
 
