@@ -34,3 +34,14 @@ def training_rows(df: DataFrame, label: str, per_label: int, order: Column) -> l
     for value in [r[0] for r in df.select(label).where(F.col(label).isNotNull()).distinct().orderBy(label).collect()]:
         rows += df.where(F.col(label) == F.lit(value)).orderBy(order).limit(per_label).collect()
     return rows
+
+
+def packed(docs: DataFrame, *apart: str) -> DataFrame:
+    """The columns ``apart`` and all others in one struct ``row``, so that no column added later clashes with them."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in apart]
+    return docs.select(F.struct(F.lit(True).alias("present"), *others).alias("row"), *apart)
+
+
+def unpacked(df: DataFrame, columns: list[str], *apart: str) -> DataFrame:
+    """The reverse of :func:`packed`: ``columns`` in their old order."""
+    return df.select(*(F.col(c) if c in apart else F.col("row")[c].alias(c) for c in columns))
