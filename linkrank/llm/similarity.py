@@ -11,10 +11,11 @@ sets of ``size``-word shingles. The join reads an inverted index of shingles:
   small enough to link with the block's first set, its leader. Sizes and
   positions bound the overlap of two sets from above; pairs, and with them all
   of a block that lies beyond a bound, are skipped before any set is read.
-* First every set is compared with the leader of its block. A set that links
-  with its leader has the leader's answer to "which component" and its
-  followers need no comparison with one another. Only sets of one list whose
-  components still differ are compared in a second pass.
+* First every set is compared with the leader of its block, and with one other
+  set of each list, so at most twice per index entry. A set that links with one
+  of these takes over its answer to "which component", and sets with the same
+  answer need no comparison with one another. Only sets of one list whose
+  answers still differ are compared in a second pass.
 
 What is left of the pairs is checked on fixed-rate parity sketches, which bound
 the symmetric difference from below, and then on the whole sets. No bound drops
@@ -150,7 +151,7 @@ def _index(docs: DataFrame, size: int, threshold: int) -> DataFrame:
 
 
 def _with_leaders(entries: DataFrame, threshold: int) -> DataFrame:
-    """Index entries (``shingle, part, n, node, at``) with the leader of their block.
+    """Index entries (``shingle, part, n, node, at``) with the leader of their block and a set met earlier in their list.
 
     Entries that are alone in an undivided list (``part`` 0) pair with nothing and are left out.
     The lists are streamed in order of size; no list is held as a whole.
@@ -178,10 +179,15 @@ def _with_leaders(entries: DataFrame, threshold: int) -> DataFrame:
             end_given = bool(give[-1]) or (rows.shape[1] == 1 and given and last.shape[1] == 1)
             if last.shape[1] and given:
                 give[0] = False
+            # Any earlier entry of the list, another one in each list that two sets share.
+            each = np.arange(rows.shape[1])
+            since = each - np.maximum.accumulate(np.where(np.concatenate([[False], same]), 0, each))
+            back = mix((rows[0] ^ rows[3]).view(np.uint64)) % np.maximum(since, 1).astype(np.uint64) + np.uint64(1)
+            beside = rows[3][np.where(since > 0, each - back.astype(np.int64), each)]
             last, its_leader, given = rows[:, -1:], leaders[:, -1].copy(), end_given
-            yield pa.RecordBatch.from_arrays([pa.array(c[give]) for c in (*rows, *leaders)], names=names)
+            yield pa.RecordBatch.from_arrays([pa.array(c[give]) for c in (*rows, *leaders, beside)], names=names)
 
-    names = ["shingle", "part", "n", "node", "at", "leader_n", "leader", "leader_at"]
+    names = ["shingle", "part", "n", "node", "at", "leader_n", "leader", "leader_at", "beside"]
     dealt = entries.select(*names[:5]).repartition("shingle", "part").sortWithinPartitions("shingle", "part", "n", "node")
     return dealt.mapInArrow(lead, ", ".join(f"{c} long" for c in names))
 
@@ -271,9 +277,11 @@ def similar_documents(docs: DataFrame, size: int = 5, threshold: int = 80) -> Da
     entries = stored(_with_leaders(entries.withColumn("part", part), threshold), "shingle-lists")
     # ... and these leaders are led by one of them in turn.
     heads = entries.where("part > 0 AND node = leader").withColumn("part", F.lit(0).cast("long"))
-    led = entries.unionByName(_with_leaders(heads, threshold)).where("node <> leader")
-    led = led.where(_may_link("n", "at", "leader_n", "leader_at", threshold))
-    links = stored(_linked(led.select(F.col("leader").alias("u"), F.col("node").alias("v")), nodes, docs, size, threshold), "links")
+    led = entries.unionByName(_with_leaders(heads, threshold))
+    beside = led.where("node <> beside AND leader <> beside").select(F.col("beside").alias("u"), F.col("node").alias("v"))
+    led = led.where(_may_link("n", "at", "leader_n", "leader_at", threshold) & (F.col("node") != F.col("leader")))
+    tried = led.select(F.col("leader").alias("u"), F.col("node").alias("v")).union(beside)
+    links = stored(_linked(tried, nodes, docs, size, threshold), "links")
 
     roots = star_forest(links)
     rooted = entries.join(roots.select(F.col("v").alias("node"), F.col("u").alias("root")), "node", "left")
