@@ -261,11 +261,8 @@ def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, thre
     return both.where(100 * shared >= threshold * (F.size("a") + F.size("b") - shared)).select("u", "v")
 
 
-def similar_documents(docs: DataFrame, size: int = 5, threshold: int = 80) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for each row of ``docs`` (``doc_id, text``).
-
-    ``component_id`` is the smallest id that links lead to, the document's own included.
-    """
+def _classified(docs: DataFrame, size: int, threshold: int) -> DataFrame:
+    """``doc_id, text_hash, n_shingles, root`` for each row of ``docs``: equal roots for what links connect, null for empty sets."""
     index = stored(_index(docs, size, threshold), "shingle-index")
     first = index.where(F.col("prefix").isNotNull())
     nodes = first.groupBy("node").agg(F.min(F.struct("text_hash", F.col("n_shingles").alias("n"), "sketch")).alias("x"))
@@ -299,12 +296,36 @@ def similar_documents(docs: DataFrame, size: int = 5, threshold: int = 80) -> Da
     more = _linked(crossing.select(F.col("node_u").alias("u"), F.col("node_v").alias("v")), nodes, docs, size, threshold)
     roots = star_forest(links.unionByName(more))
 
-    rows = index.select("doc_id", "n_shingles", "node")
+    rows = index.select("doc_id", "text_hash", "n_shingles", "node")
     rooted = rows.where("node IS NOT NULL").join(roots.select(F.col("v").alias("node"), F.col("u").alias("root")), "node", "left")
-    rooted = rooted.select("doc_id", "n_shingles", F.coalesce("root", "node").alias("root"))
+    rooted = rooted.withColumn("root", F.coalesce("root", "node"))
+    return rooted.unionByName(rows.where("node IS NULL").withColumn("root", F.col("node"))).drop("node")
+
+
+def similar_documents(docs: DataFrame, size: int = 5, threshold: int = 80) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for each row of ``docs`` (``doc_id, text``).
+
+    ``component_id`` is the smallest id that links lead to, the document's own included.
+    """
+    rows = _classified(docs, size, threshold)
+    rooted, empty = rows.where("root IS NOT NULL"), rows.where("root IS NULL")
     lowest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    empty = rows.where("node IS NULL").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return rooted.join(lowest, "root").select("doc_id", "n_shingles", "component_id").unionByName(empty)
+    return rooted.join(lowest, "root").select("doc_id", "n_shingles", "component_id").unionByName(
+        empty.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    )
+
+
+def one_of_each_class(docs: DataFrame, size: int = 5, threshold: int = 80) -> DataFrame:
+    """``docs`` with one row of each class of similar documents, that with the smallest id; rows without words all stay."""
+    rows = stored(_classified(docs, size, threshold), "classes")
+    alike = rows.where("root IS NOT NULL").groupBy("root", "doc_id", "text_hash").agg(F.count(F.lit(1)).alias("n"))
+    first = alike.groupBy("root").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash", "n")).alias("x")).select("x.doc_id", "x.text_hash", "x.n")
+    kept = first.unionByName(rows.where("root IS NULL").select("doc_id", "text_hash").distinct().withColumn("n", F.lit(1).cast("long")))
+    kept = kept.select(F.struct("doc_id", "text_hash").alias("kept"), "n")
+    own = F.struct(docs["doc_id"].cast("long").alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash"))
+    pick = lambda keys: docs.join(keys.hint("shuffle_hash"), own.eqNullSafe(F.col("kept")), "left_semi")
+    repeated = pick(kept.where("n > 1")).dropDuplicates(["doc_id", "text"])
+    return pick(kept.where("n = 1")).unionByName(repeated)
 
 
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,21 +19,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def remainder(doc_id: str | Column, divisor: int) -> Column:
-    """``crc32`` of the id as text modulo ``divisor``: a fixed way to hold out documents."""
-    return F.crc32(F.coalesce(F.col(doc_id) if isinstance(doc_id, str) else doc_id, F.lit("")).cast("string").cast("binary")) % divisor
-
-
-def training_rows(df: DataFrame, label: str, per_label: int, order: Column) -> list:
-    """At most ``per_label`` rows of each value of ``label``, those lowest in ``order``.
-
-    Only classifiers are fitted on such a sample. Each label's rows are taken
-    by a top-k aggregation, never by collecting all rows of a label.
-    """
-    rows = []
-    for value in [r[0] for r in df.select(label).where(F.col(label).isNotNull()).distinct().orderBy(label).collect()]:
-        rows += df.where(F.col(label) == F.lit(value)).orderBy(order).limit(per_label).collect()
-    return rows
+def remainder(doc_id: str, divisor: int) -> Column:
+    """``crc32`` of the id as text (null: empty) modulo ``divisor``: a fixed way to hold out documents."""
+    return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % divisor
 
 
 def packed(docs: DataFrame, *apart: str) -> DataFrame:

@@ -59,7 +59,7 @@ def brute(text):
 def test_rule_statistics_and_forest(spark):
     docs, labels, n = corpus(spark)
     rng = random.Random(4)
-    odd = [(1000 + i, "".join(rng.choice("ab é\n\t\r*|") for _ in range(rng.choice([5, 60, 300]))), None) for i in range(80)]
+    odd = [(1000 + i, "".join(rng.choice("ab é\n\t\r*|") for _ in range(rng.choice([5, 60, 300]))), None) for i in range(80)]  # made up to be awkward
     docs = docs.union(spark.createDataFrame(odd, docs.schema)).withColumn("kept", F.lit("clash"))
     rows = outliers.judge(docs, labels).collect()
     assert len(rows) == n + 80
