@@ -42,9 +42,9 @@ from linkrank.operators.components import star_forest
 from linkrank.sources.tables import read_table
 
 #: Shingles known as frequent: so many at most, whatever the corpus. They only shape the global order.
-FREQUENT = 1 << 16
+FREQUENT = 1 << 18
 #: A shingle found so often in ``COUNTED`` shingles of one task counts towards the frequent ones.
-OFTEN, COUNTED = 3, 1 << 21
+OFTEN, COUNTED = 2, 1 << 22
 #: Bits of the filter that picks the documents whose sets are compared.
 FILTER_BITS = 1 << 23
 #: A task remembers so many sets that it has indexed, to index copies once.
@@ -87,7 +87,7 @@ def _frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
 
     counts = docs.select("text").mapInArrow(count, "shingle long, n long")
     top = counts.groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(FREQUENT)
-    return np.array([r.shingle for r in top.collect()][::-1], np.int64).view(np.uint64)
+    return top.toArrow()["shingle"].to_numpy()[::-1].copy().view(np.uint64)
 
 
 def _prefix_length(n: int, threshold: int) -> int:
