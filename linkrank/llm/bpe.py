@@ -32,13 +32,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from linkrank.llm.words import slices
 from linkrank.sources.tables import read_table
 
 LONG_WORD = 128
 NO_MERGE = 1 << 60
 CONTROLS = regex.compile("[\x1c-\x1f]")
 WHITE_SPACE = regex.compile("[^\\S\x1c-\x1f]+")
-PART_BYTES = 2 << 20
 #: Distinct white-space separated strings whose tokens a task remembers.
 REMEMBERED = 200_000
 
@@ -189,12 +189,6 @@ def load_spec(path: str) -> dict:
         return json.load(file)
 
 
-def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """A batch in parts of about ``PART_BYTES`` bytes, one row at least."""
-    rows = max(1, min(1000, batch.num_rows * PART_BYTES // max(batch.nbytes, 1)))
-    return (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
-
-
 def _with_column(df: DataFrame, name: str, kind, make) -> DataFrame:
     """``df`` with column ``name``, made of each Arrow batch by ``make()(batch)``; a column so named is replaced."""
     kept = [c for c in df.columns if c.lower() != name.lower()]

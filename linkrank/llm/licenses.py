@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm.bpe import slices
+from linkrank.llm.words import slices
 from linkrank.sources.tables import read_table
 
 #: Every sentence below holds one of these, so other texts needn't be cut up.

@@ -37,14 +37,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.tables import stored
-from linkrank.llm.words import Splitter, chunks, mix, windows
+from linkrank.llm.words import Splitter, chunks, mix, slices, windows
 from linkrank.operators.components import star_forest
 from linkrank.sources.tables import read_table
 
 #: Shingles known as frequent: so many at most, whatever the corpus. They only shape the global order.
 FREQUENT = 1 << 18
 #: A shingle found so often in ``COUNTED`` shingles of one task counts towards the frequent ones.
-OFTEN, COUNTED = 2, 1 << 22
+OFTEN, COUNTED = 2, 1 << 21
 #: Bits of the filter that picks the documents whose sets are compared.
 FILTER_BITS = 1 << 23
 #: A task remembers so many sets that it has indexed, to index copies once.
@@ -120,7 +120,7 @@ def _index(docs: DataFrame, size: int, threshold: int) -> DataFrame:
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, rank = shared.value
         met: set[int] = set()
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             rows = []
             for _, shingles in _shingle_sets(batch.column(2), size):
                 n, node = len(shingles), _node(shingles)
@@ -183,11 +183,11 @@ def _with_leaders(entries: DataFrame, threshold: int) -> DataFrame:
             each = np.arange(rows.shape[1])
             since = each - np.maximum.accumulate(np.where(np.concatenate([[False], same]), 0, each))
             back = mix((rows[0] ^ rows[3]).view(np.uint64)) % np.maximum(since, 1).astype(np.uint64) + np.uint64(1)
-            beside = rows[3][np.where(since > 0, each - back.astype(np.int64), each)]
+            beside = rows[2:5, np.where(since > 0, each - back.astype(np.int64), each)]
             last, its_leader, given = rows[:, -1:], leaders[:, -1].copy(), end_given
-            yield pa.RecordBatch.from_arrays([pa.array(c[give]) for c in (*rows, *leaders, beside)], names=names)
+            yield pa.RecordBatch.from_arrays([pa.array(c[give]) for c in (*rows, *leaders, *beside)], names=names)
 
-    names = ["shingle", "part", "n", "node", "at", "leader_n", "leader", "leader_at", "beside"]
+    names = ["shingle", "part", "n", "node", "at", "leader_n", "leader", "leader_at", "beside_n", "beside", "beside_at"]
     dealt = entries.select(*names[:5]).repartition("shingle", "part").sortWithinPartitions("shingle", "part", "n", "node")
     return dealt.mapInArrow(lead, ", ".join(f"{c} long" for c in names))
 
@@ -275,9 +275,11 @@ def _classified(docs: DataFrame, size: int, threshold: int) -> DataFrame:
     # ... and these leaders are led by one of them in turn.
     heads = entries.where("part > 0 AND node = leader").withColumn("part", F.lit(0).cast("long"))
     led = entries.unionByName(_with_leaders(heads, threshold))
-    beside = led.where("node <> beside AND leader <> beside").select(F.col("beside").alias("u"), F.col("node").alias("v"))
-    led = led.where(_may_link("n", "at", "leader_n", "leader_at", threshold) & (F.col("node") != F.col("leader")))
-    tried = led.select(F.col("leader").alias("u"), F.col("node").alias("v")).union(beside)
+    other = lambda name: (
+        led.where(_may_link("n", "at", f"{name}_n", f"{name}_at", threshold) & (F.col("node") != F.col(name)))
+        .select(F.col(name).alias("u"), F.col("node").alias("v"))
+    )
+    tried = other("leader").union(other("beside"))
     links = stored(_linked(tried, nodes, docs, size, threshold), "links")
 
     roots = star_forest(links)
