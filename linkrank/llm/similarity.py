@@ -11,8 +11,8 @@ sets of ``size``-word shingles. The join reads an inverted index of shingles:
   small enough to link with the block's first set, its leader. Sizes and
   positions bound the overlap of two sets from above; pairs, and with them all
   of a block that lies beyond a bound, are skipped before any set is read.
-* First every set is compared with the leader of its block, and with one other
-  set of each list, so at most twice per index entry. A set that links with one
+* First every set is compared with the leader of its block and with a few other
+  sets of each list, so that pairs grow with the index and not with its square. A set that links with one
   of these takes over its answer to "which component", and sets with the same
   answer need no comparison with one another. Only sets of one list whose
   answers still differ are compared in a second pass.
@@ -30,6 +30,7 @@ takes the component of what it links with. Each input row gives one row.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +52,8 @@ FILTER_BITS = 1 << 23
 MET = 1 << 18
 #: Parts into which the list of a frequent shingle is dealt.
 PARTS = 32
+#: With so many sets met earlier in a list is each set compared besides its leader.
+OTHERS = 1
 
 
 def _shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -151,7 +154,7 @@ def _index(docs: DataFrame, size: int, threshold: int) -> DataFrame:
 
 
 def _with_leaders(entries: DataFrame, threshold: int) -> DataFrame:
-    """Index entries (``shingle, part, n, node, at``) with the leader of their block and a set met earlier in their list.
+    """Index entries (``shingle, part, n, node, at``) with the leader of their block and sets met earlier in their list.
 
     Entries that are alone in an undivided list (``part`` 0) pair with nothing and are left out.
     The lists are streamed in order of size; no list is held as a whole.
@@ -179,15 +182,18 @@ def _with_leaders(entries: DataFrame, threshold: int) -> DataFrame:
             end_given = bool(give[-1]) or (rows.shape[1] == 1 and given and last.shape[1] == 1)
             if last.shape[1] and given:
                 give[0] = False
-            # Any earlier entry of the list, another one in each list that two sets share.
+            # Some earlier entries of the list, others in each list that two sets share.
             each = np.arange(rows.shape[1])
             since = each - np.maximum.accumulate(np.where(np.concatenate([[False], same]), 0, each))
-            back = mix((rows[0] ^ rows[3]).view(np.uint64)) % np.maximum(since, 1).astype(np.uint64) + np.uint64(1)
-            beside = rows[2:5, np.where(since > 0, each - back.astype(np.int64), each)]
+            beside = []
+            for k in range(OTHERS):
+                back = mix((rows[0] ^ rows[3]).view(np.uint64) + np.uint64(k)) % np.maximum(since, 1).astype(np.uint64) + np.uint64(1)
+                beside += [*rows[2:5, np.where(since > 0, each - back.astype(np.int64), each)]]
             last, its_leader, given = rows[:, -1:], leaders[:, -1].copy(), end_given
             yield pa.RecordBatch.from_arrays([pa.array(c[give]) for c in (*rows, *leaders, *beside)], names=names)
 
-    names = ["shingle", "part", "n", "node", "at", "leader_n", "leader", "leader_at", "beside_n", "beside", "beside_at"]
+    names = ["shingle", "part", "n", "node", "at", "leader_n", "leader", "leader_at"]
+    names += [f"beside{k}{c}" for k in range(OTHERS) for c in ("_n", "", "_at")]
     dealt = entries.select(*names[:5]).repartition("shingle", "part").sortWithinPartitions("shingle", "part", "n", "node")
     return dealt.mapInArrow(lead, ", ".join(f"{c} long" for c in names))
 
@@ -269,8 +275,8 @@ def _classified(docs: DataFrame, size: int, threshold: int) -> DataFrame:
     nodes = stored(nodes.select("node", "x.*"), "shingle-sets")
     entries = first.select("node", F.col("n_shingles").alias("n"), "common_from", F.posexplode("prefix").alias("at", "shingle"))
     entries = entries.withColumn("at", F.col("at").cast("long"))
-    # Lists of frequent shingles are dealt out in parts, each with leaders of its own ...
-    part = F.when(F.col("at") >= F.col("common_from"), 1 + F.pmod("node", F.lit(PARTS))).otherwise(F.lit(0).cast("long"))
+    # Lists of frequent shingles are dealt out in parts, each with leaders of its own. Sets meet others in each list ...
+    part = F.when(F.col("at") >= F.col("common_from"), 1 + F.pmod(F.xxhash64("node", "shingle"), F.lit(PARTS))).otherwise(F.lit(0).cast("long"))
     entries = stored(_with_leaders(entries.withColumn("part", part), threshold), "shingle-lists")
     # ... and these leaders are led by one of them in turn.
     heads = entries.where("part > 0 AND node = leader").withColumn("part", F.lit(0).cast("long"))
@@ -279,7 +285,7 @@ def _classified(docs: DataFrame, size: int, threshold: int) -> DataFrame:
         led.where(_may_link("n", "at", f"{name}_n", f"{name}_at", threshold) & (F.col("node") != F.col(name)))
         .select(F.col(name).alias("u"), F.col("node").alias("v"))
     )
-    tried = other("leader").union(other("beside"))
+    tried = reduce(DataFrame.union, map(other, ["leader", *(f"beside{k}" for k in range(OTHERS))]))
     links = stored(_linked(tried, nodes, docs, size, threshold), "links")
 
     roots = star_forest(links)
