@@ -17,6 +17,7 @@ and further columns are kept as they are.
 
 from __future__ import annotations
 
+import copy
 import heapq
 import itertools
 import json
@@ -196,34 +197,30 @@ def _with_column(df: DataFrame, name: str, kind, make) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         column = make()
-        for batch in batches:
-            for part in slices(batch):
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), column(part)], names=[*kept, name])
+        for part in slices(batches):
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), column(part)], names=[*kept, name])
 
     return df.mapInArrow(run, schema)
 
 
-_CODECS: dict[str, WordBpe] = {}
-
-
-def _codec(spec) -> WordBpe:
-    """The vocabulary's codec, built once per Python worker."""
-    key = str(spec.value["key"])
-    if key not in _CODECS:
-        _CODECS[key] = WordBpe(spec.value["spec"])
-    return _CODECS[key]
+def _shared(spark: SparkSession, path: str):
+    """A function that gives each task the vocabulary's codec, with a memory that ends with the task."""
+    shared = spark.sparkContext.broadcast(WordBpe(load_spec(path)))
 
+    def codec() -> WordBpe:
+        own = copy.copy(shared.value)
+        own.known = {}
+        return own
 
-def _shared(spark: SparkSession, path: str):
-    return spark.sparkContext.broadcast({"key": f"{path}:{os.path.getmtime(path)}", "spec": load_spec(path)})
+    return codec
 
 
 def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """``docs`` with the tokens of each whole text as an array in column ``ids``."""
-    spec = _shared(docs.sparkSession, vocabulary)
+    new_codec = _shared(docs.sparkSession, vocabulary)
 
     def make():
-        codec = _codec(spec)
+        codec = new_codec()
 
         def column(batch: pa.RecordBatch) -> pa.Array:
             found = codec.encode(batch.column(text).to_pylist())
@@ -237,10 +234,10 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "tok
 
 def decode(tokens: DataFrame, vocabulary: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
     """``tokens`` with the text of each array of token ids in column ``text``; null ids give an empty text."""
-    spec = _shared(tokens.sparkSession, vocabulary)
+    new_codec = _shared(tokens.sparkSession, vocabulary)
 
     def make():
-        codec = _codec(spec)
+        codec = new_codec()
         none = np.zeros(0, np.int32)
 
         def column(batch: pa.RecordBatch) -> pa.Array:

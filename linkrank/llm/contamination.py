@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.tables import packed, unpacked
-from linkrank.llm.words import NOT_ALPHANUMERIC, Splitter, chunks
+from linkrank.llm.words import NOT_ALPHANUMERIC, Splitter, chunks, slices
 from linkrank.sources.tables import read_table
 
 BLOCK_WORDS = 2_000_000
@@ -171,7 +171,7 @@ def _scanner(shared, kept: list[str], again: bool):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, automaton = shared.value
         splitter = Splitter(NOT_ALPHANUMERIC, lower=True)
-        for batch in batches:
+        for batch in slices(batches):
             counts, spans, names = [], [], []
             for texts in chunks(batch.column(kept.index("text"))):
                 words = splitter(texts)

@@ -144,7 +144,7 @@ def find_licences(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.string())
-        for part in (p for batch in batches for p in slices(batch)):
+        for part in slices(batches):
             found = [recognise(t) for t in part.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array([f[k] for f in found], kind) for k in (0, 1))], names=["doc_id", "licences", "sentence_ids"])
 

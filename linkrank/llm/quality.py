@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from linkrank.llm.statistics import text_statistics
 from linkrank.llm.tables import packed, remainder, unpacked
+from linkrank.llm.words import slices
 from linkrank.sources.tables import read_table
 
 SAMPLE = 10_000
@@ -139,7 +140,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> AdditiveModel:
     marked = docs.select("doc_id", "text").join(F.broadcast(some[0].union(some[1])), "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             values = pa.array(list(features(batch.column("text"))), pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([batch.column("quality"), values], names=["quality", "features"])
 
@@ -161,7 +162,7 @@ def score(docs: DataFrame, model: AdditiveModel, name: str = "score") -> DataFra
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             scores = shared.value.score(features(batch.column("text")))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=["row", "text", "score"])
 

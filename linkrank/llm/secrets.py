@@ -26,7 +26,7 @@ from pyspark.sql.types import StringType
 
 from linkrank.llm.secret_examples import ASKS, OTHERS, WORDS, labelled_findings
 from linkrank.llm.tables import packed, unpacked
-from linkrank.llm.words import Splitter, chunks
+from linkrank.llm.words import Splitter, chunks, slices
 from linkrank.sources.tables import read_table
 
 SHORTEST, NEAR = 10, 48
@@ -145,7 +145,7 @@ def scan(docs: DataFrame, forest: Forest) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64()), ("score", pa.float64())]))
-        for batch in batches:
+        for batch in slices(batches):
             found = list(_candidates(batch.column(1)))
             scores = shared.value.score(np.array([f[3] for f in found])) if found else []
             counts, secrets = np.zeros(batch.num_rows, np.int64), [[] for _ in range(batch.num_rows)]

@@ -123,7 +123,7 @@ def _index(docs: DataFrame, size: int, threshold: int) -> DataFrame:
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, rank = shared.value
         met: set[int] = set()
-        for batch in (part for whole in batches for part in slices(whole)):
+        for batch in slices(batches):
             rows = []
             for _, shingles in _shingle_sets(batch.column(2), size):
                 n, node = len(shingles), _node(shingles)

@@ -8,7 +8,7 @@ of ASCII separators and is known by a 64-bit hash of its bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -78,10 +78,11 @@ def chunks(column: pa.Array | pa.ChunkedArray, size: int = CHUNK_BYTES) -> Itera
         at = to
 
 
-def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """A batch in parts of about ``PART_BYTES`` bytes, one row at least."""
-    rows = max(1, min(1000, batch.num_rows * PART_BYTES // max(batch.nbytes, 1)))
-    return (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
+def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches in parts of about ``PART_BYTES`` bytes, one row at least, so that little is worked on at a time."""
+    for batch in batches:
+        rows = max(1, min(1000, batch.num_rows * PART_BYTES // max(batch.nbytes, 1)))
+        yield from (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
 
 
 @dataclass
