@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm.tables import packed, unpacked
+from linkrank.llm.tables import packed, unpacked, without_spans
 from linkrank.llm.words import NOT_ALPHANUMERIC, Splitter, chunks, slices
 from linkrank.sources.tables import read_table
 
@@ -240,21 +240,7 @@ def remove_items(docs: DataFrame, items: DataFrame, window: int = 10, coverage:
     hit = F.aggregate("item_spans", F.lit(0).cast("long"), lambda n, s: n + s["to"] - s["from"])
     found = found.where(hit <= coverage * F.col("item_words"))
 
-    @F.arrow_udf("string")
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        out = []
-        for text, row in zip(texts, spans, strict=True):
-            text = text.as_py()
-            if len(row):
-                raw, at, kept = text.encode(), 0, []
-                for span in row.as_py():
-                    kept.append(raw[at : span["start"]])
-                    at = span["stop"]
-                text = b"".join([*kept, raw[at:]]).decode()
-            out.append(text)
-        return pa.array(out, pa.string())
-
-    cleaned = found.withColumn("text", F.when(F.size("item_spans") > 0, cut("text", "item_spans")).otherwise(F.col("text")))
+    cleaned = found.withColumn("text", F.when(F.size("item_spans") > 0, without_spans("text", "item_spans")).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
         cleaned = cleaned.withColumn("n_chars", F.when(F.size("item_spans") > 0, F.length("text").cast(kind)).otherwise(F.col("n_chars")))

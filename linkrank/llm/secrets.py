@@ -22,10 +22,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from linkrank.llm.secret_examples import ASKS, OTHERS, WORDS, labelled_findings
-from linkrank.llm.tables import packed, unpacked
+from linkrank.llm.tables import packed, unpacked, without_spans
 from linkrank.llm.words import Splitter, chunks, slices
 from linkrank.sources.tables import read_table
 
@@ -33,7 +32,7 @@ SHORTEST, NEAR = 10, 48
 TREES, DEPTH, TRIES = 40, 9, 12
 #: A candidate counts as a secret from this share of the forest's votes on.
 SECRET = 0.6
-REPLACEMENT = b"<secret>"
+REPLACEMENT = "<secret>"
 
 _INSIDE = set(b"_-+/=.") | {b for b in range(128) if chr(b).isalnum()}
 _SEPARATORS = bytes(set(range(256)) - _INSIDE)
@@ -161,26 +160,12 @@ def scan(docs: DataFrame, forest: Forest) -> DataFrame:
     return unpacked(rows.mapInArrow(run, schema), [*kept, *added], "text", *added)
 
 
-@F.arrow_udf(StringType())
-def _redacted(texts: pa.Array, secrets: pa.Array) -> pa.Array:
-    out = []
-    for text, spans in zip(texts.to_pylist(), secrets.to_pylist(), strict=True):
-        if spans:
-            raw, at, kept = text.encode(), 0, []
-            for span in spans:
-                kept += [raw[at : span["start"]], REPLACEMENT]
-                at = span["stop"]
-            text = b"".join([*kept, raw[at:]]).decode()
-        out.append(text)
-    return pa.array(out, pa.string())
-
-
 def redact(docs: DataFrame, forest: Forest) -> DataFrame:
     """``docs`` with each secret replaced by ``<secret>`` and a column ``n_chars`` brought up to date; other texts stay as they are."""
     apart = ["text", *(c for c in docs.columns if c == "n_chars")]
     found = scan(packed(docs, *apart), forest)
     has = F.size("secrets") > 0
-    cleaned = found.withColumn("text", F.when(has, _redacted("text", "secrets")).otherwise(F.col("text")))
+    cleaned = found.withColumn("text", F.when(has, without_spans("text", "secrets", REPLACEMENT)).otherwise(F.col("text")))
     if "n_chars" in apart:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         cleaned = cleaned.withColumn("n_chars", F.when(has, length).otherwise(F.col("n_chars")))

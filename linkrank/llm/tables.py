@@ -33,3 +33,15 @@ def packed(docs: DataFrame, *apart: str) -> DataFrame:
 def unpacked(df: DataFrame, columns: list[str], *apart: str) -> DataFrame:
     """The reverse of :func:`packed`: ``columns`` in their old order."""
     return df.select(*(F.col(c) if c in apart else F.col("row")[c].alias(c) for c in columns))
+
+
+def without_spans(text: str, spans: str, mark: str = "") -> Column:
+    """The text with ``mark`` in place of each span (``start, stop`` in UTF-8 bytes, in order)."""
+    raw, found = F.col(text).cast("binary"), F.col(spans)
+
+    def piece(i: Column) -> Column:
+        start = F.when(i == 0, F.lit(0).cast("long")).otherwise(F.get(found, i - 1)["stop"])
+        stop = F.coalesce(F.get(found, i)["start"], F.octet_length(raw).cast("long"))
+        return F.substring(raw, (start + 1).cast("int"), (stop - start).cast("int")).cast("string")
+
+    return F.array_join(F.transform(F.sequence(F.lit(0), F.size(found)), piece), mark)
