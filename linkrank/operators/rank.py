@@ -44,8 +44,8 @@ DEFAULT_K = 100
 # than spark.sql.shuffle.partitions allows.
 EDGES_PER_PARTITION = 1_000_000
 
-# Ranks are compared at this many decimals when ordering, so that summation
-# noise (differences near 1e-18) cannot reorder nodes whose ranks are equal.
+# Rank changes are compared at this many decimals when ordering, so that summation
+# noise (differences near 1e-18) cannot reorder nodes whose ranks changed alike.
 TIE_DECIMALS = 13
 
 
@@ -335,9 +335,14 @@ def trace_frame(spark, state: RankState) -> DataFrame:
     return spark.createDataFrame(rows, "iteration INT, dangling_mass DOUBLE")
 
 
+def significant(value: str):
+    """A rank to 12 significant digits: summation noise is gone, ranks of any size stay apart."""
+    return F.when(F.col(value).isNotNull(), F.format_string("%.11e", F.col(value)).cast("double"))
+
+
 def rank_order(rank: str = "rank", node: str = "node_id"):
     """Best first: rank descending, then the greater name first."""
-    return [F.round(F.col(rank), TIE_DECIMALS).desc(), F.col(node).desc()]
+    return [significant(rank).desc(), F.col(node).desc()]
 
 
 def top_k(df: DataFrame, k: int, order, pos: str = "pos") -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from linkrank.operators.approx import heavy_hitters
-from linkrank.operators.components import hops_from, strongly_connected_components, weakly_connected_components
+from linkrank.operators.components import hops_from, star_forest, strongly_connected_components, weakly_connected_components
 from linkrank.operators.graph import graph_from_adjacency
 from linkrank.plans import feed
 
@@ -233,3 +233,8 @@ def test_link_numbering_is_a_permutation_per_page(spark):
         by_src[r.src].append(r.idx)
     assert sorted(by_src["hub"]) == list(range(500))
     assert sorted(by_src["a"]) == [0, 1] and by_src["b"] == [0]
+
+
+def test_two_pages_linking_to_a_third_are_one_component(spark):
+    pairs = spark.createDataFrame([("a", "c"), ("b", "c"), ("x", "y")], "u string, v string")
+    assert sorted(map(tuple, star_forest(pairs).collect())) == [("a", "b"), ("a", "c"), ("x", "y")]

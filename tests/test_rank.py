@@ -177,3 +177,8 @@ def test_wide_loop_plan_has_exactly_one_shuffle(spark, monkeypatch):
     got = {r.node_id: r.rank for r in ranks_of(it.run(10, state)).collect()}
     for node, value in TEN_STEPS.items():
         assert got[node] == pytest.approx(value, abs=1e-12)
+
+
+def test_tiny_ranks_keep_their_order(spark):
+    ranks = spark.createDataFrame([("a", 3.1e-14), ("b", 3.4e-14), ("c", 2.0e-14), ("d", 3.1e-14 * (1 + 1e-15))], "node_id string, rank double")
+    assert [r.node_id for r in top_k_ranks(ranks, 3).collect()] == ["b", "d", "a"]
