@@ -3,12 +3,10 @@
 Two extractors, both returning the ``href`` values of anchors found inside a
 container element (by default ``<div id="bodyContent">``), in document order:
 
-* :func:`lenient_hrefs` tolerates broken HTML the way a browser does: tag and
-  attribute names are case-insensitive, unclosed ``<p>`` and ``<br>`` do no
-  harm, an unclosed container runs to the end of the page, comments and
-  script text give no anchors, character references in attribute values are
-  unescaped. Only the nesting of the container's tag matters for deciding
-  what lies inside a container, which is how an HTML5 parser closes it.
+* :func:`lenient_hrefs` reads broken HTML the way a browser does. It keeps the
+  stack of open elements, but builds no tree: a table cell closes what was left
+  open in it and hides what is open around it, and an ``<a>`` that was never
+  closed is opened again in the blocks that follow.
 * :func:`strict_hrefs` accepts only well-formed XML (after the common
   ``" & "`` repair); anything else is rejected. It never loads a DTD or an
   external entity.
@@ -16,72 +14,209 @@ container element (by default ``<div id="bodyContent">``), in document order:
 
 from __future__ import annotations
 
-from html.parser import HTMLParser
+import re
+from html import unescape
+from html.entities import html5
+from typing import NamedTuple
 from xml.parsers import expat
 
 # HTML elements that never have content; "<br/>" and "<br>" are the same.
-VOID_ELEMENTS = frozenset(
-    "area base br col embed hr img input link meta param source track wbr".split()
+VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Elements whose content is text only, so markup inside them makes no elements.
+TEXT_ONLY_ELEMENTS = frozenset("iframe noembed noframes script style textarea title xmp".split())
+# Formatting elements; their end tags may come in any order.
+FORMATTING = frozenset("b big code em font i nobr s small strike strong tt u".split())
+# Other elements that may stand in running text; all further elements are blocks.
+PHRASING = frozenset(
+    "a abbr acronym bdi bdo cite data del dfn ins kbd label map mark meter output picture progress q rp rt ruby"
+    " samp span sub sup time var audio video canvas svg math".split()
+)
+INLINE = FORMATTING | PHRASING
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Starting one of these ends an open paragraph.
+CLOSES_PARAGRAPH = HEADINGS | frozenset(
+    "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form"
+    " header hgroup hr li dd dt listing main menu nav ol p pre search section summary table ul xmp".split()
 )
+# Elements that hide the ones around them from end tags, and from an <a> left open.
+CELLS = frozenset("td th caption applet marquee object template".split())
+SCOPE = CELLS | {"table"}
+TABLE_ENDS = frozenset("table tbody thead tfoot tr td th caption".split())
+# A part of a table closes everything up to the nearest of its possible parents.
+TABLE_PARENTS = {
+    "td": frozenset("tr tbody thead tfoot table".split()),
+    "th": frozenset("tr tbody thead tfoot table".split()),
+    "tr": frozenset("tbody thead tfoot table".split()),
+    "tbody": frozenset(["table"]),
+    "thead": frozenset(["table"]),
+    "tfoot": frozenset(["table"]),
+    "caption": frozenset(["table"]),
+    "colgroup": frozenset(["table"]),
+}
 
-# Elements whose content is text only, so markup inside them makes no elements.
-TEXT_ONLY_ELEMENTS = frozenset(["textarea", "title", "xmp", "noembed", "noframes", "iframe"])
+_SPACE = " \t\n\f\r"
+_ATTRIBUTE = (
+    rf"[{_SPACE}/]*+([^{_SPACE}/>][^{_SPACE}/>=]*+)"
+    rf"(?:[{_SPACE}]*+=[{_SPACE}]*+(?:\"([^\"]*+)\"|'([^']*+)'|((?![\"'])[^{_SPACE}>]*+))|(?![{_SPACE}]*+=))"
+)
+_ATTRIBUTES = re.compile(_ATTRIBUTE)
+_TAG = re.compile(
+    rf"<(/?)([A-Za-z][^{_SPACE}/>]*+)((?:{re.sub(r'[(](?![?])', '(?:', _ATTRIBUTE)})*+)[{_SPACE}/]*+>"
+)
+_TAG_START = re.compile(r"</?[A-Za-z]")
+_COMMENT = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*+(?:>|\Z)", re.DOTALL)
+# In an attribute, a name without ";" before "=" or a letter is plain text, as in "?a=1&copy=2".
+_REFERENCE = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9A-Fa-f]+;?|[A-Za-z][A-Za-z0-9]*+(?:;|(?!=)))")
 
 _ASCII_LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
-_HTML_SPACE = " \t\n\f\r"
 
 
 def ascii_lower(s: str) -> str:
     return s.translate(_ASCII_LOWER)
 
 
-class _ContainerAnchors(HTMLParser):
-    """Collects anchor hrefs inside containers while tokenising loose HTML."""
+def _attributes(text: str) -> dict[str, str]:
+    """Attributes of a start tag, the first of each name, with character references resolved."""
+
+    def resolved(match) -> str:
+        ref = match[0]
+        return unescape(ref) if ref[1] == "#" else html5.get(ref[1:], ref)
+
+    found: dict[str, str] = {}
+    for name, double, single, bare in _ATTRIBUTES.findall(text):
+        found.setdefault(ascii_lower(name), _REFERENCE.sub(resolved, double or single or bare))
+    return found
+
+
+class _Element(NamedTuple):
+    tag: str
+    is_container: bool
+    position: int  # how many hrefs had been found when it was opened
+
+
+class _OpenElements:
+    """The stack of open elements, and the hrefs found inside containers so far."""
 
     def __init__(self, tag: str, element_id: str | None):
-        super().__init__(convert_charrefs=True)
         self.tag = ascii_lower(tag)
         self.element_id = None if element_id is None else ascii_lower(element_id)
-        self.open_tags: list[bool] = []  # one entry per open element named `tag`: is it a container?
-        self.open_containers = 0
-        self.text_only: str | None = None
+        self.stack: list[_Element] = []
+        self.unclosed: list[str | None] = [None]  # href of the <a> not closed yet, per cell
         self.hrefs: list[str] = []
 
-    def _is_container(self, attrs) -> bool:
-        if self.element_id is None:
-            return True
-        for name, value in attrs:
-            if name == "id":
-                return ascii_lower((value or "").strip(_HTML_SPACE)) == self.element_id
-        return False
+    def push(self, tag: str, is_container: bool = False) -> None:
+        self.stack.append(_Element(tag, is_container, len(self.hrefs)))
+        if tag in CELLS:
+            self.unclosed.append(None)
 
-    def handle_starttag(self, tag, attrs):
-        if self.text_only is not None:
+    def pop_to(self, length: int) -> None:
+        while len(self.stack) > length:
+            if self.stack.pop().tag in CELLS:
+                self.unclosed.pop()
+
+    def find(self, tags, limits) -> int | None:
+        """Position of the innermost open element named in ``tags``, unless one in ``limits`` hides it."""
+        for i in range(len(self.stack) - 1, -1, -1):
+            if self.stack[i].tag in tags:
+                return i
+            if self.stack[i].tag in limits:
+                return None
+        return None
+
+    def close(self, tags, limits=SCOPE) -> None:
+        at = self.find(tags, limits)
+        if at is not None:
+            self.pop_to(at)
+
+    def add_anchor(self, href: str | None) -> None:
+        if href is not None and any(e.is_container for e in self.stack):
+            self.hrefs.append(href)
+        self.push("a")
+
+    def reopen_anchor(self) -> None:
+        """Running text goes on with the <a> that an earlier block left open."""
+        if self.unclosed[-1] is not None and self.find(("a",), CELLS) is None:
+            self.add_anchor(self.unclosed[-1])
+
+    def close_formatting(self, tag: str) -> int | None:
+        """Ends an element that blocks inside it may outlive; gives its old position."""
+        at = self.find((tag,), SCOPE)
+        if at is not None:
+            blocks = [i for i in range(at + 1, len(self.stack)) if self.stack[i].tag not in INLINE]
+            self.pop_to(blocks[-1] + 1 if blocks else at)
+            if blocks:
+                del self.stack[at]
+        return at
+
+    def close_anchor(self) -> None:
+        """Ends the open <a>; each block opened inside it gets an <a> of its own."""
+        href, at = self.unclosed[-1], self.close_formatting("a")
+        self.unclosed[-1] = None
+        if at is None or href is None:
             return
-        if tag in TEXT_ONLY_ELEMENTS:
-            self.text_only = tag
+        for i in range(len(self.stack) - 1, at - 1, -1):
+            if self.stack[i].tag not in INLINE and any(e.is_container for e in self.stack[: i + 1]):
+                self.hrefs.insert(self.stack[i].position, href)
+
+    def text(self, text: str) -> None:
+        in_cell = not self.stack or self.stack[-1].tag not in TABLE_ENDS or self.stack[-1].tag in CELLS
+        if in_cell or text.strip(_SPACE):
+            self.reopen_anchor()
+
+    def start(self, tag: str, attributes: str) -> None:
+        if tag in ("html", "head", "body"):
             return
-        if tag == self.tag and tag not in VOID_ELEMENTS:
-            container = self._is_container(attrs)
-            self.open_tags.append(container)
-            self.open_containers += container
-        if tag == "a" and self.open_containers:
-            for name, value in attrs:
-                if name == "href":
-                    self.hrefs.append(value or "")
-                    break
-
-    def handle_startendtag(self, tag, attrs):
-        # A self-closing flag on a normal element is ignored by HTML parsers.
-        self.handle_starttag(tag, attrs)
-
-    def handle_endtag(self, tag):
-        if self.text_only is not None:
-            if tag == self.text_only:
-                self.text_only = None
+        if tag in TABLE_PARENTS:
+            if self.find(("table",), CELLS - {"td", "th", "caption"}) is None:
+                return
+            self.pop_to(self.find(TABLE_PARENTS[tag], ()) + 1)
+        elif tag == "table" and self.stack and self.stack[-1].tag in TABLE_ENDS - CELLS:
+            self.close(("table",), CELLS)
+        if tag in ("li", "dd", "dt"):
+            siblings = ("li",) if tag == "li" else ("dd", "dt")
+            at = self.find(siblings, SCOPE | {"ul", "ol", "dl", "menu"})
+            if at is not None and all(e.tag in INLINE | {"address", "div", "p"} for e in self.stack[at + 1 :]):
+                self.pop_to(at)
+        if tag in CLOSES_PARAGRAPH:
+            self.close(("p",), SCOPE | {"button"})
+        if tag in HEADINGS and self.stack and self.stack[-1].tag in HEADINGS:
+            self.pop_to(len(self.stack) - 1)
+        if tag == "a":
+            if self.unclosed[-1] is not None:
+                self.close_anchor()
+            href = _attributes(attributes).get("href")
+            self.add_anchor(href)
+            self.unclosed[-1] = href
             return
-        if tag == self.tag and self.open_tags:
-            self.open_containers -= self.open_tags.pop()
+        if tag in INLINE or tag in ("br", "img", "input", "embed", "area", "wbr", "button", "object"):
+            self.reopen_anchor()
+        if tag not in VOID_ELEMENTS and tag not in TEXT_ONLY_ELEMENTS:
+            self.push(tag, tag == self.tag and self.is_container(attributes))
+
+    def is_container(self, attributes: str) -> bool:
+        if self.element_id is None:
+            return True
+        return ascii_lower(_attributes(attributes).get("id", "").strip(_SPACE)) == self.element_id
+
+    def end(self, tag: str) -> None:
+        if tag == "a":
+            self.close_anchor()
+        elif tag in FORMATTING:
+            self.close_formatting(tag)
+        elif tag in TABLE_ENDS:
+            self.close((tag,), {"table"})
+        elif tag == "p":
+            self.close(("p",), SCOPE | {"button"})
+        elif tag == "li":
+            self.close(("li",), SCOPE | {"ul", "ol"})
+        elif tag in HEADINGS:
+            self.close(HEADINGS)
+        elif tag in INLINE:
+            at = self.find((tag,), SCOPE)
+            if at is not None and all(e.tag in INLINE for e in self.stack[at:]):
+                self.pop_to(at)
+        else:
+            self.close((tag,), SCOPE - {tag})
 
 
 def lenient_hrefs(html: str | None, tag: str = "div", element_id: str | None = "bodyContent") -> list[str] | None:
@@ -90,10 +225,33 @@ def lenient_hrefs(html: str | None, tag: str = "div", element_id: str | None = "
     Returns None for a None page."""
     if html is None:
         return None
-    parser = _ContainerAnchors(tag, element_id)
-    parser.feed(html)
-    parser.close()
-    return parser.hrefs
+    elements = _OpenElements(tag, element_id)
+    at, text_from = 0, 0
+    while (at := html.find("<", at)) >= 0:
+        if match := _TAG.match(html, at):
+            name = ascii_lower(match[2])
+        elif _TAG_START.match(html, at):
+            break  # the page ends within this tag
+        elif not (match := _COMMENT.match(html, at)):
+            at += 1  # a plain "<"
+            continue
+        else:
+            name = None
+        if text_from < at:
+            elements.text(html[text_from:at])
+        at = text_from = match.end()
+        if name is None:
+            continue
+        if match[1]:
+            elements.end(name)
+            continue
+        elements.start(name, match[3])
+        if name in TEXT_ONLY_ELEMENTS:
+            end = re.compile(rf"</{name}(?=[{_SPACE}/>])", re.IGNORECASE | re.ASCII).search(html, at)
+            at = text_from = end.start() if end else len(html)
+    if text_from < len(html) and at < 0:
+        elements.text(html[text_from:])
+    return elements.hrefs
 
 
 def repair_ampersands(html: str) -> str:

@@ -1,5 +1,6 @@
 """Container href extraction in lenient and strict mode, and record rejects."""
 
+import pytest
 
 from linkrank.functions.html import lenient_hrefs, strict_hrefs
 from linkrank.operators.links import record_links
@@ -59,6 +60,34 @@ def test_lenient_parser_edge_cases():
     assert lenient_hrefs(None) is None
 
 
+BODY = '<div id="bodyContent">'
+
+
+@pytest.mark.parametrize(
+    ("html", "hrefs"),
+    [
+        # A table cell ends what was left open in it, so the container's own end tag counts.
+        (f'{BODY}<table><tr><td><div>x</td></tr></table></div><a href="foot">x</a>', []),
+        # An end tag inside a cell cannot close what is open around the table.
+        (f'{BODY}<table><tr><td></div><a href="cell">x</a></td></tr></table></div>', ["cell"]),
+        # An <a> left open by an ended paragraph goes on in the next text.
+        (f'<p><a href="open">x{BODY}text</div>', ["open"]),
+        (f'<a href="open">x{BODY}text</a></div>', ["open"]),
+        (f'<a href="open">x{BODY}text</div>', []),
+        (f"{BODY}<b><a href=x>text</b>more</a></div>", ["x", "x"]),
+        # "&copy=" in a query string is text, "&copy;" is a character.
+        (f'{BODY}<a href="./x.html?a=1&copy=2">x</a><a href="&copy;&#65;&amp;">x</a>', ["./x.html?a=1&copy=2", "©A&"]),
+        (f'{BODY}<textarea><!-- </textarea><a href="after">x</a>', ["after"]),
+        (f"{BODY}3 < 4 <a href=1>x</a></span></div><a href=2>x</a>", ["1"]),
+        (f'{BODY}<a href="1">x</a><a href="unfinished', ["1"]),
+        (f"{BODY}<ul><li><a href=1>x<li><a href=2>x</a></ul></div>", ["1", "2"]),
+        ("", []),
+    ],
+)
+def test_lenient_parser_follows_open_elements(html, hrefs):
+    assert lenient_hrefs(html) == hrefs
+
+
 def test_strict_parser_never_loads_external_entities():
     # Made up for the test: a page pointing at a local file as an external entity.
     html = (
