@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # A rank output line: "(" name "," number ")", the name running to the last comma.
-RANK_LINE = r"^\((.*),([^,]*)\)$"
+RANK_LINE = r"(?s)^\((.*),([^,]*)\)\z"
 # A Java or plain decimal number: digits, optional fraction, optional exponent.
-RANK_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+RANK_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 @F.pandas_udf(T.StringType())

@@ -72,20 +72,30 @@ def merge_duplicate_pages(records: DataFrame) -> DataFrame:
     The lists are reduced with a partial ``min`` aggregation, so a name with
     many records, or a target linked from everywhere, is pre-reduced map-side.
     """
+    return merged_nodes(records).select("node_id", "links")
+
+
+def merged_nodes(records: DataFrame) -> DataFrame:
+    """:func:`merge_duplicate_pages` with ``is_page``: whether the node has a record of its own."""
     no_links = F.lit(None).cast(T.ArrayType(T.StringType()))
     # One generator pass emits the record itself and each of its targets, so
     # the records (and whatever produced them) are read once.
     entries = F.concat(
-        F.array(F.struct(F.col("node_id").alias("node_id"), F.col("links").alias("links"))),
-        F.transform("links", lambda t: F.struct(t.alias("node_id"), no_links.alias("links"))),
+        F.array(F.struct(F.col("node_id").alias("node_id"), F.col("links").alias("links"), F.lit(True).alias("is_page"))),
+        F.transform(
+            "links", lambda t: F.struct(t.alias("node_id"), no_links.alias("links"), F.lit(False).alias("is_page"))
+        ),
     )
     merged = (
         records.select(F.explode(entries).alias("e"))
-        .select("e.node_id", "e.links")
+        .select("e.*")
         .groupBy("node_id")
-        .agg(F.min(F.when(F.size("links") > 0, F.col("links"))).alias("links"))
+        .agg(
+            F.min(F.when(F.size("links") > 0, F.col("links"))).alias("links"),
+            F.bool_or("is_page").alias("is_page"),
+        )
     )
-    return merged.select("node_id", F.coalesce(F.col("links"), empty_links()).alias("links"))
+    return merged.select("node_id", F.coalesce(F.col("links"), empty_links()).alias("links"), "is_page")
 
 
 def count_nodes(graph: Graph) -> DataFrame:

@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from linkrank.functions.links import (
     has_malformed_escape,
@@ -23,13 +22,15 @@ from linkrank.functions.links import (
     url_decode,
 )
 from linkrank.operators.extract import extract_links, extract_links_strict
-from linkrank.operators.graph import Graph, graph_from_adjacency, merge_duplicate_pages as merge_pages
+from linkrank.operators.graph import Graph, empty_links, graph_from_adjacency, merged_nodes
+from linkrank.operators.graph import merge_duplicate_pages as merge_pages
 from linkrank.operators.links import KEEP_RAW, REJECT_PAGE, record_links
 from linkrank.operators.rank import (
     DEFAULT_ALPHA,
     DEFAULT_ITERATIONS,
     DEFAULT_K,
     PowerIteration,
+    RankState,
     check_parameters,
     ranks_of,
     top_k_ranks,
@@ -38,7 +39,7 @@ from linkrank.operators.records import filter_page_names as mark_bad_names
 from linkrank.operators.records import split_page_records as split_records
 from linkrank.operators.records import split_rejects as split_accepted
 from linkrank.session import work_dir
-from linkrank.sinks.text import write_all_ranks, write_top_ranks
+from linkrank.sinks.text import refuse_existing, write_all_ranks, write_top_ranks
 from linkrank.sources.tables import read_table
 
 LENIENT = "lenient"
@@ -80,7 +81,7 @@ def dump_graph(parsed: DataFrame) -> Graph:
     """The dump graph, its adjacency persisted so the HTML is parsed once per job."""
     accepted, _ = split_accepted(parsed)
     adjacency = merge_pages(accepted.select("node_id", "links")).persist(StorageLevel.MEMORY_AND_DISK)
-    return graph_from_adjacency(adjacency, pages=accepted.select("node_id").distinct())
+    return graph_from_adjacency(adjacency)
 
 
 def rank_pages(
@@ -120,11 +121,14 @@ def run_ranking_job(
 
     Parameters are checked before anything is read. Unusable records are
     written with their reason to ``output_path/Rejects`` and the job goes on
-    with the rest. An existing output folder is an error.
+    with the rest. ``output_path/RunReport`` holds the node count and the dangling
+    mass used by each step. Existing ranks in ``output_path`` are an error,
+    found before anything is read.
     """
     from linkrank.sources.dump import read_page_dump
 
     check_parameters(alpha, iterations, k)
+    refuse_existing(spark, output_path)
     lines = read_page_dump(spark, input_path)
     parsed = parse_records(lines, mode).persist(StorageLevel.MEMORY_AND_DISK)
     _, rejected = split_accepted(parsed)
@@ -133,11 +137,19 @@ def run_ranking_job(
     state = PowerIteration(graph, alpha).run(iterations)
     top = top_k_ranks(ranks_of(state), k)
     write_top_ranks(top, output_path)
+    run_report(spark, state).write.mode("errorifexists").parquet(f"{output_path}/RunReport")
     if write_all:
         write_all_ranks(ranks_of(state), output_path)
+    parsed.unpersist()
     return top
 
 
+def run_report(spark: SparkSession, state: RankState) -> DataFrame:
+    """``iteration, dangling_mass, n_nodes``: one row per ranking step."""
+    steps = [(i + 1, float(d), state.n_nodes) for i, d in enumerate(state.trace)]
+    return spark.createDataFrame(steps, "iteration INT, dangling_mass DOUBLE, n_nodes BIGINT")
+
+
 # ---------------------------------------------------------------- record steps
 
 
@@ -218,14 +230,14 @@ def reject_reason_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_dump_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines occurring more than once, byte for byte, with their copy count."""
-    lines = _lines(spark, tables_dir)
-    copies = lines.groupBy("value").agg(F.count(F.lit(1)).alias("n_copies")).where(F.col("n_copies") >= 2)
-    pos = F.instr("value", ":")
-    return copies.select(
-        F.when(pos > 0, F.substring_index("value", ":", 1)).alias("node_id"),
-        "n_copies",
+    # Lines are told apart by digest and length, so no page text is shuffled.
+    lines = _lines(spark, tables_dir).select(
+        F.sha2("value", 256).alias("digest"),
         F.octet_length("value").cast("long").alias("value_bytes"),
+        F.when(F.instr("value", ":") > 0, F.substring_index("value", ":", 1)).alias("node_id"),
     )
+    copies = lines.groupBy("digest", "value_bytes", "node_id").agg(F.count(F.lit(1)).alias("n_copies"))
+    return copies.where(F.col("n_copies") >= 2).select("node_id", "n_copies", "value_bytes")
 
 
 def dump_file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,30 +265,32 @@ def build_dump_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_duplicate_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Names with several accepted records: record count, surviving list, all targets."""
     accepted, _ = split_accepted(parse_records(_lines(spark, tables_dir), LENIENT))
-    targets = accepted.select("node_id", F.explode("links").alias("target"))
-    all_targets = targets.groupBy("node_id").agg(F.array_sort(F.collect_set("target")).alias("all_targets"))
     per_name = accepted.groupBy("node_id").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.min(F.when(F.size("links") > 0, F.col("links"))).alias("links"),
+        F.collect_set("links").alias("lists"),
     ).where(F.col("n_records") >= 2)
-    empty = F.array().cast(T.ArrayType(T.StringType()))
-    return per_name.join(all_targets, "node_id", "left").select(
+    return per_name.select(
         "node_id",
         "n_records",
-        F.coalesce(F.col("links"), empty).alias("links"),
-        F.coalesce(F.col("all_targets"), empty).alias("all_targets"),
+        F.coalesce(F.col("links"), empty_links()).alias("links"),
+        F.array_sort(F.array_distinct(F.flatten("lists"))).alias("all_targets"),
     )
 
 
 def red_link_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nodes without an accepted record, with the number of pages whose list names them."""
-    parsed = parse_records(_lines(spark, tables_dir), LENIENT)
-    graph = dump_graph(parsed)
-    missing = graph.nodes.select("node_id").join(graph.pages, "node_id", "left_anti")
-    counts = graph.edges.groupBy("dst").agg(F.count(F.lit(1)).alias("n_referrers"))
-    return missing.join(counts, missing.node_id == counts.dst, "left").select(
-        "node_id", F.coalesce(F.col("n_referrers"), F.lit(0)).cast("long").alias("n_referrers")
+    accepted, _ = split_accepted(parse_records(_lines(spark, tables_dir), LENIENT))
+    nodes = merged_nodes(accepted.select("node_id", "links"))
+    # Each node names itself once and each of its targets once, so the pages are parsed once.
+    itself = F.array(F.struct(F.col("node_id"), F.col("is_page"), F.lit(0).alias("referrers")))
+    named = F.transform(
+        "links", lambda t: F.struct(t.alias("node_id"), F.lit(False).alias("is_page"), F.lit(1).alias("referrers"))
+    )
+    counted = nodes.select(F.explode(F.concat(itself, named)).alias("e")).select("e.*").groupBy("node_id").agg(
+        F.bool_or("is_page").alias("is_page"), F.sum("referrers").alias("n_referrers")
     )
+    return counted.where(~F.col("is_page")).select("node_id", "n_referrers")
 
 
 # ---------------------------------------------------------------- ranking jobs
@@ -314,9 +328,7 @@ def rank_dump_all_ranks(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 def rank_dump_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Node count and the dangling mass going into each of the 10 steps."""
-    state = _dump_state(spark, tables_dir)
-    rows = [(i + 1, float(d), state.n_nodes) for i, d in enumerate(state.trace)]
-    return spark.createDataFrame(rows, "iteration INT, dangling_mass DOUBLE, n_nodes BIGINT")
+    return run_report(spark, _dump_state(spark, tables_dir))
 
 
 def rank_dump_custom_parameters(

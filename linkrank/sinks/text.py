@@ -7,6 +7,7 @@ split at the *last* comma. Ranks are written as Java writes a double
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +17,19 @@ TOP_K_FOLDER = "TopKRanks"
 ALL_RANKS_FOLDER = "AllRanks"
 
 
+def refuse_existing(spark: SparkSession, out: str) -> None:
+    """Raises FileExistsError when ``out`` already holds ranks, on any file system that Spark reads."""
+    for folder in (TOP_K_FOLDER, ALL_RANKS_FOLDER):
+        path = f"{out.rstrip('/')}/{folder}"
+        try:
+            spark.read.text(path)
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+        else:
+            raise FileExistsError(path)
+
+
 def write_top_ranks(top: DataFrame, out: str, mode: str = "errorifexists") -> str:
     """Write ``out/TopKRanks`` as exactly one part file of lines, best first.
 

@@ -63,8 +63,10 @@ def test_ranking_job_end_to_end(spark, scratch):
     assert float(lines[0].rsplit(",", 1)[1][:-1]) == pytest.approx(0.301103736617470, abs=1e-12)
     rejects = spark.read.parquet(os.path.join(out, "Rejects")).collect()
     assert sorted(r.reason for r in rejects) == ["no_separator", "no_separator", "no_separator"]
-    with pytest.raises(Exception):
-        run_ranking_job(spark, src, out, k=5)
+    report = spark.read.parquet(os.path.join(out, "RunReport")).collect()
+    assert sorted((r.iteration, r.n_nodes) for r in report) == [(i, 6) for i in range(1, 11)]
+    with pytest.raises(FileExistsError):
+        run_ranking_job(spark, os.path.join(scratch, "no such input"), out, k=5)
     with pytest.raises(ValueError):
         run_ranking_job(spark, src, os.path.join(scratch, "never"), alpha=2.0)
     assert not os.path.exists(os.path.join(scratch, "never"))
@@ -147,6 +149,24 @@ def test_update_streams_restart_exactly_once(spark, scratch):
     assert state == {"P": (2, "edit"), "Q": (3, "delete"), "R": (7, "delete")}
 
 
+def test_large_dump_file_is_numbered_across_splits(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    name = "my + dump é 50%.txt"
+    with open(os.path.join(landing, name), "w", encoding="utf-8") as f:
+        f.writelines(f"P{i}:{'x' * (i % 97)}\r\n" for i in range(1, 3001))
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "10000")
+    try:
+        accepted, _ = ingest_dump_files(spark, landing, os.path.join(scratch, "out"), os.path.join(scratch, "ck"))
+    finally:
+        spark.conf.set(key, before)
+    rows = accepted.collect()
+    assert {r.dump_file for r in rows} == {name}
+    assert sorted((r.line_no, r.node_id) for r in rows) == [(i, f"P{i}") for i in range(1, 3001)]
+
+
 def test_dump_file_ingest(spark, scratch):
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
