@@ -32,19 +32,23 @@ def misra_gries(df: DataFrame, key: str, counters: int) -> DataFrame:
 
     Every estimate is at most the true count and at least the true count
     minus ``T / (counters + 1)``, where T is the number of rows; keys absent
-    from the result occur at most ``T / (counters + 1)`` times. Each partition
+    from the result occur at most ``T / (counters + 1)`` times. The row with a
+    NULL key holds T, so one pass over the data gives both. Each partition
     keeps at most ``counters`` keys, so memory is bounded whatever the data.
     """
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
+        total = 0
         for batch in batches:
+            total += len(batch)
             counts = batch[key].value_counts()
             summary = summary.add(counts, fill_value=0)
             if len(summary) > counters:
                 cut = summary.nlargest(counters + 1).iloc[-1]
                 summary = summary[summary > cut] - cut
-        yield pd.DataFrame({key: summary.index.astype(object), "est_count": summary.values.astype("int64")})
+        keys, counts = [None, *summary.index], [total, *summary.values]
+        yield pd.DataFrame({key: pd.Series(keys, dtype=object), "est_count": pd.Series(counts, dtype="int64")})
 
     partial = df.select(key).where(F.col(key).isNotNull()).mapInPandas(
         summarise, f"{key} string, est_count long"
@@ -58,15 +62,11 @@ def heavy_hitters(df: DataFrame, key: str, share: float = 0.01, error: float = 0
     Keys below ``share - 2 * error`` are never returned; the cut is placed
     half-way, at ``share - error``, on the estimates.
     """
-    counters = int(1.0 / error)
-    total = df.where(F.col(key).isNotNull()).agg(F.count(F.lit(1)).alias("t"))
-    summary = misra_gries(df, key, counters)
-    # One-row total: a bounded side, so the cross join is a broadcast.
-    return (
-        summary.crossJoin(F.broadcast(total))
-        .where(F.col("est_count") >= F.lit(share - error) * F.col("t"))
-        .select(key, "est_count")
-    )
+    checkpoint_dir(df.sparkSession)
+    summary = misra_gries(df, key, int(1.0 / error)).checkpoint(eager=True)
+    total = summary.where(F.col(key).isNull()).first()
+    least = (share - error) * (total["est_count"] if total else 0)
+    return summary.where(F.col(key).isNotNull() & (F.col("est_count") >= least))
 
 
 def monte_carlo_ranks(graph: Graph, alpha: float = DEFAULT_ALPHA, walks_per_node: int = 16, seed: int = 1) -> DataFrame:

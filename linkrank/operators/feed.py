@@ -32,9 +32,10 @@ def is_body_anchor(container: str = BODY_CONTAINER) -> Column:
     return F.col("container").eqNullSafe(container) & F.col("href").isNotNull()
 
 
-def body_anchors(anchors: DataFrame, container: str = BODY_CONTAINER) -> DataFrame:
-    """Body anchors with non-NULL href, each ``anchor_id`` once."""
-    return anchors.where(is_body_anchor(container)).dropDuplicates(["anchor_id"])
+def body_anchors(anchors: DataFrame, container: str = BODY_CONTAINER, drop_repeats: bool = True) -> DataFrame:
+    """Body anchors with non-NULL href, each ``anchor_id`` once unless repeats may stay."""
+    found = anchors.where(is_body_anchor(container))
+    return found.dropDuplicates(["anchor_id"]) if drop_repeats else found
 
 
 def page_rejections(anchors: DataFrame, container: str = BODY_CONTAINER) -> DataFrame:
@@ -43,9 +44,13 @@ def page_rejections(anchors: DataFrame, container: str = BODY_CONTAINER) -> Data
     return anchors.groupBy("page").agg(F.coalesce(F.bool_or(bad), F.lit(False)).alias("page_rejected"))
 
 
-def decode_link_targets(anchors: DataFrame, container: str = BODY_CONTAINER) -> DataFrame:
+def decode_link_targets(
+    anchors: DataFrame, container: str = BODY_CONTAINER, drop_repeats: bool = True
+) -> DataFrame:
     """``anchor_id, page, decoded, page_rejected`` per body anchor; ``decoded`` is NULL when malformed."""
-    decoded = body_anchors(anchors, container).select("anchor_id", "page", url_decode("href").alias("decoded"))
+    decoded = body_anchors(anchors, container, drop_repeats).select(
+        "anchor_id", "page", url_decode("href").alias("decoded")
+    )
     rejected = (
         anchors.where(is_body_anchor(container) & has_malformed_escape("href")).select("page").distinct()
         .withColumn("page_rejected", F.lit(True))
@@ -65,9 +70,11 @@ def decode_links_keep_raw(anchors: DataFrame, container: str = BODY_CONTAINER) -
     )
 
 
-def resolve_link_targets(anchors: DataFrame, container: str = BODY_CONTAINER) -> DataFrame:
+def resolve_link_targets(
+    anchors: DataFrame, container: str = BODY_CONTAINER, drop_repeats: bool = True
+) -> DataFrame:
     """``anchor_id, page, target`` for decodable body anchors of accepted pages that name an article."""
-    decoded = decode_link_targets(anchors, container)
+    decoded = decode_link_targets(anchors, container, drop_repeats)
     return decoded.where(~F.col("page_rejected")).select(
         "anchor_id", "page", link_target("decoded").alias("target")
     ).where(F.col("target").isNotNull())

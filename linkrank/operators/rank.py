@@ -40,14 +40,9 @@ DEFAULT_ALPHA = 0.15
 DEFAULT_ITERATIONS = 10
 DEFAULT_K = 100
 
-# Edges per partition of the rank loop; the loop never uses more partitions
-# than spark.sql.shuffle.partitions allows.
+# Edges per partition of the rank loop, once there are enough to occupy every core.
 EDGES_PER_PARTITION = 1_000_000
 
-# Rank changes are compared at this many decimals when ordering, so that summation
-# noise (differences near 1e-18) cannot reorder nodes whose ranks changed alike.
-TIE_DECIMALS = 13
-
 
 def check_parameters(alpha: float = DEFAULT_ALPHA, iterations: int = DEFAULT_ITERATIONS, k: int = DEFAULT_K) -> None:
     """Refuse out-of-range parameters before any data is read."""
@@ -87,9 +82,9 @@ def _static_plan(spark, partitions: int | None = None):
 
 
 def loop_partitions(spark, n_rows: int) -> int:
-    """Shuffle width for an iterative job over ``n_rows`` edges: about a million
-    rows per partition, never more than ``spark.sql.shuffle.partitions``."""
-    return max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(n_rows / EDGES_PER_PARTITION)))
+    """Shuffle width for an iterative job over ``n_rows`` edges: a partition per
+    core, or one per million rows when that is more."""
+    return max(2, spark.sparkContext.defaultParallelism, math.ceil(n_rows / EDGES_PER_PARTITION))
 
 
 @contextmanager
@@ -236,14 +231,20 @@ class PowerIteration:
     def dangling(ranks: DataFrame) -> float:
         return float(dangling_mass(ranks).first()[0])
 
-    def contributions(self, ranks: DataFrame) -> DataFrame:
-        """``src, dst, mass`` by node name: each edge carries ``rank(src) / out_degree(src)``."""
+    def contributions_to(self, ranks: DataFrame, targets: DataFrame) -> DataFrame:
+        """``src, dst, mass`` by node name for the edges into ``targets.node_id``, a few nodes only.
+
+        Each edge carries ``rank(src) / out_degree(src)``. Edges to other nodes go first.
+        """
+        found = self.nodes.join(F.broadcast(targets.select("node_id")), "node_id")
+        names = found.select(F.col("key").alias("dst"), F.col("node_id").alias("dst_name"))
+        edges = self.edges.join(F.broadcast(names), "dst")
         r = ranks.select("key", F.col("node_id").alias("src_name"), "out_degree", "rank")
-        sent = self.edges.join(r, self.edges.src == r.key).select(
-            "dst", "src_name", (F.col("rank") / F.col("out_degree")).alias("mass")
+        return edges.join(r, edges.src == r.key).select(
+            F.col("src_name").alias("src"),
+            F.col("dst_name").alias("dst"),
+            (F.col("rank") / F.col("out_degree")).alias("mass"),
         )
-        names = self.nodes.select(F.col("key").alias("dst"), F.col("node_id").alias("dst_name"))
-        return sent.join(names, "dst").select(F.col("src_name").alias("src"), F.col("dst_name").alias("dst"), "mass")
 
     def inbound(self, ranks: DataFrame) -> DataFrame:
         """``dst, m``: summed inbound mass per node key that has in-links."""
@@ -340,6 +341,14 @@ def significant(value: str):
     return F.when(F.col(value).isNotNull(), F.format_string("%.11e", F.col(value)).cast("double"))
 
 
+def significant_change(before: str, after: str):
+    """The size of a rank change, to 12 significant digits of the larger of both ranks."""
+    largest = F.greatest(F.abs(F.col(before)), F.abs(F.col(after)))
+    digits = F.lit(11) - F.floor(F.log10(largest))
+    change = F.round(F.abs(F.col(after) - F.col(before)) * F.pow(F.lit(10.0), digits)) / F.pow(F.lit(10.0), digits)
+    return F.when(largest > 0, F.format_string("%.11e", change).cast("double")).otherwise(F.lit(0.0))
+
+
 def rank_order(rank: str = "rank", node: str = "node_id"):
     """Best first: rank descending, then the greater name first."""
     return [significant(rank).desc(), F.col(node).desc()]

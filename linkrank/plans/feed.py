@@ -14,12 +14,14 @@ from linkrank.operators.graph import count_nodes as count_graph_nodes
 from linkrank.operators.graph import in_degrees as graph_in_degrees
 from linkrank.operators.graph import out_degrees as graph_out_degrees
 from linkrank.operators.graph import Graph
+from linkrank.operators.rank import rank_contributions as send_mass
 from linkrank.operators.rank import top_k_ranks as best_ranks
 from linkrank.operators.rank import (
     DEFAULT_ALPHA,
     DEFAULT_ITERATIONS,
     DEFAULT_K,
     PowerIteration,
+    rank_order,
     ranks_of,
     top_k,
     top_n_per_group,
@@ -271,10 +273,15 @@ def export_edge_list(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def init_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every node starts with rank 1/N."""
-    nodes = _graph(spark, tables_dir).nodes
+    return _first_ranks(_graph(spark, tables_dir)).select("node_id", "rank")
+
+
+def _first_ranks(graph: Graph) -> DataFrame:
     # A one-row count: a bounded side, so the cross join is a broadcast.
-    n = nodes.agg(F.count(F.lit(1)).alias("n"))
-    return nodes.crossJoin(F.broadcast(n)).select("node_id", (F.lit(1.0) / F.col("n")).alias("rank"))
+    n = graph.nodes.agg(F.count(F.lit(1)).alias("n"))
+    return graph.nodes.crossJoin(F.broadcast(n)).select(
+        "node_id", "out_degree", (F.lit(1.0) / F.col("n")).alias("rank")
+    )
 
 
 def _first_step(spark: SparkSession, tables_dir: str) -> PowerIteration:
@@ -283,8 +290,8 @@ def _first_step(spark: SparkSession, tables_dir: str) -> PowerIteration:
 
 def rank_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mass each edge carries in the first step: ``1 / (N * out_degree(src))``."""
-    it = _first_step(spark, tables_dir)
-    return it.contributions(it.initial().ranks)
+    graph = _graph(spark, tables_dir)
+    return send_mass(graph.edges, _first_ranks(graph))
 
 
 def sum_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -377,11 +384,11 @@ def incoming_rank_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     it = PowerIteration(_graph(spark, tables_dir), DEFAULT_ALPHA)
     before_last = it.run(DEFAULT_ITERATIONS - 1)
     last = it.run(DEFAULT_ITERATIONS, before_last)
-    best = best_ranks(ranks_of(last), 10).select(F.col("node_id").alias("target"))
-    # Ten rows: a bounded side, safe to broadcast.
-    contrib = it.contributions(before_last.ranks).join(F.broadcast(best), F.col("dst") == F.col("target"))
-    rows = contrib.select("target", F.col("src").alias("source"), F.col("mass").alias("contribution"))
-    order = [F.round("contribution", 18).desc(), F.col("source").desc()]
+    best = best_ranks(ranks_of(last), 10)
+    rows = it.contributions_to(before_last.ranks, best).select(
+        F.col("dst").alias("target"), F.col("src").alias("source"), F.col("mass").alias("contribution")
+    )
+    order = rank_order("contribution", "source")
     return top_n_per_group(rows, "target", order, 5, pos="source_pos").select(
         "target", "source", "contribution", "source_pos"
     )
@@ -453,7 +460,8 @@ def approx_distinct_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct link targets and linking pages, from mergeable sketches."""
     from linkrank.operators.approx import approx_distinct
 
-    links = feed_ops.drop_self_links(feed_ops.resolve_link_targets(_anchors(spark, tables_dir)))
+    # An anchor delivered twice names nothing new, so repeats may stay.
+    links = feed_ops.drop_self_links(feed_ops.resolve_link_targets(_anchors(spark, tables_dir), drop_repeats=False))
     return links.agg(
         approx_distinct("target").alias("n_targets"),
         approx_distinct("page").alias("n_pages"),

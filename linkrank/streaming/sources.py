@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,28 +26,6 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def sized_by(table: str):
-    """Run a ``(spark, tables_dir)`` stream job with a shuffle width sized from ``table``.
-
-    About a million rows per partition, never more than
-    ``spark.sql.shuffle.partitions``. A stream keeps the partition count of its
-    state store from its first start, so restarts see the same layout.
-    """
-
-    def wrap(job):
-        @functools.wraps(job)
-        def run(spark: SparkSession, tables_dir: str, *args, **kwargs):
-            from linkrank.operators.rank import loop_partitions, shuffle_width
-
-            width = loop_partitions(spark, read_table(spark, tables_dir, table).count())
-            with shuffle_width(spark, width):
-                return job(spark, tables_dir, *args, **kwargs)
-
-        return run
-
-    return wrap
-
-
 def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = None) -> None:
     """Process everything available now, then stop; a rerun resumes from ``checkpoint``."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -20,7 +20,7 @@ from linkrank.operators.extract import extract_links
 from linkrank.operators.links import REJECT_PAGE, decode_links, record_links
 from linkrank.session import work_dir
 from linkrank.sinks.epochs import EpochTable
-from linkrank.streaming.sources import for_each_epoch, run_available, sized_by, table_stream
+from linkrank.streaming.sources import for_each_epoch, run_available, table_stream
 
 NO_HTML = "no_html"
 EVENT_COLUMNS = ["update_id", "page", "action", "html", "edited_at", "received_at"]
@@ -48,7 +48,6 @@ def dedupe_updates(spark: SparkSession, updates: DataFrame, table_dir: str, chec
     return spark.read.parquet(table_dir)
 
 
-@sized_by("page_updates")
 def stream_dedupe_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The update stream turned into an exactly-once event table."""
     root = work_dir(spark, "updates-dedupe")
@@ -91,7 +90,6 @@ def upsert_page_state(spark: SparkSession, updates: DataFrame, table_dir: str, c
     return table.read()
 
 
-@sized_by("page_updates")
 def page_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "page-state")
     return upsert_page_state(spark, _updates(spark, tables_dir), f"{root}/pages", f"{root}/checkpoint")
@@ -119,7 +117,6 @@ def _upsert_by_key(spark: SparkSession, aggregated: DataFrame, keys: list[str],
     return table.read()
 
 
-@sized_by("page_updates")
 def stream_edits_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Edits, deletions and distinct pages per UTC hour of edit time; late events update their hour."""
     root = work_dir(spark, "edits-per-hour")
@@ -141,7 +138,6 @@ def stream_edits_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-@sized_by("page_updates")
 def stream_edits_per_hour_with_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly counts emitted once a one-hour event-time watermark passes the hour.
 
@@ -166,7 +162,6 @@ def stream_edits_per_hour_with_watermark(spark: SparkSession, tables_dir: str) -
     return spark.read.parquet(f"{root}/hours")
 
 
-@sized_by("page_updates")
 def stream_late_update_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per arrival day: events, events later than one hour, and the longest delay in seconds."""
     root = work_dir(spark, "late-updates")
@@ -201,7 +196,6 @@ def edit_records(edits: DataFrame) -> DataFrame:
     return decode_links(extract_links(records), REJECT_PAGE).drop("decoded")
 
 
-@sized_by("page_updates")
 def stream_update_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine edits the link rules cannot use, with the reason; usable edits flow to their own table."""
     root = work_dir(spark, "update-rejects")
@@ -284,7 +278,7 @@ def stream_current_graph_ranks(spark: SparkSession, tables_dir: str) -> DataFram
 
 def rank_change_after_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 nodes whose rank moved most once the edit stream is applied to the dump."""
-    from linkrank.operators.rank import TIE_DECIMALS, top_k
+    from linkrank.operators.rank import significant_change, top_k
     from linkrank.plans.dump import rank_all
     from linkrank.sources.tables import read_table
 
@@ -298,5 +292,5 @@ def rank_change_after_updates(spark: SparkSession, tables_dir: str) -> DataFrame
         F.coalesce("rank_before", F.lit(0.0)).alias("rank_before"),
         F.coalesce("rank_after", F.lit(0.0)).alias("rank_after"),
     ).withColumn("delta", F.col("rank_after") - F.col("rank_before"))
-    order = [F.round(F.abs("delta"), TIE_DECIMALS).desc(), F.col("node_id").desc()]
+    order = [significant_change("rank_before", "rank_after").desc(), F.col("node_id").desc()]
     return top_k(both, 100, order).select("node_id", "rank_before", "rank_after", "delta", "pos")

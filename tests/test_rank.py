@@ -7,7 +7,16 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from linkrank.operators.graph import graph_from_adjacency, merge_duplicate_pages
-from linkrank.operators.rank import PowerIteration, _static_plan, check_parameters, pagerank, ranks_of, top_k_ranks
+from linkrank.operators.rank import (
+    PowerIteration,
+    _static_plan,
+    check_parameters,
+    loop_partitions,
+    pagerank,
+    ranks_of,
+    significant_change,
+    top_k_ranks,
+)
 
 GRAPH = [("A", ["B", "C"]), ("B", ["C", "E"]), ("C", ["A"]), ("D", []), ("E", []), ("F", ["C"])]
 TEN_STEPS = {
@@ -159,8 +168,9 @@ def test_hashed_and_name_keys_agree(spark):
     assert by_hash.keys() == by_name.keys()
     for v in by_hash:
         assert by_hash[v] == pytest.approx(by_name[v], abs=1e-15)
-    contribs = sorted((r.src, r.dst) for r in hashed.contributions(hashed.initial().ranks).collect())
-    assert contribs == sorted((u, v) for u, vs in GRAPH for v in vs)
+    into = spark.createDataFrame([("C",), ("E",)], "node_id string")
+    sent = {(r.src, r.dst): r.mass for r in hashed.contributions_to(hashed.initial().ranks, into).collect()}
+    assert sent == pytest.approx({("A", "C"): 1 / 12, ("B", "C"): 1 / 12, ("F", "C"): 1 / 6, ("B", "E"): 1 / 12})
 
 
 def test_wide_loop_plan_has_exactly_one_shuffle(spark, monkeypatch):
@@ -182,3 +192,21 @@ def test_wide_loop_plan_has_exactly_one_shuffle(spark, monkeypatch):
 def test_tiny_ranks_keep_their_order(spark):
     ranks = spark.createDataFrame([("a", 3.1e-14), ("b", 3.4e-14), ("c", 2.0e-14), ("d", 3.1e-14 * (1 + 1e-15))], "node_id string, rank double")
     assert [r.node_id for r in top_k_ranks(ranks, 3).collect()] == ["b", "d", "a"]
+
+
+def test_small_ranks_and_changes_keep_their_order(spark):
+    ranks = [("a", 3.4e-14), ("b", 3.1e-14), ("c", 2.0e-14), ("d", 2.0e-14 * (1 + 1e-15))]
+    df = spark.createDataFrame(ranks, "node_id string, rank double")
+    assert [r.node_id for r in top_k_ranks(df, 4).collect()] == ["a", "b", "d", "c"]
+    changes = spark.createDataFrame(
+        [("a", 1e-14, 3e-14), ("b", 1e-14, 2e-14), ("c", 0.0, 0.0), ("d", 0.5, 0.5 + 1e-16), ("e", 0.5, 0.25)],
+        "node_id string, before double, after double",
+    ).withColumn("size", significant_change("before", "after"))
+    sizes = {r.node_id: r["size"] for r in changes.collect()}
+    assert sizes == {"a": 2e-14, "b": 1e-14, "c": 0.0, "d": 0.0, "e": 0.25}
+
+
+def test_loop_width_grows_with_the_graph(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert loop_partitions(spark, 0) == max(2, cores)
+    assert loop_partitions(spark, 5_000_000_000) == 5000
