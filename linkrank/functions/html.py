@@ -15,6 +15,7 @@ container element (by default ``<div id="bodyContent">``), in document order:
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 from html.entities import html5
 from typing import NamedTuple
@@ -101,21 +102,27 @@ class _OpenElements:
         self.tag = ascii_lower(tag)
         self.element_id = None if element_id is None else ascii_lower(element_id)
         self.stack: list[_Element] = []
+        self.count: Counter[str] = Counter()  # open elements by name, to look only for those that exist
         self.unclosed: list[str | None] = [None]  # href of the <a> not closed yet, per cell
         self.hrefs: list[str] = []
 
     def push(self, tag: str, is_container: bool = False) -> None:
         self.stack.append(_Element(tag, is_container, len(self.hrefs)))
+        self.count[tag] += 1
         if tag in CELLS:
             self.unclosed.append(None)
 
     def pop_to(self, length: int) -> None:
         while len(self.stack) > length:
-            if self.stack.pop().tag in CELLS:
+            tag = self.stack.pop().tag
+            self.count[tag] -= 1
+            if tag in CELLS:
                 self.unclosed.pop()
 
     def find(self, tags, limits) -> int | None:
         """Position of the innermost open element named in ``tags``, unless one in ``limits`` hides it."""
+        if not any(self.count[t] for t in tags):
+            return None
         for i in range(len(self.stack) - 1, -1, -1):
             if self.stack[i].tag in tags:
                 return i
@@ -146,16 +153,18 @@ class _OpenElements:
             self.pop_to(blocks[-1] + 1 if blocks else at)
             if blocks:
                 del self.stack[at]
+                self.count[tag] -= 1
         return at
 
     def close_anchor(self) -> None:
-        """Ends the open <a>; each block opened inside it gets an <a> of its own."""
+        """Ends the open <a>; the blocks opened inside it, eight at most, get an <a> of their own."""
         href, at = self.unclosed[-1], self.close_formatting("a")
         self.unclosed[-1] = None
         if at is None or href is None:
             return
-        for i in range(len(self.stack) - 1, at - 1, -1):
-            if self.stack[i].tag not in INLINE and any(e.is_container for e in self.stack[: i + 1]):
+        blocks = [i for i in range(at, len(self.stack)) if self.stack[i].tag not in INLINE]
+        for i in reversed(blocks[:8]):
+            if any(e.is_container for e in self.stack[: i + 1]):
                 self.hrefs.insert(self.stack[i].position, href)
 
     def text(self, text: str) -> None:

@@ -81,6 +81,8 @@ BODY = '<div id="bodyContent">'
         (f"{BODY}3 < 4 <a href=1>x</a></span></div><a href=2>x</a>", ["1"]),
         (f'{BODY}<a href="1">x</a><a href="unfinished', ["1"]),
         (f"{BODY}<ul><li><a href=1>x<li><a href=2>x</a></ul></div>", ["1", "2"]),
+        (f"{BODY}<a href=1>{'<div>x' * 20}</a>", ["1"] * 9),
+        (f"{BODY}{'<div>x' * 20000}<a href=1>x</a>", ["1"]),
         ("", []),
     ],
 )
