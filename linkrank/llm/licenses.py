@@ -26,7 +26,7 @@ MARKERS = ("licen", "copyright", "permission", "redistribut", "warrant", "all ri
 
 #: Identifiers of normalised sentences: lower case, without punctuation. VERSION stands for a number.
 SENTENCES = {
-    "spdx": r"spdx license identifier (?P<name>[a-z0-9 +]+)",
+    "spdx": r"spdx license identifier (?P<name>[a-z0-9. ]+)",
     "apache-grant": r"licensed under the apache license(?: version (?P<version>VERSION))?(?: the license)?",
     "apache-comply": r"you may not use this file except in compliance with the license",
     "apache-obtain": r"you may obtain a copy of the license at .*",
@@ -43,7 +43,7 @@ SENTENCES = {
     "bsd-binary": r"redistributions in binary form must reproduce the above copyright notice.*",
     "bsd-endorse": r"neither the name of .* may be used to endorse or promote products derived from this software.*",
     "gpl-named": r"(?:this (?:work|program|software|file) is )?(?:licensed|released|distributed) under (?:the )?(?:terms of the )?gnu (?P<kind>lesser |affero )?general public license(?: version (?P<version>VERSION))?(?P<later> or (?:any later version|later))?",
-    "gpl-grant": r"this program is free software you can redistribute it and or modify it under the terms of the gnu (?P<kind>lesser |affero )?general public license as published by the free software foundation (?:either )?version (?P<version>VERSION) of the license(?P<later> or at your option any later version)?",
+    "gpl-grant": r"(?:this )?\S+ is free software you can redistribute it and or modify it under the terms of the gnu (?P<kind>lesser |affero )?general public license as published by the free software foundation (?:either )?version (?P<version>VERSION) of the license(?P<later> or at your option any later version)?",
     "gpl-warranty": r"this program is distributed in the hope that it will be useful but without any warranty.*",
     "mpl-grant": r"this source code form is subject to the terms of the mozilla public license v VERSION",
     "cc-named": r"(?:this work is )?licensed under (?:a |the )?(?:cc|creative commons) (?P<name>by(?: (?:nc|sa|nd))*|zero|0)(?: (?P<version>VERSION))?(?: (?:international|unported)(?: license)?)?",
@@ -72,7 +72,12 @@ RULES = (
 NOTICES = {"rights", "copyright"}
 
 _PATTERNS = {name: re.compile(p.replace("VERSION", r"\d+(?:\.\d+)*")) for name, p in SENTENCES.items()}
-_END = re.compile(r"(?<=[.!?;:])\s+|\n\s*\n|\n(?=\s*(?:spdx|copyright|licensed|released|this |all rights|permission|\d\.|\*))|(?<=\.)\n", re.I)
+_END = re.compile(r"(?<=[.!?])(?<!\bv\.)\s+|\n\s*\n|\n(?=\s*(?:spdx|copyright|licensed|released|this |all rights|permission|\d\.))", re.I)
+#: Where a sentence may end or go on: semicolons, colons, and lines that start with a star, as list items and comments do.
+_PAUSE = re.compile(r"(?<=[;:])\s+|\n(?=\s*\*)")
+#: Most parts that a sentence is put together from: a notice's lines in a comment, cut at its semicolons.
+PARTS = 8
+_OPENING = re.compile(r"free software|source code form|permission|redistribution|licen[sc]ed|released|distributed|provided|required|notice|neither", re.I)
 _START = re.compile(r"(?:.* )?(?=(?:this (?:work|program|software|file|source)|licensed|released|distributed|permission|redistribution|spdx|all rights) )")
 
 
@@ -82,25 +87,45 @@ def normalised(sentence: str) -> str:
     return " ".join(re.sub(r"[^\w.]+", " ", text).split())
 
 
+def _known(sentence: str) -> tuple[str, re.Match] | None:
+    plain = normalised(sentence)
+    found = next(((name, m) for name, p in _PATTERNS.items() if (m := p.fullmatch(plain))), None)
+    if not found and (start := _START.match(plain)):  # other text may precede it on the line
+        found = next(((name, m) for name, p in _PATTERNS.items() if (m := p.fullmatch(plain, start.end()))), None)
+    return found
+
+
+def _joined(parts: list[str], at: int) -> tuple[tuple[str, re.Match] | None, int]:
+    """The licence sentence that starts with part ``at``, and the part after it."""
+    found, end = None, at + 1
+    for to in range(at + 1, min(at + (PARTS if _OPENING.search(parts[at]) else 1), len(parts)) + 1):
+        longer = _known(" ".join(parts[at:to]))
+        if longer and (not found or longer[0] == found[0]):
+            found, end = longer, to
+        if found and (not longer or SENTENCES[found[0]].endswith(".*")):
+            break
+    return found, end
+
+
 def sentences(text: str) -> Iterator[tuple[str, re.Match | None]]:
     """The licence sentences of a text: identifier and match; ``?`` where one isn't known."""
     lower = text.lower()
     if not any(m in lower for m in MARKERS):
         return
     if "spdx" in lower:  # such a line has no full stop
-        text = re.sub(r"(?i)(spdx-license-identifier):\s*(\S+)", r"\n\n\1 \2\n\n", text)
+        text = re.sub(r"(?i)(spdx-license-identifier):\s*(\S+)", lambda m: f"\n\n{m[1]} {re.sub(r'(?<=[0-9])[+]', '-or-later', m[2])}\n\n", text)
     for sentence in _END.split(text):
         low = sentence.lower()
         if not any(m in low for m in MARKERS) and not any(w in low for w in ("software", "program", "copy")):
             continue
-        plain = normalised(sentence)
-        found = next(((name, m) for name, p in _PATTERNS.items() if (m := p.fullmatch(plain))), None)
-        if not found and (start := _START.match(plain)):  # other text may precede it on the line
-            found = next(((name, m) for name, p in _PATTERNS.items() if (m := p.fullmatch(plain, start.end()))), None)
-        if found:
-            yield found
-        elif re.search(r"\blicen[sc]e[ds]? under\b|\bpermission is\b", plain):
-            yield "?", None
+        parts, at = _PAUSE.split(sentence), 0
+        while at < len(parts):
+            found, to = _joined(parts, at)
+            if found:
+                yield found
+            elif re.search(r"\blicen[sc]e[ds]? under\b|\bpermission is\b", normalised(parts[at])):
+                yield "?", None
+            at = to
 
 
 def _named(licence: str, match: re.Match) -> str:

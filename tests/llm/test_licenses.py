@@ -10,6 +10,55 @@ portions of the Software.
 
 THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED."""
 
+GPL = """This program is free software{0} you can redistribute it and/or modify
+it under the terms of the GNU {1}General Public License as published by
+the Free Software Foundation{2} either version {3} of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU {1}General Public License for more details.
+
+You should have received a copy of the GNU {1}General Public License
+along with this program.  If not, see <https://www.gnu.org/licenses/>."""
+
+MPL = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License."""
+
+
+def comment(text):
+    return "/*\n" + "\n".join(f" * {line}".rstrip() for line in text.splitlines()) + "\n */\nint x;"
+
+
+@pytest.mark.parametrize("form", [str, comment, lambda text: " ".join(text.split())])
+@pytest.mark.parametrize(
+    ("text", "licence"),
+    [
+        (GPL.format(";", "", ";", 2), "GPL-2-or-later"),
+        (GPL.format(":", "", ",", 3), "GPL-3-or-later"),
+        (GPL.format(";", "Lesser ", ";", "2.1"), "LGPL-2.1-or-later"),
+        (MPL, "MPL-2.0"),
+        (APACHE, "Apache-2.0"),
+        (MIT, "MIT"),
+    ],
+)
+def test_standard_notices(text, licence, form):
+    assert recognise(form(text))[0] == [licence]
+
 
 @pytest.mark.parametrize(
     ("text", "licences"),
@@ -22,6 +71,10 @@ THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLI
         ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3"]),
         ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]),
         ("// SPDX-License-Identifier: BSD-3-Clause\nint x;", ["bsd-3-clause"]),
+        ("# SPDX-License-Identifier: Apache-2.0\nimport os", ["apache-2.0"]),
+        ("/* SPDX-License-Identifier: GPL-2.0-only */", ["gpl-2.0-only"]),
+        ("SPDX-License-Identifier: GPL-2.0+", ["gpl-2.0-or-later"]),
+        ("Licensed under the MIT License; see the file.", ["MIT"]),
         ("All rights reserved.\nText", []),
         (f"Copyright (c) 2020 A. Body\n\n{MIT}", ["MIT"]),
         ("Licensed under the Odd Licence of our town.", ["unknown"]),
