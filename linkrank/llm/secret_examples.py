@@ -37,12 +37,16 @@ def labelled_findings(n: int = 6000, seed: int = 1) -> list[tuple[str, str, str,
     some = lambda letters, k: "".join(rng.choice(letters) for _ in range(k))
     word, base64 = lambda: rng.choice(WORDS), string.ascii_letters + string.digits + "+/"
     hexes, plain = "0123456789abcdef", string.ascii_letters + string.digits
-    secrets = (
-        lambda: some(hexes, rng.choice([32, 40, 40, 64])),
+    # These have a form of their own, so they are secrets whatever stands before them.
+    issued = (
         lambda: "AKIA" + some(string.ascii_uppercase + string.digits, 16),
         lambda: rng.choice(["ghp_", "gho_", "glpat-", "sk_live_", "xoxb-", "npm_"]) + some(plain, rng.choice([20, 24, 36])),
-        lambda: some(base64, rng.choice([24, 40, 44, 64])),
         lambda: "eyJ" + some(plain, 30) + "." + some(plain, 60) + "." + some(plain, 43),
+    )
+    secrets = (
+        *issued,
+        lambda: some(hexes, rng.choice([32, 40, 40, 64])),
+        lambda: some(base64, rng.choice([24, 40, 44, 64])) + rng.choice(["", "", "=", "=="]),
         lambda: some(plain + "_-", rng.randint(16, 48)),
         lambda: some(plain, rng.randint(10, 14)),
     )
@@ -61,9 +65,10 @@ def labelled_findings(n: int = 6000, seed: int = 1) -> list[tuple[str, str, str,
     found = []
     for _ in range(n):
         is_secret = rng.random() < 0.5
-        candidate = rng.choice(secrets if is_secret else others)()
-        asked = is_secret or rng.random() < 0.1 and not set(candidate) <= set(hexes)
-        name = rng.choice(ASKS if asked else OTHERS)
+        kind = rng.choice(secrets if is_secret else others)
+        candidate = kind()
+        asked = rng.random() < 0.5 if kind in issued else is_secret or rng.random() < 0.1 and not set(candidate) <= set(hexes)
+        name = rng.choice(ASKS if asked else (*OTHERS, word()))
         before = f"{word()} {word()} {name}{rng.choice([' = ', '=', ': ', ' ', ' := ', '&&& =*** '])}{rng.choice(['', chr(34), chr(39)])}"
         if rng.random() < 0.2:  # text may be all capitals
             before, candidate = before.upper(), candidate.upper()

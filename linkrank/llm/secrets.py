@@ -1,10 +1,11 @@
 """Finds secrets that slipped into texts, such as access tokens and passwords.
 
-Any unbroken run of letters, digits and ``_-+/=.`` that is long enough and mixes
-letters and digits is a candidate. Most are harmless: file names, addresses,
-checksums. A random forest removes these by a candidate's length, its changes
-between kinds of characters, how much of it dictionary words cover, whether it
-reads like a path, and the words beside it. The forest is trained in numpy on
+Any unbroken run of letters, digits and ``_-+/.`` that is long enough and mixes
+letters and digits is a candidate, with the one or two ``=`` that may pad it; any
+other ``=`` parts a name from its value. Most candidates are harmless: file names,
+addresses, checksums. A random forest removes these by a candidate's length, its
+changes between kinds of characters, how much of it dictionary words cover, whether
+it reads like a path or has the form of a known kind of token, and the words beside it. The forest is trained in numpy on
 labelled findings.
 
 Null and empty texts have no findings. Repeated documents get equal answers.
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from linkrank.llm.secret_examples import ASKS, OTHERS, WORDS, labelled_findings
 from linkrank.llm.tables import packed, unpacked, without_spans
-from linkrank.llm.words import Splitter, chunks, slices
+from linkrank.llm.words import Splitter, Texts, chunks, slices
 from linkrank.sources.tables import read_table
 
 SHORTEST, NEAR = 10, 48
@@ -34,11 +35,13 @@ TREES, DEPTH, TRIES = 40, 9, 12
 SECRET = 0.6
 REPLACEMENT = "<secret>"
 
-_INSIDE = set(b"_-+/=.") | {b for b in range(128) if chr(b).isalnum()}
+_INSIDE = set(b"_-+/.") | {b for b in range(128) if chr(b).isalnum()}
 _SEPARATORS = bytes(set(range(256)) - _INSIDE)
 _DICTIONARY = re.compile("|".join(sorted({*WORDS, *ASKS}, key=len, reverse=True)))
 _ASKS = re.compile("|".join(re.escape(a).replace("_", "[_ -]?") for a in ASKS))
 _OTHERS = re.compile(rf"\b(?:{'|'.join(OTHERS)})\b")
+#: Forms that issuers give their tokens, so that they can be told without any word beside them.
+_ISSUED = re.compile(r"(?:akia|asia)[a-z0-9]{16}|(?:gh[opsur]_|glpat-|[sr]k_live_|xox[abeprs]-|npm_)[a-z0-9_-]{16,}|eyj[\w-]{8,}\.[\w-]{8,}\.[\w-]{8,}")
 _KINDS = str.maketrans({chr(b): "d" if chr(b).isdigit() else "u" if chr(b).isupper() else "l" if chr(b).islower() else "-" for b in range(128)})
 
 
@@ -60,6 +63,7 @@ def features(before: str, candidate: str, after: str) -> list[float]:
         float(bool(_OTHERS.search(near))),
         float(bool(re.search(r"[=:]\W*$", before))),
         float(after[:1] in ("'", '"')),
+        float(bool(_ISSUED.fullmatch(low.rstrip(".")))),
     ]
 
 
@@ -117,6 +121,20 @@ def fit(findings: Iterable[tuple[str, str, str, bool]] | None = None) -> Forest:
     return Forest.trained(np.array([features(*f[:3]) for f in findings]), np.array([f[3] for f in findings], float))
 
 
+def _padded(texts: Texts, stop: np.ndarray) -> np.ndarray:
+    """Ends of words with the one or two ``=`` that follow them, unless a value comes next."""
+    inside = np.zeros(256, bool)
+    inside[list(_INSIDE)] = True
+    # Two bytes beyond the last text, so that every word has something after it.
+    data = np.append(texts.data, np.zeros(3, np.uint8))
+    end = texts.offsets[np.searchsorted(texts.offsets, stop, "left")]
+    one = (stop < end) & (data[stop] == ord("="))
+    two = one & (stop + 1 < end) & (data[stop + 1] == ord("="))
+    to = stop + one + two
+    goes_on = (to < end) & (inside[data[to]] | (data[to] == ord("=")))
+    return np.where(goes_on, stop, to)
+
+
 def _candidates(column: pa.Array) -> Iterator[tuple[int, int, int, list[float]]]:
     """Row, first and last + 1 byte, and features of each candidate in a text column."""
     splitter = Splitter(_SEPARATORS)
@@ -125,8 +143,9 @@ def _candidates(column: pa.Array) -> Iterator[tuple[int, int, int, list[float]]]
     letter = ((codes | 32) >= 97) & ((codes | 32) < 123)
     for texts in chunks(column):
         words = splitter(texts, hashed=False)
-        long = words.stop - words.start >= SHORTEST
-        start, stop, rows = words.start[long], words.stop[long], words.rows[long]
+        stop = _padded(texts, words.stop)
+        long = stop - words.start >= SHORTEST
+        start, stop, rows = words.start[long], stop[long], words.rows[long]
         for kind in (digit, letter):
             total = np.concatenate([[0], np.cumsum(kind[texts.data])])
             mixed = total[stop] > total[start]
