@@ -1,15 +1,16 @@
 """Scores texts with an n-gram model held as a weighted backoff automaton.
 
-Each frequent n-gram is a state. An arc to the next word carries that word's
-smoothed log-probability; where a state has no arc, its failure arc leads to the
-state of the shorter history and adds a backoff weight. One left-to-right
-traversal of a text carries the state along and adds up what it passes.
-
-The model grows with the corpus in its single words: every word of every training
-document is counted. Words and n-grams that make up a fixed share of all tokens
-are kept in the automaton, so it has a bounded number of entries whatever the
-corpus, and is broadcast. The counts of all other words stay a distributed table
-that is joined with the words that texts hold.
+Each n-gram is a state. An arc to the next word carries that word's smoothed
+log-probability; where a state has no arc, its failure arc leads to the state of
+the shorter history and adds a backoff weight.
+
+The model grows with the corpus: every word of every training document is counted,
+and every n-gram that occurs ``LEAST`` times or more. Those that make up a fixed
+share of all tokens are kept in an automaton that has a bounded number of entries
+whatever the corpus, and is broadcast. One left-to-right traversal of a text carries
+the state along and adds up what it passes. All others stay a distributed table. As
+scores are sums, an n-gram there needs a single number: by how much it changes the
+score of a text that holds it. The table is joined with what texts hold.
 
 Words are runs of non-space characters, ignoring the case of A-Z, and each text
 ends with an end mark, which counts as a word; null and empty texts have nothing
@@ -27,15 +28,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.tables import remainder, stored
-from linkrank.llm.words import Splitter, chunks
+from linkrank.llm.words import Splitter, chunks, mix
 from linkrank.sources.tables import read_table
 
+#: Occurrences from which on an n-gram is part of the model.
+LEAST = 2
 #: A word is in the automaton from this share of all tokens on, an n-gram from that.
 WORD_SHARE, NGRAM_SHARE = 1e-6, 1e-5
 DISCOUNT = 0.5
 END = np.uint64(1)
 #: Tokens that a task works on at a time.
 TOKENS = 1 << 21
+#: Rows handed to Spark at a time.
+ROWS = 1 << 16
 
 
 def _tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -53,6 +58,30 @@ def _tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield first, np.concatenate(held), np.concatenate([[0], *counts]).cumsum()
 
 
+def joined(prefix: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """Hashes of n-grams by those of their first and of their last n - 1 words."""
+    return mix(mix(prefix) + suffix)
+
+
+def _ngrams(hashes: np.ndarray, offsets: np.ndarray, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For 2 to ``order`` words: n, places of last words, hashes of prefixes, suffixes and whole n-grams."""
+    place = np.arange(len(hashes)) - np.repeat(offsets[:-1], np.diff(offsets))
+    for n in range(2, order + 1):
+        at = np.flatnonzero(place >= n - 1)
+        prefix, suffix = hashes[at - 1], hashes[at]
+        hashes = hashes.copy()
+        hashes[at] = joined(prefix, suffix)
+        yield n, at, prefix, suffix, hashes[at]
+
+
+def _places(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where keys are among sorted ones, and whether they are there at all."""
+    if not len(sorted_keys):
+        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+    at = np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)
+    return at, sorted_keys[at] == keys
+
+
 @dataclass
 class Automaton:
     """State 0 is the empty history. The last word number stands for all words outside ``words``."""
@@ -60,31 +89,35 @@ class Automaton:
     words: np.ndarray  # sorted hashes
     word_score: np.ndarray
     word_state: np.ndarray
+    word_backoff: np.ndarray  # of words that have no state
+    key: np.ndarray  # each state's n-gram
     depth: np.ndarray
-    count: np.ndarray
     fail: np.ndarray
     backoff: np.ndarray
     arcs: np.ndarray  # sorted: state * len(word_score) + word
     arc_score: np.ndarray
     arc_state: np.ndarray
+    ngrams: np.ndarray  # sorted hashes of all n-grams that are arcs
+    last: np.ndarray  # their last words
 
     @classmethod
-    def of_words(cls, words: np.ndarray, counts: np.ndarray, tokens: int, distinct: int) -> "Automaton":
+    def of_words(cls, words: np.ndarray, counts: np.ndarray, backoff: np.ndarray, tokens: int, distinct: int) -> "Automaton":
         order = np.argsort(words)
-        words, counts = words[order], counts[order]
+        words, counts, backoff = words[order], counts[order], np.append(backoff[order], 0.0)
         score = np.append(np.log10((counts + 1) / (tokens + distinct + 1)), 0.0)
         frequent = np.append((counts >= NGRAM_SHARE * tokens) & (words != END), False)
         state = np.where(frequent, np.cumsum(frequent), 0)
         n = int(frequent.sum()) + 1
-        own = np.append(0, counts[frequent[:-1]])
+        key = np.append(np.zeros(1, np.uint64), words[frequent[:-1]])
         none = np.zeros(0, np.int64)
-        return cls(words, score, state, np.minimum(np.arange(n), 1), own, np.zeros(n, np.int64), np.zeros(n), none, np.zeros(0), none)
+        return cls(
+            words, score, state, np.where(frequent, 0, backoff), key, np.minimum(np.arange(n), 1), np.zeros(n, np.int64),
+            np.append(0, backoff[frequent]), none, np.zeros(0), none, none.view(np.uint64), none,
+        )
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.words):
-            return np.zeros(len(hashes), np.int64)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at, len(self.words))
+        at, found = _places(self.words, hashes)
+        return np.where(found, at, len(self.words))
 
     def step(self, state: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Log-probability of each word after its state, and the states that follow."""
@@ -117,74 +150,115 @@ class Automaton:
             score, state = self.step(before, word)
             yield rows[:n], before, word, score
 
-    def extend(self, state: np.ndarray, word: np.ndarray, counts: np.ndarray, last: bool) -> None:
+    def extend(self, prefix: np.ndarray, suffix: np.ndarray, score: np.ndarray, backoff: np.ndarray, last: bool) -> None:
         """Add arcs for n-grams one word longer than those so far; each becomes a state unless ``last``."""
-        if not len(state):
+        if not len(prefix):
             return
-        shorter, suffix = self.step(self.fail[state], word)
-        share = (counts - DISCOUNT) / self.count[state]
-        n, m = len(self.depth), len(state)
-        kept, lower = np.bincount(state, share, n), np.bincount(state, 10.0**shorter, n)
-        longer = np.unique(state)
-        self.backoff[longer] = np.log10(np.maximum(1 - kept[longer], 1e-9) / np.maximum(1 - lower[longer], 1e-9))
-        ends = self.words[word] == END
-        following = suffix if last else np.where(ends, 0, n + np.arange(m))
+        order = np.argsort(self.key)
+        state = order[_places(self.key[order], prefix)[0]]
+        at, found = _places(self.key[order], suffix)
+        shorter = np.where(found, order[at], 0)  # no state ends with an end mark
+        word = self.last[_places(self.ngrams, suffix)[0]] if len(self.ngrams) else self.numbers(suffix)
+        ngrams, n = joined(prefix, suffix), len(self.depth)
+        following = shorter
         if not last:
-            self.depth = np.append(self.depth, self.depth[state] + 1)
-            self.count, self.fail = np.append(self.count, counts), np.append(self.fail, suffix)
-            self.backoff = np.append(self.backoff, np.zeros(m))
+            goes_on = self.words[word] != END
+            following = np.where(goes_on, n - 1 + np.cumsum(goes_on), 0)
+            self.key, self.depth = np.append(self.key, ngrams[goes_on]), np.append(self.depth, self.depth[state[goes_on]] + 1)
+            self.fail, self.backoff = np.append(self.fail, shorter[goes_on]), np.append(self.backoff, backoff[goes_on])
         arcs = np.append(self.arcs, state * len(self.word_score) + word)
         order = np.argsort(arcs)
         self.arcs = arcs[order]
-        self.arc_score = np.append(self.arc_score, np.log10(share))[order]
+        self.arc_score = np.append(self.arc_score, score)[order]
         self.arc_state = np.append(self.arc_state, following)[order]
+        ngrams, word = np.append(self.ngrams, ngrams), np.append(self.last, word)
+        order = np.argsort(ngrams)
+        self.ngrams, self.last = ngrams[order], word[order]
+
+
+def _word_counts(docs: DataFrame) -> DataFrame:
+    """``key, n``: how often each word occurs in all texts."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, hashes, _ in _tokens(batch.column(0)):
+                values, n = np.unique(hashes, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n)], names=["key", "n"])
+
+    return docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
-def _counted(docs: DataFrame, keys, name: str) -> DataFrame:
-    """``name, n``: how often each key that ``keys(hashes, offsets)`` gives occurs in all texts."""
+
+def _ngram_counts(docs: DataFrame, order: int) -> DataFrame:
+    """``size, prefix, suffix, n, key``: n-grams of 2 to ``order`` words that occur ``LEAST`` times or more."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, hashes, offsets in _tokens(batch.column(0)):
-                values, n = np.unique(keys(hashes, offsets), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n)], names=[name, "n"])
+                for size, _, prefix, suffix, keys in _ngrams(hashes, offsets, order):
+                    _, first, n = np.unique(keys, return_index=True, return_counts=True)
+                    columns = np.full(len(n), size, np.int32), prefix[first].view(np.int64), suffix[first].view(np.int64), n
+                    found = pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["size", "prefix", "suffix", "n"])
+                    yield from (found.slice(at, ROWS) for at in range(0, len(n), ROWS))
 
-    counts = docs.select("text").mapInArrow(count, f"{name} long, n long")
-    return counts.groupBy(name).agg(F.sum("n").alias("n"))
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = joined(*(batch.column(c).to_numpy().view(np.uint64) for c in ("prefix", "suffix")))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys.view(np.int64))], names=[*batch.schema.names, "key"])
+
+    schema = "size int, prefix long, suffix long, n long"
+    counts = docs.select("text").mapInArrow(count, schema).groupBy("size", "prefix", "suffix").agg(F.sum("n").alias("n"))
+    return counts.where(F.col("n") >= LEAST).mapInArrow(keyed, f"{schema}, key long")
+
+
+def _looked_up(rows: DataFrame, column: str, table: DataFrame, least: float) -> DataFrame:
+    """``rows`` with the entries of ``table`` (``column, total`` and others). Those of a ``total`` from ``least`` on, which many rows may share, are broadcast."""
+    often = F.broadcast(table.where(F.col("total") >= least))
+    others = rows.join(often.select(column), column, "left_anti").join(table.where(F.col("total") < least), column)
+    return rows.join(often, column).unionByName(others)
 
 
 @dataclass
 class LanguageModel:
     automaton: Automaton
-    counts: DataFrame  # word, n: all words of the training texts
+    rare: DataFrame  # key, known, base, gain, backoff: what words and n-grams outside the automaton add to a text's scores
     tokens: int
     distinct: int
+    order: int
 
 
 def fit(docs: DataFrame, order: int = 3) -> LanguageModel:
     """A model of n-grams of up to ``order`` words of all texts of ``docs``."""
-    spark = docs.sparkSession
-    counts = stored(_counted(docs, lambda hashes, _: hashes, "word"), "word-counts")
+    counts = stored(_word_counts(docs), "word-counts")
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("distinct")).first()
     tokens, distinct = int(total.tokens), int(total.distinct)
-    frequent = counts.where(F.col("n") >= WORD_SHARE * tokens).toArrow()  # 1 / WORD_SHARE words at most
-    words = frequent["word"].to_numpy().view(np.uint64)
-    automaton = Automaton.of_words(words, frequent["n"].to_numpy(), tokens, distinct)
-    for depth in range(1, order):
-        shared, width = spark.sparkContext.broadcast(automaton), len(automaton.word_score)
-
-        def ngrams(hashes: np.ndarray, offsets: np.ndarray, shared=shared, depth=depth, width=width) -> np.ndarray:
-            model, found = shared.value, [np.zeros(0, np.int64)]
-            common = np.append(model.word_state[:-1] > 0, False) | np.append(model.words == END, False)
-            for _, state, word, _ in model.traverse(model.numbers(hashes), offsets):
-                arcs = state * width + word
-                found.append(arcs[(model.depth[state] == depth) & common[word]])
-            return np.concatenate(found)
-
-        arcs = _counted(docs, ngrams, "arc").where(F.col("n") >= NGRAM_SHARE * tokens).orderBy("arc").toArrow()
-        state, word = np.divmod(arcs["arc"].to_numpy(), width)
-        automaton.extend(state, word, arcs["n"].to_numpy(), depth == order - 1)
-    return LanguageModel(automaton, counts, tokens, distinct)
+    least = NGRAM_SHARE * tokens
+    ngrams = stored(_ngram_counts(docs, order), "ngram-counts")
+    # Entries of each size: key, n, score (log-probability of the last word), gain (over backing off).
+    sizes = [counts.select("key", "n", F.log10((F.col("n") + 1) / F.lit(float(tokens + distinct + 1))).alias("score"))]
+    backoffs = []
+    for size in range(2, order + 1):
+        shorter = sizes[-1]
+        own = ngrams.where(F.col("size") == size).drop("size")
+        own = _looked_up(own, "suffix", shorter.select(F.col("key").alias("suffix"), F.col("n").alias("total"), F.col("score").alias("lower")), least).drop("total")
+        sums = own.groupBy("prefix").agg(F.sum(F.col("n") - DISCOUNT).alias("kept"), F.sum(F.pow(F.lit(10.0), "lower")).alias("lower"))
+        sums = sums.join(shorter.select(F.col("key").alias("prefix"), F.col("n").alias("total")), "prefix")
+        left = F.greatest(1 - F.col("kept") / F.col("total"), F.lit(1e-9)) / F.greatest(1 - F.col("lower"), F.lit(1e-9))
+        backoff = stored(sums.select("prefix", "total", F.log10(left).alias("backoff")), f"backoffs-{size}")
+        backoffs.append(backoff.select(F.col("prefix").alias("key"), "backoff"))
+        share = F.log10((F.col("n") - DISCOUNT) / F.col("total"))
+        own = _looked_up(own, "prefix", backoff, least).withColumn("score", share)
+        sizes.append(stored(own.select("key", "prefix", "suffix", "n", "score", (share - F.col("lower") - F.col("backoff")).alias("gain")), f"ngrams-{size}"))
+    none = F.lit(0.0)
+    full = [own.join(backoff, "key", "left").withColumn("backoff", F.coalesce("backoff", none)) for own, backoff in zip(sizes, backoffs, strict=False)]
+    full += [own.withColumn("backoff", none) for own in sizes[len(full) :]]
+    frequent = full[0].where(F.col("n") >= WORD_SHARE * tokens).select("key", "n", "backoff").toArrow()  # 1 / WORD_SHARE words at most
+    automaton = Automaton.of_words(frequent["key"].to_numpy().view(np.uint64), *(frequent[c].to_numpy() for c in ("n", "backoff")), tokens, distinct)
+    rare = full[0].where(F.col("n") < WORD_SHARE * tokens).select("key", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"), none.alias("gain"), "backoff")
+    for size, own in enumerate(full[1:], 2):
+        arcs = own.where(F.col("n") >= least).select("prefix", "suffix", "score", "backoff").toArrow()  # 1 / NGRAM_SHARE at most
+        automaton.extend(*(arcs[c].to_numpy().view(np.uint64) for c in ("prefix", "suffix")), *(arcs[c].to_numpy() for c in ("score", "backoff")), size == order)
+        rare = rare.unionByName(own.where(F.col("n") < least).select("key", F.lit(0).alias("known"), none.alias("base"), "gain", "backoff"))
+    return LanguageModel(automaton, stored(rare, "rare-ngrams"), tokens, distinct, order)
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -192,40 +266,49 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Scores are log10 probabilities of the whole text: ``base_score`` by single words, ``score`` by the automaton.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model.automaton)
+    shared, order = docs.sparkSession.sparkContext.broadcast(model.automaton), model.order
+    unseen = -float(np.log10(model.tokens + model.distinct + 1))
+    names = ["row", "key", "doc_id", "n_tokens", "n_known", "base_score", "score"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = shared.value
         for batch in batches:
-            for first, hashes, offsets in _tokens(batch.column(1)):
+            for first, hashes, offsets in _tokens(batch.column(2)):
                 words, counts = automaton.numbers(hashes), np.diff(offsets)
-                total = np.zeros(len(counts))
+                total = np.add.reduceat(automaton.word_backoff[words], offsets[:-1])
                 for rows, _, _, scores in automaton.traverse(words, offsets):
                     total[rows] += scores
-                base = np.add.reduceat(automaton.word_score[words], offsets[:-1])
                 rare = words == len(automaton.words)
-                ends = np.concatenate([[0], np.cumsum(rare)])[offsets].astype(np.int32)
-                others = pa.ListArray.from_arrays(ends, hashes[rare].view(np.int64))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(counts)), *map(pa.array, (counts, base, total)), others],
-                    names=["doc_id", "n_tokens", "base_score", "score", "rare"],
-                )
+                n_rare = np.add.reduceat(rare.astype(np.int64), offsets[:-1])
+                base = np.add.reduceat(automaton.word_score[words], offsets[:-1]) + unseen * n_rare
+                ids = batch.column(0).slice(first, len(counts)).to_numpy()
+                # A text's own row has a key that no word has.
+                own = -1 - ids, batch.column(1).slice(first, len(counts)), counts, counts - n_rare, base, total + unseen * n_rare
+                yield pa.RecordBatch.from_arrays([pa.array(ids), *(c if isinstance(c, pa.Array) else pa.array(c) for c in own)], names=names)
+                rows = np.repeat(ids, counts)
+                others = [(np.flatnonzero(rare), hashes[rare])]
+                for _, at, _, _, keys in _ngrams(hashes, offsets, order):
+                    outside = ~_places(automaton.ngrams, keys)[1]
+                    others.append((at[outside], keys[outside]))
+                for at, keys in others:
+                    for k in range(0, len(at), ROWS):
+                        part = pa.array(rows[at[k : k + ROWS]]), pa.array(keys[k : k + ROWS].view(np.int64))
+                        empty = (pa.nulls(len(part[0]), kind) for kind in (batch.column(1).type, pa.int64(), pa.int64(), pa.float64(), pa.float64()))
+                        yield pa.RecordBatch.from_arrays([*part, *empty], names=names)
 
     ids = docs.schema["doc_id"].dataType.simpleString()
-    found = docs.select("doc_id", "text").mapInArrow(run, f"doc_id {ids}, n_tokens long, base_score double, score double, rare array<long>")
-    found = stored(found.withColumn("row", F.monotonically_increasing_id()), "scores")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    found = rows.mapInArrow(run, f"row long, key long, doc_id {ids}, n_tokens long, n_known long, base_score double, score double")
     # What the automaton doesn't hold is rare by definition, so no key of this join is frequent.
-    rare = found.select("row", F.explode("rare").alias("word")).join(model.counts, "word", "left")
-    unseen = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(model.tokens + model.distinct + 1)))
-    rare = rare.groupBy("row").agg(F.count("n").alias("rare_known"), F.sum(unseen).alias("rare_score"))
-    rare_score = F.coalesce("rare_score", F.lit(0.0))
-    return found.join(rare, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_tokens") - F.size("rare") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        (F.col("base_score") + rare_score).alias("base_score"),
-        (F.col("score") + rare_score).alias("score"),
-    )
+    found = found.join(model.rare, "key", "left").where("n_tokens IS NOT NULL OR gain IS NOT NULL")
+    added = lambda *columns: sum((F.coalesce(F.sum(c), F.lit(0)) for c in columns[1:]), F.sum(columns[0]))
+    return found.groupBy("row").agg(
+        F.first("doc_id", ignorenulls=True).alias("doc_id"),
+        F.max("n_tokens").alias("n_tokens"),
+        added("n_known", "known").alias("n_known"),
+        added("base_score", "base").alias("base_score"),
+        added("score", "base", "gain", "backoff").alias("score"),
+    ).drop("row")
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

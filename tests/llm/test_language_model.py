@@ -1,4 +1,5 @@
 import collections
+import functools
 import math
 import random
 import re
@@ -52,8 +53,15 @@ def test_each_state_spreads_one_unit_of_probability(spark, monkeypatch):
     automaton = model.automaton
     assert automaton.depth.max() == 2
     words = np.arange(len(automaton.words))
+    rare = {r.key: r.gain for r in model.rare.collect()}
     for state in range(len(automaton.depth)):
         scores, _ = automaton.step(np.full(len(words), state), words)
+        keys, at, histories = automaton.words, state, []
+        while at:
+            histories, at = [automaton.key[at], *histories], automaton.fail[at]
+        for history in histories:
+            keys = language_model.joined(np.full(len(words), history), keys)
+            scores += [rare.get(int(k), 0) for k in keys.view(np.int64)]
         unknown, _ = automaton.step(np.array([state]), np.array([len(words)]))  # backoff only: one unseen word's share is added below
         rest = 10 ** unknown[0] / (model.tokens + model.distinct + 1)
         assert math.isclose((10**scores).sum() + rest, 1, rel_tol=1e-6), state
@@ -64,3 +72,41 @@ def test_no_texts(spark):
     assert score(none, fit(none)).collect() == []
     row = score(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), fit(none)).first()
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0.0)
+
+
+def test_every_repeated_ngram_counts_wherever_it_is_kept(spark, monkeypatch):
+    texts, fresh = made_up(300), [*made_up(80, 2), None, "w1", "w3 w24 never w3 w24 w21"]
+    grams = collections.Counter()
+    for text in texts:
+        words = tokens(text)
+        grams.update(tuple(words[i : i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1))
+    total, distinct = sum(n for g, n in grams.items() if len(g) == 1), sum(len(g) == 1 for g in grams)
+    longer = collections.defaultdict(list)
+    for g, n in grams.items():
+        if len(g) > 1 and n >= 2:
+            longer[g[:-1]].append(g)
+
+    @functools.cache
+    def probability(g):
+        if len(g) == 1:
+            return (grams[g] + 1) / (total + distinct + 1)
+        if grams[g] >= 2:
+            return (grams[g] - 0.5) / grams[g[:-1]]
+        return backoff(g[:-1]) * probability(g[1:])
+
+    @functools.cache
+    def backoff(history):
+        kept = longer[history]
+        return (1 - sum(map(probability, kept))) / (1 - sum(probability(g[1:]) for g in kept)) if kept else 1
+
+    want = []
+    for text in fresh:
+        words = tokens(text)
+        want.append(sum(math.log10(probability(tuple(words[max(0, i - 2) : i + 1]))) for i in range(len(words))))
+    train = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    docs = spark.createDataFrame(enumerate(fresh), "doc_id long, text string")
+    for words, ngrams in ((1e-6, 1e-5), (2e-3, 3e-3), (0.05, 0.05)):  # all in the automaton, some, hardly any
+        monkeypatch.setattr(language_model, "WORD_SHARE", words)
+        monkeypatch.setattr(language_model, "NGRAM_SHARE", ngrams)
+        got = {r.doc_id: r.score for r in score(docs, fit(train)).collect()}
+        assert np.allclose([got[i] for i in range(len(fresh))], want, rtol=1e-6), (words, ngrams)
