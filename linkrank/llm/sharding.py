@@ -1,7 +1,9 @@
 """Deals documents into shards of equal size that keep copies together.
 
-Balanced label propagation: documents with equal texts are linked. Each round,
-every linked document moves towards the shard where most of its neighbours are,
+Documents with equal texts are linked. They are first dealt side by side, so that
+only a group at the border of two shards is split, whether or not other documents are
+left to fill gaps. Balanced label propagation then joins these: each round, every
+linked document moves towards the shard where most of its neighbours are,
 under a quota: a shard takes as many as it has unlinked documents to give away,
 and those fill the places that movers left. So shard sizes never change, at most
 one document apart, while fewer links are cut with every round. A group larger
@@ -25,6 +27,8 @@ from linkrank.sources.tables import read_table
 
 BUCKET_ROWS = 50_000
 ROUNDS = 12
+#: Parts that each bucket is cut into where a group's copies are numbered, as one group may be most of it.
+PARTS = 64
 
 
 def _numbered(rows: DataFrame, key: str, name: str, buckets: int) -> DataFrame:
@@ -38,6 +42,19 @@ def _numbered(rows: DataFrame, key: str, name: str, buckets: int) -> DataFrame:
     return placed.withColumn(name, F.col("offset") + F.col("within") - 1).drop("bucket", "within", "k", "b", "offset")
 
 
+def _side_by_side(rows: DataFrame, buckets: int) -> DataFrame:
+    """``rows`` with ``linked`` and ``place``: 0, 1, 2 ... with equal texts one after the other."""
+    groups = rows.groupBy("text_key").agg(F.count(F.lit(1)).alias("n")).withColumn("part", F.pmod(F.xxhash64("text_key"), F.lit(buckets)))
+    sums = groups.groupBy("part").agg(F.sum("n").alias("n")).withColumn("all", F.lit(0))
+    sums = sums.select("part", F.coalesce(F.sum("n").over(Window.partitionBy("all").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("first"))
+    within = F.coalesce(F.sum("n").over(Window.partitionBy("part").orderBy("text_key").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    groups = groups.withColumn("within", within).join(F.broadcast(sums), "part")
+    rows = rows.join(groups.select("text_key", (F.col("n") > 1).alias("linked"), (F.col("first") + F.col("within")).alias("start")), "text_key").checkpoint()
+    copies = _numbered(rows.where("linked"), "text_key", "turn", buckets * PARTS)
+    placed = copies.unionByName(rows.where("NOT linked").withColumn("turn", F.lit(0).cast("long")))
+    return placed.withColumn("place", F.col("start") + F.col("turn")).drop("start", "turn")
+
+
 def _per_shard(values: dict[int, int], shard: str) -> Column:
     return F.element_at(F.create_map(*(F.lit(int(x)) for pair in values.items() for x in pair)), F.col(shard))
 
@@ -46,14 +63,16 @@ def _moved(rows: DataFrame, shards: int, buckets: int) -> tuple[DataFrame, int]:
     """One round: the rows in their new shards, and how many linked ones moved."""
     by_shard = rows.where("linked").groupBy("text_key", "shard").agg(F.count(F.lit(1)).alias("n"))
     free = dict.fromkeys(range(shards), 0) | {r.shard: r["count"] for r in rows.where("NOT linked").groupBy("shard").count().collect()}
-    # A shard without unlinked documents can take nobody; who is there stays.
+    # A shard without unlinked documents can take nobody, but who has as many copies elsewhere may leave it.
     open_shards = [s for s in free if free[s]]
     if not open_shards:
         return rows, 0
     most = F.max_by("shard", F.struct("n", F.xxhash64("text_key", "shard")))
-    wanted = by_shard.where(F.col("shard").isin(open_shards)).groupBy("text_key").agg(most.alias("target"))
-    aimed = rows.join(wanted, "text_key", "left")
-    moves = F.col("linked") & F.col("shard").isin(open_shards) & (F.col("target") != F.col("shard"))
+    wanted = by_shard.where(F.col("shard").isin(open_shards)).groupBy("text_key").agg(most.alias("target"), F.max("n").alias("most"))
+    stay = by_shard.join(wanted, "text_key").where(~F.col("shard").isin(open_shards) & (F.col("n") > F.col("most")))
+    stay = stay.select("text_key", "shard", F.lit(True).alias("stays"))
+    aimed = rows.join(wanted.drop("most"), "text_key", "left").join(stay, ["text_key", "shard"], "left")
+    moves = F.col("linked") & F.col("stays").isNull() & (F.col("target") != F.col("shard"))
     # Movers queue for their target, unlinked documents for leaving their shard.
     aimed = aimed.withColumn("queue", F.when(moves, F.col("target")).when(~F.col("linked"), -1 - F.col("shard")))
     waiting = _numbered(aimed.where("queue IS NOT NULL"), "queue", "turn", buckets)
@@ -92,10 +111,10 @@ def shard_documents(docs: DataFrame, shards: int = 24, rounds: int = ROUNDS) ->
     rows = docs.select(
         "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.unhex(F.sha2(text, 256)).alias("text_key")
     ).checkpoint()
-    buckets = -(-rows.count() // BUCKET_ROWS) or 1
-    groups = rows.groupBy("text_key").agg((F.count(F.lit(1)) > 1).alias("linked"))
-    rows = _numbered(rows.join(groups, "text_key").withColumn("all", F.lit(0)), "all", "place", buckets)
-    rows = rows.withColumn("shard", (F.col("place") % shards).cast("int")).drop("all", "place").checkpoint()
+    total = rows.count()
+    buckets = -(-total // BUCKET_ROWS) or 1
+    rows = _side_by_side(rows, buckets)
+    rows = rows.withColumn("shard", F.expr(f"place * {shards} DIV {max(total, 1)}").cast("int")).drop("place").checkpoint()
     for _ in range(rounds):
         rows, moved = _moved(rows, shards, buckets)
         if not moved:

@@ -38,3 +38,14 @@ def test_only_copies_few_rows_and_none(spark):
     assert shard_documents(spark.createDataFrame([], "doc_id long, text string, shard int")).collect() == []
     twice = spark.createDataFrame([(1, "a"), (1, "a"), (None, "a"), (None, None)], "doc_id long, text string")
     assert len({(r.shard, r.slot) for r in shard_documents(twice, 2).collect()}) == 4
+
+
+def test_groups_stay_together_where_every_text_has_a_copy(spark):
+    spread = check(spark, ["same"] * 60 + [f"copied {i % 60}" for i in range(180)], 6)
+    assert spread.pop(b"same") <= 3
+    assert sum(n > 1 for n in spread.values()) <= 5 and max(spread.values()) <= 2
+
+
+def test_copies_leave_a_shard_that_a_large_group_fills(spark):
+    spread = check(spark, ["same"] * 90 + [f"copied {i % 20}" for i in range(60)] + [f"text {i}" for i in range(90)], 6)
+    assert spread.pop(b"same") <= 4 and max(spread.values()) == 1
