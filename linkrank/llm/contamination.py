@@ -13,7 +13,8 @@ that is broadcast, and documents pass one block after the other.
 Words are runs of ASCII letters and digits and of characters beyond ASCII,
 whatever the case of A-Z. Null, empty and wordless documents have no hits; null,
 empty and wordless items have no windows. Repeated documents are each scanned;
-repeated items, and items that share an id, count once.
+repeated items, and items that share an id, count once. Items without an id are
+found like others, but aren't named.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ BLOCK_WORDS = 2_000_000
 class SuffixAutomaton:
     """All word sequences of some items; a word is a number."""
 
-    def __init__(self, items: Iterable[tuple[str, list[int]]], window: int):
+    def __init__(self, items: Iterable[tuple[str | None, list[int]]], window: int):
         self.window = window
         self.next: list[dict[int, int]] = [{}]
         self.link, self.length = [-1], [0]
@@ -129,14 +130,14 @@ class SuffixAutomaton:
 def _blocks(items: DataFrame, window: int) -> Iterator[tuple[np.ndarray, SuffixAutomaton]]:
     """Automata of the items with the sorted hashes of their words; a word's number is its place there."""
     splitter = Splitter(NOT_ALPHANUMERIC, lower=True)
-    held: list[tuple[str, np.ndarray]] = []
+    held: list[tuple[str | None, np.ndarray]] = []
 
     def built() -> tuple[np.ndarray, SuffixAutomaton]:
         known = np.unique(np.concatenate([np.zeros(0, np.uint64), *(h for _, h in held)]))
         return known, SuffixAutomaton([(name, np.searchsorted(known, h).tolist()) for name, h in held], window)
 
     # toLocalIterator fetches one partition of items at a time; only a block's words stay.
-    for row in items.select(F.col("item_id").cast("string"), "text").where("item_id IS NOT NULL AND text IS NOT NULL").distinct().toLocalIterator():
+    for row in items.select(F.col("item_id").cast("string"), "text").where("text IS NOT NULL").distinct().toLocalIterator():
         for texts in chunks(pa.array([row.text])):
             held.append((row.item_id, splitter(texts).hash))
         if sum(len(h) for _, h in held) >= BLOCK_WORDS:
@@ -187,7 +188,7 @@ def _scanner(shared, kept: list[str], again: bool):
                         row_spans += [(first + a, first + b) for a, b in hits]
                     base, text_start = int(words.offsets[i]), int(texts.offsets[i])
                     spans.append([(a - base, b - base, int(words.start[a]) - text_start, int(words.stop[b - 1]) - text_start) for a, b in row_spans])
-                    names.append(row_names)
+                    names.append(row_names - {None})
             if again:
                 earlier = batch.column(len(kept) + 1).to_pylist(), batch.column(len(kept) + 2).to_pylist()
                 spans = [_merged([*map(lambda s: tuple(s.values()), old), *new]) for old, new in zip(earlier[0], spans, strict=True)]

@@ -54,3 +54,11 @@ def test_removal_keeps_the_rest_of_the_text(spark):
     assert got == sorted([(1, cleaned, len(cleaned), "x"), rows[2], rows[3], rows[4]], key=str)
     assert remove_items(df, items.limit(0)).count() == 5
     assert remove_items(df.limit(0), items).collect() == []
+
+
+def test_items_without_an_id_are_found(spark):
+    items = spark.createDataFrame([(None, "one two three four five"), (None, "six seven"), (1, "three four five six")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "a one two three four b"), (2, "so six seven"), (3, "one two three four five six"), (4, "two three")], "doc_id long, text string")
+    found = {r.doc_id: ([(s["from"], s["to"]) for s in r.item_spans], r.item_ids) for r in find_items(docs, items, 4).collect()}
+    assert found == {1: ([(1, 5)], []), 2: ([(1, 3)], []), 3: ([(0, 6)], ["1"]), 4: ([], [])}
+    assert {r.doc_id: r.text for r in remove_items(docs, items, 4, 0.9).collect()} == {1: "a  b", 2: "so ", 4: "two three"}
