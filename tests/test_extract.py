@@ -2,7 +2,7 @@
 
 import pytest
 
-from linkrank.functions.html import lenient_hrefs, strict_hrefs
+from linkrank.functions.html import lenient_hrefs, read_page, strict_hrefs
 from linkrank.operators.links import record_links
 from linkrank.operators.extract import extract_links, extract_links_strict
 from linkrank.plans.dump import named_records, parse_records
@@ -83,6 +83,13 @@ BODY = '<div id="bodyContent">'
         (f"{BODY}<ul><li><a href=1>x<li><a href=2>x</a></ul></div>", ["1", "2"]),
         (f"{BODY}<a href=1>{'<div>x' * 20}</a>", ["1"] * 9),
         (f"{BODY}{'<div>x' * 20000}<a href=1>x</a>", ["1"]),
+        # An ended form leaves open what was opened inside it.
+        (f"<form>{BODY}</form><a href=1>x</a></div><a href=2>x</a>", ["1"]),
+        # In a drawing, a title has elements; in HTML it is text only.
+        (f"{BODY}<svg><title><a href=1>x</a></title><path/></svg></div><a href=2>x</a>", ["1"]),
+        (f"{BODY}<svg><g><p><a href=1>x</a></div><a href=2>x</a>", ["1"]),
+        (f"{BODY}<title><a href=1>x</a></title><a href=2>x</a>", ["2"]),
+        (f"{BODY}<a href=1>x</a><plaintext><a href=2>x</a></plaintext><a href=3>x</a>", ["1"]),
         ("", []),
     ],
 )
@@ -90,6 +97,25 @@ def test_lenient_parser_follows_open_elements(html, hrefs):
     assert lenient_hrefs(html) == hrefs
 
 
+@pytest.mark.parametrize(
+    ("html", "links", "text"),
+    [
+        (f"out{BODY}a<b>b</b>&amp;c<!-- no --><script>no</script>d</div>out", [], ["a", "b", "&c", "d"]),
+        (f"{BODY}<a href=1>one <i>two</i></a> <a>none</a></div>", [("1", ["one ", "two"])], ["one ", "two", " ", "none"]),
+        # Text goes to the part of a broken-up link that it stands in.
+        (f"{BODY}<a href=1>x<div>y<p>z</a>w", [("1", ["x"]), ("1", ["y"]), ("1", ["z"])], ["x", "y", "z", "w"]),
+        (f"{BODY}<p><a href=1>x</p>y</a>z", [("1", ["x"]), ("1", ["y"])], ["x", "y", "z"]),
+        (f"{BODY}{BODY}<textarea>&lt;<b></textarea><xmp>&lt;</xmp><style>no</style>", [], ["<<b>", "&lt;"]),
+        (f"<a href=1>out{BODY}in</a></div>", [("1", ["in"])], ["in"]),
+        (f"{BODY}end <a href=1>cut</a", [("1", ["cut"])], ["end ", "cut"]),
+    ],
+)
+def test_pages_give_links_with_their_text(html, links, text):
+    page = read_page(html)
+    assert [(link.href, link.text) for link in page.links] == links
+    assert page.text == text
+
+
 def test_strict_parser_never_loads_external_entities():
     # Made up for the test: a page pointing at a local file as an external entity.
     html = (
