@@ -8,13 +8,17 @@ the UDF with NULL HTML, so rejected pages are never parsed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkrank.functions.html import lenient_hrefs, strict_hrefs
+from linkrank.functions.html import Page, lenient_hrefs, read_page, strict_hrefs
 from linkrank.functions.links import MALFORMED_XML
+from linkrank.functions.text import count_words, link_phrase
 
 _HREFS = T.ArrayType(T.StringType())
 
@@ -68,3 +72,32 @@ def extract_links_strict(pages: DataFrame, tag: str = "div", element_id: str | N
         "error",
         F.coalesce(F.col("error"), F.when(F.col("hrefs").isNull(), F.lit(MALFORMED_XML))),
     )
+
+
+def _extract_with(pages: DataFrame, name: str, kind: str, arrow: pa.DataType, content: Callable[[Page], object]) -> DataFrame:
+    """Add ``hrefs`` as :func:`extract_links` does, and what ``content`` makes of the same parse."""
+    result = pa.struct([("hrefs", pa.list_(pa.string())), ("content", arrow)])
+
+    @F.arrow_udf(f"struct<hrefs:array<string>,content:{kind}>")
+    def read(html: pa.Array) -> pa.Array:
+        found = []
+        for text in html:
+            page = None if text.as_py() is None else read_page(text.as_py())
+            found.append(page and {"hrefs": [link.href for link in page.links], "content": content(page)})
+        return pa.array(found, result)
+
+    read_once = _evaluate_once(read)(_usable_html())
+    return pages.withColumn("page", read_once).drop("html").select("*", "page.hrefs", F.col("page.content").alias(name)).drop("page")
+
+
+def extract_words(pages: DataFrame) -> DataFrame:
+    """Add ``hrefs`` and ``words``: how often each word occurs in the text of the container."""
+    kind = pa.map_(pa.string(), pa.int64())
+    return _extract_with(pages, "words", "map<string,bigint>", kind, lambda page: list(count_words(page.text).items()))
+
+
+def extract_link_texts(pages: DataFrame) -> DataFrame:
+    """Add ``hrefs`` and ``phrases``: the text of each of these links."""
+    return _extract_with(
+        pages, "phrases", "array<string>", pa.list_(pa.string()), lambda page: [link_phrase(link.text) for link in page.links]
+    )
