@@ -27,6 +27,9 @@ NAME_PATTERN = r"^[^~]+$"
 # A percent sign that does not start a two-digit hex escape.
 MALFORMED_ESCAPE = r"%(?![0-9A-Fa-f]{2})"
 
+# A full address: "//host", or a scheme such as "https:".
+EXTERNAL = r"^[ \t\n\f\r]*(//|[A-Za-z][A-Za-z0-9+.-]*:)"
+
 # Rejection reasons, in the order in which they are tested; the first one wins.
 NO_SEPARATOR = "no_separator"
 BAD_NAME = "bad_name"
@@ -48,6 +51,11 @@ def has_malformed_escape(href) -> Column:
     return _col(href).rlike(MALFORMED_ESCAPE)
 
 
+def is_external(href) -> Column:
+    """True when the href names a host or a scheme, so that it leaves the wiki."""
+    return _col(href).rlike(EXTERNAL)
+
+
 def url_decode(href) -> Column:
     """The decoded href, or NULL when it holds a malformed escape."""
     h = _col(href)

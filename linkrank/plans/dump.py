@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from linkrank.functions.links import (
     has_malformed_escape,
     header_target,
+    is_external,
     link_target,
     url_decode,
 )
@@ -207,6 +208,20 @@ def page_link_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def dump_link_census(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dump file, what the body hrefs look like, to notice when an export changes how it writes links."""
+    parsed = extract_links(named_records(_lines(spark, tables_dir)))
+    count = lambda test: F.coalesce(F.sum(F.size(F.filter("hrefs", test))), F.lit(0)).cast("long")
+    return parsed.withColumn("hrefs", F.coalesce("hrefs", empty_links())).groupBy("dump_file").agg(
+        F.count(F.when(F.col("error").isNull(), F.lit(1))).alias("n_records"),
+        F.sum(F.size("hrefs")).cast("long").alias("n_hrefs"),
+        count(lambda h: link_target(url_decode(h)).isNotNull()).alias("n_resolved"),
+        count(is_external).alias("n_external"),
+        count(lambda h: F.contains(h, F.lit("#"))).alias("n_fragment"),
+        count(has_malformed_escape).alias("n_bad_escape"),
+    )
+
+
 def _rejects(lines: DataFrame) -> DataFrame:
     parsed = parse_records(lines, LENIENT)
     _, rejected = split_accepted(parsed)
@@ -278,10 +293,9 @@ def merge_duplicate_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def red_link_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Nodes without an accepted record, with the number of pages whose list names them."""
-    accepted, _ = split_accepted(parse_records(_lines(spark, tables_dir), LENIENT))
-    nodes = merged_nodes(accepted.select("node_id", "links"))
+def wanted_pages(accepted: DataFrame) -> DataFrame:
+    """``node_id, n_referrers``: names that accepted records (``node_id, links``) link to but none of them has."""
+    nodes = merged_nodes(accepted)
     # Each node names itself once and each of its targets once, so the pages are parsed once.
     itself = F.array(F.struct(F.col("node_id"), F.col("is_page"), F.lit(0).alias("referrers")))
     named = F.transform(
@@ -293,6 +307,12 @@ def red_link_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counted.where(~F.col("is_page")).select("node_id", "n_referrers")
 
 
+def red_link_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nodes without an accepted record, with the number of pages whose list names them."""
+    accepted, _ = split_accepted(parse_records(_lines(spark, tables_dir), LENIENT))
+    return wanted_pages(accepted.select("node_id", "links"))
+
+
 # ---------------------------------------------------------------- ranking jobs
 
 
@@ -362,6 +382,18 @@ def rank_sources_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return a.join(b, "node_id", "full").select("node_id", "dump_pos", "feed_pos", "dump_rank", "feed_rank")
 
 
+def top_k_rank_diff_between_modes(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """The ``k`` best pages of lenient and of strict extraction side by side, to see what the XHTML rule costs."""
+    ranks = {mode: ranks_of(_dump_state(spark, tables_dir, mode=mode)) for mode in (LENIENT, STRICT)}
+    best = {mode: top_k_ranks(r, k).select("node_id", F.col("pos").alias(f"{mode}_pos")) for mode, r in ranks.items()}
+    found = best[LENIENT].join(best[STRICT], "node_id", "full")
+    for mode, r in ranks.items():
+        # At most 2 k names are looked up among all ranks.
+        listed = r.join(F.broadcast(found.select("node_id")), "node_id", "left_semi")
+        found = found.join(listed.select("node_id", F.col("rank").alias(f"{mode}_rank")), "node_id", "left")
+    return found.select("node_id", "lenient_pos", "strict_pos", "lenient_rank", "strict_rank")
+
+
 def rank_dump_convergence_report(spark: SparkSession, tables_dir: str, iterations: int = 30) -> DataFrame:
     """Per step of the dump ranking: the dangling mass it used and the L1 change it made.
 

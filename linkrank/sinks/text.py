@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions.links import rank_text
+from linkrank.sinks.epochs import hadoop_fs
 
 TOP_K_FOLDER = "TopKRanks"
 ALL_RANKS_FOLDER = "AllRanks"
@@ -30,6 +31,13 @@ def refuse_existing(spark: SparkSession, out: str) -> None:
             raise FileExistsError(path)
 
 
+def refuse_existing_folder(spark: SparkSession, out: str) -> None:
+    """Raises FileExistsError when there is anything at ``out``."""
+    fs, path = hadoop_fs(spark, out)
+    if fs.exists(path):
+        raise FileExistsError(out)
+
+
 def write_top_ranks(top: DataFrame, out: str, mode: str = "errorifexists") -> str:
     """Write ``out/TopKRanks`` as exactly one part file of lines, best first.
 
