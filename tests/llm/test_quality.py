@@ -70,6 +70,12 @@ def test_rule_statistics_and_forest(spark):
     assert statistics.mean(kept for i, kept in bad.items() if not i % 4) < 0.2
 
 
+def test_verdicts_do_not_depend_on_partitions(spark):
+    docs, labels, _ = corpus(spark)
+    verdicts = [sorted((str(r.doc_id), str(r.text), r.anomaly, r.kept) for r in outliers.judge(docs.repartition(n), labels.repartition(n)).collect()) for n in (1, 3, 8)]
+    assert verdicts[0] == verdicts[1] == verdicts[2]
+
+
 def test_forest_without_labels_keeps_what_passes_the_rules(spark):
     docs, labels, _ = corpus(spark, 40)
     assert all(r.kept != r.base_failed for r in outliers.judge(docs, labels.limit(0)).collect())
