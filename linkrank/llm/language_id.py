@@ -123,10 +123,11 @@ class ByteNetwork:
 def fit(docs: DataFrame) -> ByteNetwork | None:
     """A network of the languages in ``docs`` (``text, lang``)."""
     marked = docs.where("lang IS NOT NULL AND length(text) > 0")
-    counts = {r.lang: r["count"] for r in marked.groupBy("lang").count().orderBy("lang").collect()}
+    texts = F.approx_count_distinct(F.xxhash64("text"), 0.02)
+    counts = {r.lang: max(r.n, 1) for r in marked.groupBy("lang").agg(texts.alias("n")).orderBy("lang").collect()}
     if not counts:
         return None
-    # A hash of the text draws a share of each language before the rest is sorted away.
+    # A hash of the text draws a share of each language's different texts; copies come in together and then count once.
     share = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, int(min(1.0, SAMPLE / n) * (1 << 40)))))
     order = F.pmod(F.xxhash64("text"), F.lit(1 << 40))
     drawn = marked.where(order <= F.element_at(share, F.col("lang"))).withColumn("order", order)
@@ -147,7 +148,8 @@ def fit(docs: DataFrame) -> ByteNetwork | None:
                 )
 
     drawn = drawn.select("lang", "text", "order").mapInArrow(cut, "lang string, bytes binary, order long")
-    rows = drawn.orderBy("order", "bytes").limit(2 * SAMPLE * len(counts)).collect()
+    drawn = drawn.groupBy("lang", "order").agg(F.min("bytes").alias("bytes"))
+    rows = drawn.orderBy("order", "bytes", "lang").limit(2 * SAMPLE * len(counts)).collect()
     network = ByteNetwork(list(counts))
     x = np.frombuffer(b"".join(r.bytes for r in rows), np.uint8).reshape(-1, WINDOW)
     network.train(x, np.array([network.labels.index(r.lang) for r in rows]))

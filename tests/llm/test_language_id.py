@@ -28,6 +28,17 @@ def test_held_out_languages(spark):
     assert statistics.mean(by_id[i] == lang for i, _, lang in rows) > 0.97
 
 
+def test_copies_of_one_text_push_out_no_language(spark):
+    schema = "doc_id long, text string, lang string"
+    docs = spark.createDataFrame(made_up(400, 1), schema)
+    rows = made_up(150, 2)
+    for text in ("kalo mitune " * 9, "tune loka " * 9, "mi " * 40):
+        copies = spark.range(40_000).selectExpr("id + 1000 AS doc_id", f"'{text}' AS text", "'aa' AS lang")
+        found = {r.doc_id: r.lang_pred for r in identify(spark.createDataFrame(rows, schema), fit(docs.union(copies))).collect()}
+        for lang in SYLLABLES:
+            assert statistics.mean(found[i] == lang for i, _, own in rows if own == lang) > 0.95
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "text", None)], "doc_id long, text string, lang string")
     assert fit(docs) is None
