@@ -27,7 +27,7 @@ WORDS = (
     "summary support switch system table target task team template temp test text thread time title tool total track training transfer tree "
     "type union unit update upload user utils valid value version video view wait week width window word work world year"
 ).split()
-ASKS = ("token", "secret", "api_key", "apikey", "password", "passwd", "access_key", "client_secret", "auth", "credentials", "private_key")
+ASKS = ("token", "secret", "api_key", "apikey", "password", "passwd", "pass", "pwd", "access_key", "client_secret", "auth", "credentials", "private_key")
 OTHERS = ("commit", "sha256", "checksum", "digest", "etag", "revision", "id", "uuid", "file", "see", "version", "the", "and", "url", "build", "at")
 
 
@@ -42,6 +42,7 @@ def labelled_findings(n: int = 6000, seed: int = 1) -> list[tuple[str, str, str,
         lambda: "AKIA" + some(string.ascii_uppercase + string.digits, 16),
         lambda: rng.choice(["ghp_", "gho_", "glpat-", "sk_live_", "xoxb-", "npm_"]) + some(plain, rng.choice([20, 24, 36])),
         lambda: "eyJ" + some(plain, 30) + "." + some(plain, 60) + "." + some(plain, 43),
+        lambda: "-----BEGIN PRIVATE KEY-----" + some(base64, 600) + "-----END PRIVATE KEY-----",
     )
     secrets = (
         *issued,
@@ -62,8 +63,18 @@ def labelled_findings(n: int = 6000, seed: int = 1) -> list[tuple[str, str, str,
         lambda: "x" * rng.randint(8, 30) + str(rng.randint(0, 9)),
         lambda: word() + some("0123456789", rng.randint(4, 9)),
     )
+    ordinal = lambda: f"{rng.randint(1, 99)}{rng.choice(['', 'th', 's'])}"
+    compounds = (
+        lambda: "-".join([word(), ordinal(), word()]),
+        lambda: "-".join([some(string.ascii_lowercase, rng.randint(2, 8)), ordinal(), some(string.ascii_lowercase, rng.randint(3, 8))]),
+        lambda: "-".join([some(string.ascii_uppercase, rng.randint(3, 5)), ordinal(), word()]),
+    )
     found = []
-    for _ in range(n):
+    for _ in range(n // 12):  # prose, where words such as "secret" ask for nothing
+        found.append((f"{word()} the {rng.choice((*ASKS, word()))} {rng.choice(['of', 'was', 'for', ''])} ".replace("  ", " "), rng.choice(compounds)(), f" {word()}", False))
+    for _ in range(n // 40):  # a password within an address
+        found.append((f"{word()} {word()}://{word()}:", some(plain, rng.randint(10, 24)), f"@{word()}", True))
+    for _ in range(n - len(found)):
         is_secret = rng.random() < 0.5
         kind = rng.choice(secrets if is_secret else others)
         candidate = kind()

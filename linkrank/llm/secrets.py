@@ -38,10 +38,15 @@ REPLACEMENT = "<secret>"
 _INSIDE = set(b"_-+/.") | {b for b in range(128) if chr(b).isalnum()}
 _SEPARATORS = bytes(set(range(256)) - _INSIDE)
 _DICTIONARY = re.compile("|".join(sorted({*WORDS, *ASKS}, key=len, reverse=True)))
-_ASKS = re.compile("|".join(re.escape(a).replace("_", "[_ -]?") for a in ASKS))
+#: Whole words, or parts of names such as DB_PASSWORD; "author" does not ask for anything.
+_ASKS = re.compile(rf"(?<![a-z])(?:{'|'.join(re.escape(a).replace('_', '[_ -]?') for a in ASKS)})s?(?![a-z])")
+#: Parts of compounds such as "mid-20th-century" and "covid-19-related".
+_PLAIN = re.compile(r"[a-z]+|[0-9]+(?:st|nd|rd|th|s)?")
+#: A private key in its usual frame is one finding, whatever its lines look like.
+_KEY_BLOCK = re.compile(rb"-----BEGIN ([A-Z ]*PRIVATE KEY)-----[^-]*(?:-{1,4}[^-]+)*-----END \1-----")
 _OTHERS = re.compile(rf"\b(?:{'|'.join(OTHERS)})\b")
 #: Forms that issuers give their tokens, so that they can be told without any word beside them.
-_ISSUED = re.compile(r"(?:akia|asia)[a-z0-9]{16}|(?:gh[opsur]_|glpat-|[sr]k_live_|xox[abeprs]-|npm_)[a-z0-9_-]{16,}|eyj[\w-]{8,}\.[\w-]{8,}\.[\w-]{8,}")
+_ISSUED = re.compile(r"(?s:-----begin .*)|(?:akia|asia)[a-z0-9]{16}|(?:gh[opsur]_|glpat-|[sr]k_live_|xox[abeprs]-|npm_)[a-z0-9_-]{16,}|eyj[\w-]{8,}\.[\w-]{8,}\.[\w-]{8,}")
 _KINDS = str.maketrans({chr(b): "d" if chr(b).isdigit() else "u" if chr(b).isupper() else "l" if chr(b).islower() else "-" for b in range(128)})
 
 
@@ -50,6 +55,7 @@ def features(before: str, candidate: str, after: str) -> list[float]:
     kinds = candidate.translate(_KINDS)
     entropy = -sum(c / n * math.log2(c / n) for c in Counter(low).values())
     near = " ".join(re.sub(r"[^a-z0-9_]+", " ", before.lower()).split()[-2:])
+    parts = [part for part in re.split(r"[-_/.+=]+", low) if part]
     return [
         n,
         sum(a != b for a, b in zip(kinds, kinds[1:], strict=False)) / n,
@@ -64,6 +70,8 @@ def features(before: str, candidate: str, after: str) -> list[float]:
         float(bool(re.search(r"[=:]\W*$", before))),
         float(after[:1] in ("'", '"')),
         float(bool(_ISSUED.fullmatch(low.rstrip(".")))),
+        sum(bool(_PLAIN.fullmatch(part)) for part in parts) / max(len(parts), 1) if len(parts) > 1 else 0.0,
+        float(after[:1] == "@" and bool(re.search(r"://[^\s/:@]*:$", before))),
     ]
 
 
@@ -135,6 +143,15 @@ def _padded(texts: Texts, stop: np.ndarray) -> np.ndarray:
     return np.where(goes_on, stop, to)
 
 
+def _key_blocks(texts: Texts) -> list[tuple[int, int, int]]:
+    """Row, first and last + 1 byte of each framed private key."""
+    data = texts.data.tobytes()
+    if b"PRIVATE KEY-----" not in data:
+        return []
+    found = [(int(np.searchsorted(texts.offsets, m.start(), "right")) - 1, m.start(), m.end()) for m in _KEY_BLOCK.finditer(data)]
+    return [(row, a, b) for row, a, b in found if b <= texts.offsets[row + 1]]
+
+
 def _candidates(column: pa.Array) -> Iterator[tuple[int, int, int, list[float]]]:
     """Row, first and last + 1 byte, and features of each candidate in a text column."""
     splitter = Splitter(_SEPARATORS)
@@ -150,7 +167,11 @@ def _candidates(column: pa.Array) -> Iterator[tuple[int, int, int, list[float]]]
             total = np.concatenate([[0], np.cumsum(kind[texts.data])])
             mixed = total[stop] > total[start]
             start, stop, rows = start[mixed], stop[mixed], rows[mixed]
-        for row, a, b in zip(rows.tolist(), start.tolist(), stop.tolist(), strict=True):
+        spans = list(zip(rows.tolist(), start.tolist(), stop.tolist(), strict=True))
+        if blocks := _key_blocks(texts):
+            inside = lambda a: any(first <= a < last for _, first, last in blocks)
+            spans = sorted([*blocks, *(span for span in spans if not inside(span[1]))], key=lambda span: span[1])
+        for row, a, b in spans:
             first, last = int(texts.offsets[row]), int(texts.offsets[row + 1])
             before, candidate, after = (bytes(texts.data[i:j]).decode(errors="replace") for i, j in ((max(first, a - NEAR), a), (a, b), (b, min(last, b + 8))))
             yield texts.first + row, a - first, b - first, features(before, candidate, after)
