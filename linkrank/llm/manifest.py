@@ -6,10 +6,10 @@ each group has one subroot. The subroots form a tree of their own, whose top is
 the root. A row's proof is the digests of its siblings from leaf to root: with
 it, anyone who trusts the root can check one row without the table.
 
-A level is built by equijoins of the nodes with themselves. The first of a run
-finds its siblings at its own number plus 1, 2, ... (for pairs that is the number
-XOR 1), and then stands for the run and gives the parent. Each node is shuffled
-once per level, and levels shrink by ``arity``. Rows travel as digests only.
+A level is built by an equijoin of its nodes with themselves. Each node computes the
+number of its first sibling: its own less its slot in the run (for pairs that is the
+number XOR 1). The first of a run so meets its siblings and gives the parent. Each node
+is shuffled once per level, and levels shrink by ``arity``. Rows travel as digests only.
 
 Groups and values may be null; null groups come first. Rows that are equal in
 group and order are put in order by their leaves, so repeated rows always give
@@ -55,7 +55,7 @@ def _numbered(rows: DataFrame, *order: str) -> DataFrame:
     starts = counts.select(
         "part", "task", (before - F.col("first")).alias("shift"), F.sum("n").over(Window.partitionBy("part")).alias("total")
     )
-    dealt = dealt.withColumn("task", task).join(starts, ["part", "task"])
+    dealt = dealt.withColumn("task", task).join(stored(starts, "manifest-starts"), ["part", "task"])
     return dealt.withColumn("at", F.col("place") + F.col("shift")).drop("place", "shift", "task")
 
 
@@ -65,15 +65,15 @@ def _levels(nodes: DataFrame, arity: int) -> list[DataFrame]:
     most = nodes.agg(F.max("total")).first()[0] or 0
     while most > 1:
         slot, inner = F.col("at") % arity, nodes.where("total > 1")
-        runs = inner.where(slot == 0).select("part", "at", "total", F.col("digest").alias("d0"))
-        for k in range(1, arity):
-            siblings = inner.where(slot == k).select("part", (F.col("at") - k).alias("at"), F.col("digest").alias(f"d{k}"))
-            runs = runs.join(siblings, ["part", "at"], "left")
+        first = inner.where(slot == 0).select("part", "at", "total", F.col("digest").alias("own"))
+        others = inner.where(slot > 0).select("part", (F.col("at") - slot).alias("at"), F.struct(slot.alias("slot"), "digest").alias("sibling"))
+        # The join deals all nodes of a run to one task, so that they are gathered there, ``arity`` at most.
+        runs = first.join(others, ["part", "at"], "left").groupBy("part", "at", "total", "own").agg(F.collect_list("sibling").alias("others"))
         parents = runs.select(
             "part",
             F.floor(F.col("at") / arity).alias("at"),
             F.ceil(F.col("total") / arity).alias("total"),
-            F.array_compact(F.array(*(f"d{k}" for k in range(arity)))).alias("run"),
+            F.concat(F.array("own"), F.array_sort("others")["digest"]).alias("run"),
         )
         nodes = stored(parents.withColumn("digest", digest(F.array_join("run", ""))), "manifest-level")
         levels.append(nodes)
@@ -119,6 +119,7 @@ def with_proofs(rows: DataFrame, group: str, order: str, leaf: str = "leaf", ari
     no_proof = F.array().cast("array<struct<before:string,after:string>>")
     tops = _with_proofs(subroots, upper, root.select("part", F.col("digest").alias("roots"), no_proof.alias("proof")), arity)
     tops = tops.select(F.col("group").alias("part"), F.struct(F.col("digest").alias("subroot"), F.col("roots").alias("root")).alias("roots"), "proof")
+    tops = stored(tops, "manifest-tops")
     proven = _with_proofs(leaves, levels, tops, arity)
     return proven.select(*(row[c].alias(c) for c in columns), "roots.subroot", "roots.root", "proof")
 
