@@ -5,11 +5,11 @@ counts once Spark's committer has written its ``_SUCCESS`` marker, so a write
 cut short by a failure is ignored, and a replayed epoch that is already
 committed is skipped: the sink is idempotent, which together with the stream's
 checkpoint gives exactly-once output. Every attempt writes a fresh folder, so
-nothing is overwritten or deleted; old epochs of a replaced table stay until
-an operator removes them.
+nothing is overwritten or deleted.
 
-``mode='append'``: the table is the union of all committed epochs.
-``mode='replace'``: the table is the newest committed epoch (copy-on-write).
+The table is the union of all committed epochs. Rows that change are written
+again with the epoch as their ``version``, and :func:`newest_versions` gives the
+current ones, so a batch writes what it changes and never the rest of the table.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _EPOCH_DIR = re.compile(r"^epoch=(\d+)-[0-9a-f]+$")
@@ -43,13 +44,10 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 class EpochTable:
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, mode: str = "append"):
-        if mode not in ("append", "replace"):
-            raise ValueError("mode must be 'append' or 'replace'")
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self.mode = mode
 
     def committed_epochs(self) -> dict[int, str]:
         found: dict[int, str] = {}
@@ -71,6 +69,14 @@ class EpochTable:
         epochs = self.committed_epochs()
         if not epochs:
             return self.spark.createDataFrame([], self.schema)
-        if self.mode == "replace":
-            return self.spark.read.schema(self.schema).parquet(epochs[max(epochs)])
         return self.spark.read.schema(self.schema).parquet(*[epochs[e] for e in sorted(epochs)])
+
+
+def newest_versions(rows: DataFrame, *keys: str, version: str = "version") -> DataFrame:
+    """The row with the greatest ``version`` for each key, without that column.
+
+    Tasks reduce their own rows first, so a key with very many versions is not gathered.
+    """
+    others = [c for c in rows.columns if c not in (*keys, version)]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), version).alias("newest"))
+    return newest.select(*keys, *(f"newest.{c}" for c in others))

@@ -12,6 +12,7 @@ from linkrank.operators.graph import graph_from_edges
 from linkrank.session import work_dir
 from linkrank.sinks.epochs import EpochTable
 from linkrank.streaming.sources import for_each_epoch, run_available, table_stream
+from linkrank.streaming.updates import keep_newest
 
 HUB_PAGE = "Main_Portal_5e0b"  # the wiki's main portal, the feed's best-linked page
 PAGE_STATE_SCHEMA = "page STRING, rejected BOOLEAN, targets ARRAY<STRING>"
@@ -21,7 +22,7 @@ def maintain_page_links(spark: SparkSession, anchors: DataFrame, table_dir: str,
     """Keep, per crawled page, whether it is rejected and its distinct resolved body targets.
 
     An update-mode aggregation by page holds the running state; each
-    micro-batch replaces the touched pages' rows in an epoch-committed table.
+    micro-batch adds the new rows of the pages it touches to an epoch-committed table.
     A page whose bad escape arrives late becomes rejected, which removes its
     links from the graph built from the table.
     """
@@ -31,16 +32,7 @@ def maintain_page_links(spark: SparkSession, anchors: DataFrame, table_dir: str,
         F.coalesce(F.bool_or(body & has_malformed_escape("href")), F.lit(False)).alias("rejected"),
         F.collect_set(F.when(body & (target != F.col("page")), target)).alias("targets"),
     )
-    table = EpochTable(spark, table_dir, PAGE_STATE_SCHEMA, mode="replace")
-
-    def merge(batch: DataFrame, epoch: int) -> None:
-        if epoch in table.committed_epochs():
-            return
-        kept = table.read().join(batch.select("page"), "page", "left_anti")
-        table.write(kept.unionByName(batch.select("page", "rejected", "targets")), epoch)
-
-    run_available(per_page.writeStream.outputMode("update").foreachBatch(for_each_epoch(merge)), checkpoint)
-    return table.read()
+    return keep_newest(spark, per_page, ["page"], PAGE_STATE_SCHEMA, table_dir, checkpoint)
 
 
 def graph_from_page_links(page_links: DataFrame):
@@ -69,16 +61,16 @@ def stream_hub_mentions_per_day(spark: SparkSession, tables_dir: str) -> DataFra
     root = work_dir(spark, "hub-mentions")
     hub_links = EpochTable(spark, f"{root}/hub_links", "anchor_id BIGINT, page STRING, day DATE")
     rejected = EpochTable(spark, f"{root}/rejected", "page STRING")
-    anchors = table_stream(spark, tables_dir, "anchors").dropDuplicates(["anchor_id"])
+    to_hub = (link_target(url_decode("href")) == F.lit(HUB_PAGE)) & (F.col("page") != F.lit(HUB_PAGE))
+    # Only anchors that count are remembered by the stream.
+    anchors = table_stream(spark, tables_dir, "anchors").where(is_body_anchor(BODY_CONTAINER)).select(
+        "anchor_id", "page", utc_date("seen_at").alias("day"), to_hub.alias("to_hub"), has_malformed_escape("href").alias("malformed")
+    )
+    anchors = anchors.where("to_hub OR malformed").dropDuplicates(["anchor_id"])
 
     def route(batch: DataFrame, epoch: int) -> None:
-        body = batch.where(is_body_anchor(BODY_CONTAINER))
-        hub_links.write(
-            body.where((link_target(url_decode("href")) == F.lit(HUB_PAGE)) & (F.col("page") != F.lit(HUB_PAGE)))
-            .select("anchor_id", "page", utc_date("seen_at").alias("day")),
-            epoch,
-        )
-        rejected.write(body.where(has_malformed_escape("href")).select("page").distinct(), epoch)
+        hub_links.write(batch.where("to_hub").select("anchor_id", "page", "day"), epoch)
+        rejected.write(batch.where("malformed").select("page").distinct(), epoch)
 
     run_available(anchors.writeStream.foreachBatch(for_each_epoch(route)), f"{root}/checkpoint")
     links = hub_links.read().join(rejected.read().distinct(), "page", "left_anti")

@@ -19,7 +19,7 @@ from linkrank.functions.text import utc_date
 from linkrank.operators.extract import extract_links
 from linkrank.operators.links import REJECT_PAGE, decode_links, record_links
 from linkrank.session import work_dir
-from linkrank.sinks.epochs import EpochTable
+from linkrank.sinks.epochs import EpochTable, newest_versions
 from linkrank.streaming.sources import for_each_epoch, run_available, table_stream
 
 NO_HTML = "no_html"
@@ -67,27 +67,21 @@ def latest_per_page(events: DataFrame) -> DataFrame:
 
 
 def upsert_page_state(spark: SparkSession, updates: DataFrame, table_dir: str, checkpoint: str) -> DataFrame:
-    """Merge each micro-batch into a page table keyed by ``page``; returns every page's latest event.
+    """Keep the events of a page table up to date; returns every page's latest event.
 
-    An older event never overwrites a newer one and a repeated event changes
-    nothing, because each merge keeps the maximum of ``(edited_at,
-    update_id)`` per page; deletes are kept as tombstones so that a late,
-    older edit cannot bring a deleted page back. No stream state is needed.
+    A micro-batch adds the latest event of each page it names and leaves the rest of
+    the table alone. The latest is that with the greatest ``(edited_at, update_id)``,
+    so an older event never hides a newer one, and a repeated event changes nothing;
+    deletes are kept, so that a late, older edit cannot bring a deleted page back. No
+    stream state is needed.
     """
-    table = EpochTable(spark, table_dir, STATE_SCHEMA, mode="replace")
+    table = EpochTable(spark, table_dir, STATE_SCHEMA)
 
-    def merge(batch: DataFrame, epoch: int) -> None:
-        if epoch in table.committed_epochs():
-            return
-        fresh = latest_per_page(batch)
-        current = table.read()
-        touched = fresh.select("page")
-        untouched = current.join(touched, "page", "left_anti")
-        merged = latest_per_page(current.join(touched, "page", "left_semi").unionByName(fresh))
-        table.write(untouched.unionByName(merged), epoch)
+    def add(batch: DataFrame, epoch: int) -> None:
+        table.write(latest_per_page(batch), epoch)
 
-    run_available(updates.writeStream.foreachBatch(for_each_epoch(merge)), checkpoint)
-    return table.read()
+    run_available(updates.writeStream.foreachBatch(add), checkpoint)
+    return latest_per_page(table.read())
 
 
 def page_state(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,18 +97,15 @@ def stream_page_state_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- hourly counts
 
 
-def _upsert_by_key(spark: SparkSession, aggregated: DataFrame, keys: list[str], schema: str, table_dir: str, checkpoint: str):
-    """Write an update-mode aggregation into a table keyed by ``keys`` (rows replaced by key)."""
-    table = EpochTable(spark, table_dir, schema, mode="replace")
+def keep_newest(spark: SparkSession, aggregated: DataFrame, keys: list[str], schema: str, table_dir: str, checkpoint: str):
+    """Write an update-mode aggregation into a table keyed by ``keys``; returns its current rows."""
+    table = EpochTable(spark, table_dir, f"{schema}, version BIGINT")
 
-    def merge(batch: DataFrame, epoch: int) -> None:
-        if epoch in table.committed_epochs():
-            return
-        kept = table.read().join(batch.select(*keys), keys, "left_anti")
-        table.write(kept.unionByName(batch.select(*kept.columns)), epoch)
+    def add(batch: DataFrame, epoch: int) -> None:
+        table.write(batch.withColumn("version", F.lit(epoch).cast("long")), epoch)
 
-    run_available(aggregated.writeStream.outputMode("update").foreachBatch(for_each_epoch(merge)), checkpoint)
-    return table.read()
+    run_available(aggregated.writeStream.outputMode("update").foreachBatch(add), checkpoint)
+    return newest_versions(table.read(), *keys)
 
 
 def stream_edits_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,7 +121,7 @@ def stream_edits_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
     )
     schema = "window_start TIMESTAMP, page STRING, n_edits BIGINT, n_deletes BIGINT"
-    table = _upsert_by_key(spark, per_page, ["window_start", "page"], schema, f"{root}/hour_pages", f"{root}/checkpoint")
+    table = keep_newest(spark, per_page, ["window_start", "page"], schema, f"{root}/hour_pages", f"{root}/checkpoint")
     return table.groupBy("window_start").agg(
         F.sum("n_edits").cast("long").alias("n_edits"),
         F.sum("n_deletes").cast("long").alias("n_deletes"),
@@ -177,7 +168,7 @@ def stream_late_update_report(spark: SparkSession, tables_dir: str) -> DataFrame
         )
     )
     schema = "day DATE, n_events BIGINT, n_late BIGINT, max_delay_seconds BIGINT"
-    return _upsert_by_key(spark, daily, ["day"], schema, f"{root}/days", f"{root}/checkpoint")
+    return keep_newest(spark, daily, ["day"], schema, f"{root}/days", f"{root}/checkpoint")
 
 
 # ---------------------------------------------------------------- edits through the link rules
