@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import Graph
-from linkrank.operators.rank import checkpoint_table, loop_partitions, shuffle_width
-from linkrank.session import checkpoint_dir
+from linkrank.operators.rank import loop_partitions, shuffle_width
+from linkrank.session import checkpoint_dir, kept_table
 
 
 def _undirected_pairs(edges: DataFrame) -> DataFrame:
@@ -81,6 +81,15 @@ def weakly_connected_components(graph: Graph) -> DataFrame:
     return labelled.join(sizes, "component").select("node_id", "component", "component_size")
 
 
+def _step(df: DataFrame) -> DataFrame:
+    """One step of a traversal as a table of its own.
+
+    Joins between such tables are planned while they run: a small side is
+    broadcast, and the links of a hot node are split over several tasks.
+    """
+    return kept_table(df, "traversal")
+
+
 def _propagate_min(labels: DataFrame, edges: DataFrame) -> DataFrame:
     """Forward min-label propagation to a fixed point; ``labels``: ``node_id, label``."""
     while True:
@@ -90,7 +99,7 @@ def _propagate_min(labels: DataFrame, edges: DataFrame) -> DataFrame:
             "node_id", F.least("label", F.coalesce("l", "label")).alias("label"),
             (F.col("l") < F.col("label")).alias("changed"),
         )
-        nxt = checkpoint_table(nxt)
+        nxt = _step(nxt)
         if nxt.where(F.col("changed")).limit(1).count() == 0:
             return nxt.select("node_id", "label")
         labels = nxt.select("node_id", "label")
@@ -114,9 +123,8 @@ def strongly_connected_components(graph: Graph) -> DataFrame:
 
 def _strongly_connected_components(graph: Graph) -> DataFrame:
     spark = graph.nodes.sparkSession
-    checkpoint_dir(spark)
-    nodes = checkpoint_table(graph.nodes.select("node_id"))
-    edges = checkpoint_table(graph.edges.select("src", "dst"))
+    nodes = _step(graph.nodes.select("node_id"))
+    edges = _step(graph.edges.select("src", "dst"))
     found = None
     while nodes.limit(1).count():
         # Trim: a node with no remaining in-link or no remaining out-link is a
@@ -124,11 +132,11 @@ def _strongly_connected_components(graph: Graph) -> DataFrame:
         has_out = edges.select(F.col("src").alias("node_id"))
         has_in = edges.select(F.col("dst").alias("node_id"))
         kept = nodes.join(has_out, "node_id", "left_semi").join(has_in, "node_id", "left_semi")
-        trivial = checkpoint_table(nodes.join(kept, "node_id", "left_anti").select("node_id", F.col("node_id").alias("colour")))
+        trivial = _step(nodes.join(kept, "node_id", "left_anti").select("node_id", F.col("node_id").alias("colour")))
         if trivial.limit(1).count():
-            found = trivial if found is None else checkpoint_table(found.unionByName(trivial))
-            nodes = checkpoint_table(nodes.join(trivial, "node_id", "left_anti"))
-            edges = checkpoint_table(
+            found = trivial if found is None else _step(found.unionByName(trivial))
+            nodes = _step(nodes.join(trivial, "node_id", "left_anti"))
+            edges = _step(
                 edges.join(trivial.select(F.col("node_id").alias("src")), "src", "left_anti").join(
                     trivial.select(F.col("node_id").alias("dst")), "dst", "left_anti"
                 )
@@ -139,23 +147,23 @@ def _strongly_connected_components(graph: Graph) -> DataFrame:
         coloured = edges.join(colour.select(F.col("node_id").alias("src"), F.col("label").alias("cs")), "src").join(
             colour.select(F.col("node_id").alias("dst"), F.col("label").alias("cd")), "dst"
         )
-        inside = checkpoint_table(coloured.where(F.col("cs") == F.col("cd")).select(
+        inside = _step(coloured.where(F.col("cs") == F.col("cd")).select(
             F.col("dst").alias("src"), F.col("src").alias("dst"), F.col("cs").alias("colour")
         ))
         # Backward closure from each colour's root, staying inside the colour.
-        reached = checkpoint_table(colour.where(F.col("node_id") == F.col("label")).select("node_id", F.col("label").alias("colour")))
+        reached = _step(colour.where(F.col("node_id") == F.col("label")).select("node_id", F.col("label").alias("colour")))
         while True:
             step = inside.join(reached.select(F.col("node_id").alias("src"), "colour"), ["src", "colour"]).select(
                 F.col("dst").alias("node_id"), "colour"
             )
             new = step.join(reached, "node_id", "left_anti").distinct()
-            new = checkpoint_table(new)
+            new = _step(new)
             if new.limit(1).count() == 0:
                 break
-            reached = checkpoint_table(reached.unionByName(new))
-        found = reached if found is None else checkpoint_table(found.unionByName(reached))
-        nodes = checkpoint_table(nodes.join(reached, "node_id", "left_anti"))
-        edges = checkpoint_table(
+            reached = _step(reached.unionByName(new))
+        found = reached if found is None else _step(found.unionByName(reached))
+        nodes = _step(nodes.join(reached, "node_id", "left_anti"))
+        edges = _step(
             edges.join(reached.select(F.col("node_id").alias("src")), "src", "left_anti").join(
                 reached.select(F.col("node_id").alias("dst")), "dst", "left_anti"
             )
@@ -179,10 +187,8 @@ def hops_from(graph: Graph, source: str) -> DataFrame:
 
 
 def _hops_from(graph: Graph, source: str) -> DataFrame:
-    spark = graph.nodes.sparkSession
-    checkpoint_dir(spark)
-    edges = graph.edges.select("src", "dst")
-    seen = checkpoint_table(graph.nodes.where(F.col("node_id") == F.lit(source)).select("node_id", F.lit(0).alias("hops")))
+    edges = _step(graph.edges.select("src", "dst"))
+    seen = _step(graph.nodes.where(F.col("node_id") == F.lit(source)).select("node_id", F.lit(0).alias("hops")))
     frontier = seen
     hops = 0
     while frontier.limit(1).count():
@@ -195,6 +201,6 @@ def _hops_from(graph: Graph, source: str) -> DataFrame:
             .join(seen, "node_id", "left_anti")
             .select("node_id", F.lit(hops).alias("hops"))
         )
-        frontier = checkpoint_table(nxt)
-        seen = checkpoint_table(seen.unionByName(frontier))
+        frontier = _step(nxt)
+        seen = _step(seen.unionByName(frontier))
     return seen
