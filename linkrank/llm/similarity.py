@@ -16,6 +16,11 @@ sets of ``size``-word shingles. The join reads an inverted index of shingles:
   of these takes over its answer to "which component", and sets with the same
   answer need no comparison with one another. Only sets of one list whose
   answers still differ are compared in a second pass.
+* In that pass, the sets of a long list are described by how they differ from
+  its hub, a set that many others link with. Two sets differ by what only one of
+  their differences holds, so two that are further from the hub than a link
+  reaches can only link if they share much of these differences. An index of the
+  differences finds such pairs; the many that merely resemble the hub never meet.
 
 What is left of the pairs is checked on fixed-rate parity sketches, which bound
 the symmetric difference from below, and then on the whole sets. No bound drops
@@ -52,6 +57,8 @@ FILTER_BITS = 1 << 23
 MET = 1 << 18
 #: Parts into which the list of a frequent shingle is dealt.
 PARTS = 32
+#: Lists of more sets than this, with answers that differ, are compared by way of a hub.
+LONG_LIST = 64
 #: With so many sets met earlier in a list is each set compared besides its leader.
 OTHERS = 1
 
@@ -250,6 +257,12 @@ def _sets(docs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
     return docs.select(F.xxhash64("text").alias("text_hash"), "text").mapInArrow(sets, "node long, shingles array<long>")
 
 
+def _whole_sets(ends: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """``node, shingles`` of the nodes in ``ends`` (``node, text_hash``, distinct)."""
+    sets = _sets(docs, ends.select("text_hash"), size).join(ends.select("node"), "node", "left_semi")
+    return stored(sets.groupBy("node").agg(F.first("shingles").alias("shingles")), "sets")
+
+
 def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, threshold: int) -> DataFrame:
     """Those of the candidate pairs (``u, v``) whose whole sets link, as ``u < v``."""
     side = lambda name: nodes.select(F.col("node").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("n", "text_hash", "sketch")))
@@ -259,14 +272,51 @@ def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, thre
     near = stored(near.select("u", "v", "text_hash_u", "text_hash_v"), "near-pairs")
     ends = near.select(F.explode(F.array(F.struct(F.col("u").alias("node"), F.col("text_hash_u").alias("text_hash")),
                                          F.struct(F.col("v").alias("node"), F.col("text_hash_v").alias("text_hash"))))).select("col.*").distinct()
-    sets = _sets(docs, ends.select("text_hash"), size).join(ends.select("node"), "node", "left_semi")
-    sets = stored(sets.groupBy("node").agg(F.first("shingles").alias("shingles")), "sets")
+    sets = _whole_sets(ends, docs, size)
     both = near.select("u", "v").join(sets.select(F.col("node").alias("u"), F.col("shingles").alias("a")), "u")
     both = both.join(sets.select(F.col("node").alias("v"), F.col("shingles").alias("b")), "v")
     shared = F.size(F.array_intersect("a", "b"))
     return both.where(100 * shared >= threshold * (F.size("a") + F.size("b") - shared)).select("u", "v")
 
 
+def _differences(listed: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, threshold: int) -> DataFrame:
+    """How sets differ from their hubs: ``listed`` (``hub, node, n, root``, distinct) with ``hub_n, gap, apart, linked``.
+
+    ``apart`` holds what only one of the two sets has, the hub's own last, ``gap`` is its
+    length, and ``linked`` tells whether the set links with the hub. Sets that differ from
+    the hub by more shingles than they have are left out.
+    """
+    ends = listed.select("node").union(listed.select("hub")).distinct().join(nodes.select("node", "text_hash"), "node")
+    sets = _whole_sets(ends, docs, size)
+    both = listed.join(sets, "node").join(sets.select(F.col("node").alias("hub"), F.col("shingles").alias("of_hub")), "hub")
+    apart = F.concat(F.array_except("shingles", "of_hub"), F.array_except("of_hub", "shingles"))
+    found = both.select(*listed.columns, F.size("of_hub").cast("long").alias("hub_n"), apart.alias("apart"))
+    found = found.withColumn("gap", F.size("apart").cast("long")).where("gap <= n")
+    linked = (100 + threshold) * F.col("gap") <= (100 - threshold) * (F.col("n") + F.col("hub_n"))
+    return stored(found.withColumn("linked", linked), "differences")
+
+
+def _alike_apart_from_hub(differences: DataFrame, threshold: int) -> DataFrame:
+    """Pairs ``u, v`` of sets with one hub that may link, though ``u`` doesn't link with the hub.
+
+    Linked sets differ by at most ``(100 - t) / (100 + t)`` of their summed sizes. So they share
+    the more of their differences from the hub the longer these are, and the first shingle that
+    they share there has to leave room for that many.
+    """
+    far, near = 100 + threshold, 100 - threshold
+    each = differences.select("hub", "node", "n", "hub_n", "root", "gap", "linked", F.posexplode("apart").alias("at", "shingle"))
+    each = each.withColumn("left", F.col("gap") - F.col("at"))
+    # What u needs at least whatever v is, and v whatever u is, given that u doesn't link with the hub.
+    apart = each.where(~F.col("linked") & (2 * far * F.col("left") >= far * F.col("gap") - near * (F.col("n") + F.col("hub_n"))))
+    others = each.where(2 * far * F.col("left") > far * F.col("gap") + near * (F.col("hub_n") - F.col("n")))
+    side = lambda df, name: df.select("hub", "shingle", *(F.col(c).alias(f"{c}_{name}") for c in ("node", "n", "root", "gap", "left")))
+    sizes, gaps = F.col("n_u") + F.col("n_v"), F.col("gap_u") + F.col("gap_v")
+    pairs = side(apart, "u").join(side(others, "v"), ["hub", "shingle"]).where(
+        (F.col("root_u") != F.col("root_v")) & (2 * far * F.least("left_u", "left_v") >= far * gaps - near * sizes)
+    )
+    return pairs.select(F.col("node_u").alias("u"), F.col("node_v").alias("v"))
+
+
 def _classified(docs: DataFrame, size: int, threshold: int) -> DataFrame:
     """``doc_id, text_hash, n_shingles, root`` for each row of ``docs``: equal roots for what links connect, null for empty sets."""
     index = stored(_index(docs, size, threshold), "shingle-index")
@@ -288,21 +338,31 @@ def _classified(docs: DataFrame, size: int, threshold: int) -> DataFrame:
     tried = reduce(DataFrame.union, map(other, ["leader", *(f"beside{k}" for k in range(OTHERS))]))
     links = stored(_linked(tried, nodes, docs, size, threshold), "links")
 
-    roots = star_forest(links)
-    rooted = entries.join(roots.select(F.col("v").alias("node"), F.col("u").alias("root")), "node", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "node"))
-    open_lists = rooted.groupBy("shingle").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a <> b")
-    rooted = stored(rooted.join(open_lists.select("shingle"), "shingle", "left_semi").select("shingle", "n", "node", "at", "leader", "root"), "open-lists")
-    side = lambda name: rooted.select("shingle", *(F.col(c).alias(f"{c}_{name}") for c in ("n", "node", "at", "leader", "root")))
-    crossing = side("u").join(side("v"), "shingle").where(
+    n_links = links.select(F.explode(F.array("u", "v")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
+    roots = star_forest(links).select(F.col("v").alias("node"), F.col("u").alias("root")).join(n_links, "node", "left")
+    rooted = entries.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    hub = F.max(F.struct(F.coalesce("n_links", F.lit(0)), "node"))["node"]
+    open_lists = rooted.groupBy("shingle").agg(
+        F.min("root").alias("a"), F.max("root").alias("b"), F.when(F.count(F.lit(1)) > LONG_LIST, hub).alias("hub")
+    ).where("a <> b")
+    rooted = rooted.join(open_lists.select("shingle", "hub"), "shingle")
+    rooted = stored(rooted.select("shingle", "n", "node", "at", "leader", "root", "hub"), "open-lists")
+
+    differences = _differences(rooted.where("hub IS NOT NULL").select("hub", "node", "n", "root").distinct(), nodes, docs, size, threshold)
+    to_hubs = differences.where("linked AND hub <> node").select(F.least("hub", "node").alias("u"), F.greatest("hub", "node").alias("v"))
+    # In short lists, and where a set has little in common with the hub, sets are compared one by one.
+    placed = rooted.join(differences.select("hub", "node", "gap"), ["hub", "node"], "left")
+    side = lambda df, name: df.select("shingle", *(F.col(c).alias(f"{c}_{name}") for c in ("n", "node", "at", "leader", "root", "gap")))
+    crossing = side(placed.where("gap IS NULL"), "u").join(side(placed, "v"), "shingle").where(
         (F.col("root_u") != F.col("root_v"))
-        & (F.struct("n_u", "node_u") < F.struct("n_v", "node_v"))
-        & (threshold * F.col("n_v") <= 100 * F.col("n_u"))
+        & (F.col("gap_v").isNotNull() | (F.struct("n_u", "node_u") < F.struct("n_v", "node_v")))
+        & (threshold * F.greatest("n_u", "n_v") <= 100 * F.least("n_u", "n_v"))
         & (F.col("node_u") != F.col("leader_v"))
+        & (F.col("node_v") != F.col("leader_u"))
         & _may_link("n_u", "at_u", "n_v", "at_v", threshold)
-    )
-    more = _linked(crossing.select(F.col("node_u").alias("u"), F.col("node_v").alias("v")), nodes, docs, size, threshold)
-    roots = star_forest(links.unionByName(more))
+    ).select(F.col("node_u").alias("u"), F.col("node_v").alias("v"))
+    more = _linked(crossing.union(_alike_apart_from_hub(differences, threshold)), nodes, docs, size, threshold)
+    roots = star_forest(links.unionByName(to_hubs).unionByName(more))
 
     rows = index.select("doc_id", "text_hash", "n_shingles", "node")
     rooted = rows.where("node IS NOT NULL").join(roots.select(F.col("v").alias("node"), F.col("u").alias("root")), "node", "left")

@@ -50,6 +50,27 @@ def test_classes_equal_brute_force(spark):
     assert sorted(tuple(r) for r in similar_documents(df, 2, 60).collect()) == classes(docs, 2, 60)
 
 
+def test_large_family_of_texts_around_one_original(spark):
+    rng = random.Random(11)
+    words = [f"w{i}" for i in range(400)]
+    original = [rng.choice(words) for _ in range(90)]
+    docs = []
+    for _ in range(420):  # from copies to texts that share little more than an original; some of these have near copies too
+        text = list(original)
+        change = rng.choice(["replace", "replace", "insert", "delete"])
+        for _ in range(rng.randrange(12)):
+            at = rng.randrange(len(text))
+            text[at : at + (change != "insert")] = [] if change == "delete" else [rng.choice(words)]
+        for _ in range(rng.choice([1, 1, 1, 3])):
+            docs.append(" ".join(text))
+            text[rng.randrange(len(text))] = rng.choice(words)
+    docs = list(enumerate(docs))
+    expected = classes(docs)
+    assert len({c for _, _, c in expected}) > 50
+    df = spark.createDataFrame(docs, "doc_id long, text string").repartition(5)
+    assert sorted(tuple(r) for r in similar_documents(df).collect()) == expected
+
+
 def test_empty_table_repeated_rows_and_null_ids(spark):
     schema = "doc_id long, text string, node int, shingle string"
     assert similar_documents(spark.createDataFrame([], schema)).collect() == []
