@@ -282,8 +282,7 @@ def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, thre
 def _differences(listed: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, threshold: int) -> DataFrame:
     """How sets differ from their hubs: ``listed`` (``hub, node, n, root``, distinct) with ``hub_n, gap, apart, linked``.
 
-    ``apart`` holds what only one of the two sets has, the hub's own last, ``gap`` is its
-    length, and ``linked`` tells whether the set links with the hub. Sets that differ from
+    ``apart`` holds what only one of the two sets has, ``gap`` is its length, and ``linked`` tells whether the set links with the hub. Sets that differ from
     the hub by more shingles than they have are left out.
     """
     ends = listed.select("node").union(listed.select("hub")).distinct().join(nodes.select("node", "text_hash"), "node")
@@ -304,7 +303,13 @@ def _alike_apart_from_hub(differences: DataFrame, threshold: int) -> DataFrame:
     they share there has to leave room for that many.
     """
     far, near = 100 + threshold, 100 - threshold
-    each = differences.select("hub", "node", "n", "hub_n", "root", "gap", "linked", F.posexplode("apart").alias("at", "shingle"))
+    # Rare shingles come first: most sets lack what only the hub has, and share what only the hub lacks.
+    own = ["hub", "node", "n", "hub_n", "root", "gap", "linked"]
+    each = differences.select(*own, F.explode("apart").alias("shingle"))
+    found = each.groupBy("hub", "shingle").agg(F.count(F.lit(1)).alias("found"))
+    by_rarity = F.sort_array(F.collect_list(F.struct("found", "shingle")))["shingle"]
+    ordered = each.join(found, ["hub", "shingle"]).groupBy(*own).agg(by_rarity.alias("apart"))
+    each = stored(ordered.select(*own, F.posexplode("apart").alias("at", "shingle")), "apart")
     each = each.withColumn("left", F.col("gap") - F.col("at"))
     # What u needs at least whatever v is, and v whatever u is, given that u doesn't link with the hub.
     apart = each.where(~F.col("linked") & (2 * far * F.col("left") >= far * F.col("gap") - near * (F.col("n") + F.col("hub_n"))))
