@@ -1,12 +1,16 @@
 """Recognises licences by their sentences.
 
-A text is cut into sentences, each is normalised and, where it is one that
-licences are made of, becomes that sentence's identifier. Ordered rules then
-match runs of identifiers against licences: the longest, most specific rule
-first, each sentence used once. A licence sentence that no rule explains is
-reported as ``unknown``, so nothing that looks like a licence is passed over.
+A text is cut into sentences, each is normalised, and every licence phrase in it
+becomes that phrase's identifier. Ordered rules then match runs of identifiers
+against licences: the longest, most specific rule first, each identifier used once. A
+sentence that grants a licence which no phrase or rule explains is reported as
+``unknown``.
 
-Null and empty texts have no licence. Repeated documents get equal answers.
+A licence has one name however it is stated: its SPDX name, such as ``Apache-2.0`` or
+``GPL-2.0-or-later``. Names in SPDX lines that aren't listed here stay as written.
+
+Null and empty texts have no licence. Repeated documents get equal answers. The time
+for a text grows in proportion to its length.
 """
 
 from __future__ import annotations
@@ -22,146 +26,200 @@ from linkrank.llm.words import slices
 from linkrank.sources.tables import read_table
 
 #: Every sentence below holds one of these, so other texts needn't be cut up.
-MARKERS = ("licen", "copyright", "permission", "redistribut", "warrant", "all rights reserved", "public domain", "spdx")
-
-#: Identifiers of normalised sentences: lower case, without punctuation. VERSION stands for a number.
+MARKERS = ("licen", "copyright", "permission", "redistribut", "warrant", "all rights reserved", "public domain", "spdx", "under the terms", "advertising materials", "this software", "this notice")
+
+#: How licences are called in normalised text, without the word "license" and the version.
+LICENCES = {
+    "MIT": r"mit|expat|mit expat",
+    "ISC": r"isc",
+    "Zlib": r"zlib(?: libpng)?",
+    "Unlicense": r"unlicense",
+    "WTFPL": r"wtfpl",
+    "0BSD": r"0bsd|zero clause bsd|bsd zero clause",
+    "BSD-2-Clause": r"simplified bsd|freebsd|(?:2|two) clause bsd|bsd (?:2|two) clause",
+    "BSD-3-Clause": r"(?:new|modified|revised) bsd|(?:3|three) clause bsd|bsd (?:3|three) clause",
+    "BSD-4-Clause": r"original bsd|(?:4|four) clause bsd|bsd (?:4|four) clause",
+    "BSD": r"bsd(?: style)?",
+    "BSL-1.0": r"boost(?: software)?|bsl",
+    "CC0-1.0": r"(?:creative commons )?(?:cc0|cc zero|zero)(?: 1.0)?(?: universal)?",
+    "PSF-2.0": r"python software foundation|psf",
+    "Apache": r"apache(?: software)?",
+    "Artistic": r"artistic",
+    "CDDL": r"common development and distribution|cddl",
+    "EPL": r"eclipse public|epl",
+    "EUPL": r"european union public|eupl",
+    "MPL": r"mozilla public|mpl",
+    "OFL": r"(?:sil )?open font|ofl",
+    "AGPL": r"(?:gnu )?(?:affero general public|agpl)",
+    "LGPL": r"(?:gnu )?(?:(?:lesser|library) general public|lgpl)",
+    "GPL": r"(?:gnu )?(?:general public|gpl)",
+    "GFDL": r"(?:gnu )?(?:free documentation|gfdl)",
+    "CC": r"(?:cc|creative commons)(?: (?:by|nc|sa|nd|attribution|non ?commercial|share ?alike|no ?deriv(?:ative)?s?))+",
+}
+#: Licences whose name ends with the version that a text states.
+VERSIONED = {"Apache", "Artistic", "CDDL", "EPL", "EUPL", "MPL", "OFL", "AGPL", "LGPL", "GPL", "GFDL", "CC"}
+#: Of these, those whose name also says whether later versions may be chosen.
+GNU = {"AGPL", "LGPL", "GPL", "GFDL"}
+#: Terms of Creative Commons licences by the first letters of their words.
+TERMS = {"by": "BY", "at": "BY", "nc": "NC", "non": "NC", "sa": "SA", "sh": "SA", "nd": "ND", "nod": "ND", "no ": "ND"}
+
+#: Identifiers of phrases that licence texts are made of.
 SENTENCES = {
-    "spdx": r"spdx license identifier (?P<name>[a-z0-9. ]+)",
-    "apache-grant": r"licensed under the apache license(?: version (?P<version>VERSION))?(?: the license)?",
     "apache-comply": r"you may not use this file except in compliance with the license",
-    "apache-obtain": r"you may obtain a copy of the license at .*",
-    "apache-as-is": r"unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis.*",
+    "apache-obtain": r"you may obtain a copy of the license at",
+    "apache-as-is": r"software distributed under the license is distributed on an as is basis",
     "apache-see": r"see the license for the specific language governing permissions and limitations under the license",
-    "mit-named": r"(?:released|licensed|distributed|available) under (?:the )?(?:terms of the )?mit license",
-    "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software.*",
-    "mit-notice": r"the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
-    "mit-as-is": r"the software is provided as is without warranty of any kind.*",
-    "isc-grant": r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted.*",
-    "bsd-named": r"(?:released|licensed|distributed|available) under (?:the )?(?:terms of the )?(?:(?P<clauses>[234]) clause )?bsd license",
-    "bsd-grant": r"redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met.*",
-    "bsd-source": r"redistributions of source code must retain the above copyright notice.*",
-    "bsd-binary": r"redistributions in binary form must reproduce the above copyright notice.*",
-    "bsd-endorse": r"neither the name of .* may be used to endorse or promote products derived from this software.*",
-    "gpl-named": r"(?:this (?:work|program|software|file) is )?(?:licensed|released|distributed) under (?:the )?(?:terms of the )?gnu (?P<kind>lesser |affero )?general public license(?: version (?P<version>VERSION))?(?P<later> or (?:any later version|later))?",
-    "gpl-grant": r"(?:this )?\S+ is free software you can redistribute it and or modify it under the terms of the gnu (?P<kind>lesser |affero )?general public license as published by the free software foundation (?:either )?version (?P<version>VERSION) of the license(?P<later> or at your option any later version)?",
-    "gpl-warranty": r"this program is distributed in the hope that it will be useful but without any warranty.*",
-    "mpl-grant": r"this source code form is subject to the terms of the mozilla public license v VERSION",
-    "cc-named": r"(?:this work is )?licensed under (?:a |the )?(?:cc|creative commons) (?P<name>by(?: (?:nc|sa|nd))*|zero|0)(?: (?P<version>VERSION))?(?: (?:international|unported)(?: license)?)?",
-    "public-domain": r"this (?:work|software|file) is (?:in|released into|dedicated to) the public domain",
-    "rights": r"(?:copyright .* )?all rights reserved",
-    "copyright": r"(?:copyright (?:c |VERSION).*)",
+    "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software",
+    "mit-notice": r"the above copyright notice and this permission notice(?: including the next paragraph)? shall be included in all copies or substantial portions of the software",
+    "as-is": r"the software is provided as is",
+    "isc-grant": r"permission to use copy modify and(?: or)? distribute this software(?: and its documentation)? for any purpose with or without fee is hereby granted",
+    "isc-notice": r"provided that the above copyright notice and this permission notice appear in all copies",
+    "bsd-grant": r"redistribution and use in source and binary forms with or without modification are permitted",
+    "bsd-source": r"redistributions of source code must retain the above copyright notice",
+    "bsd-binary": r"redistributions in binary form must reproduce the above copyright notice",
+    "bsd-advertising": r"all advertising materials mentioning features or use of this software must display",
+    "bsd-endorse": r"neither the names? of (?:\S+ ){1,40}?may be used to endorse or promote products derived from this software",
+    "bsd-as-is": r"this software is provided by (?:\S+ ){1,20}?as is",
+    "zlib-as-is": r"this software is provided as is without any express or implied warranty",
+    "zlib-grant": r"permission is granted to anyone to use this software for any purpose including commercial applications",
+    "zlib-origin": r"the origin of this software must not be misrepresented",
+    "zlib-altered": r"altered source versions must be plainly marked as such",
+    "zlib-notice": r"this notice may not be removed or altered from any source distribution",
+    "boost-grant": r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation",
+    "boost-notice": r"the copyright notices in the software and this entire statement",
+    "unlicense-free": r"this is free and unencumbered software released into the public domain",
+    "unlicense-anyone": r"anyone is free to copy modify publish use compile sell or distribute this software",
+    "gpl-warranty": r"this (?:program|library|software) is distributed in the hope that it will be useful",
+    "public-domain": r"(?:this|the) (?:work|software|file|code|program) (?:is|has been|was)(?: hereby)? (?:in|(?:released|placed|put) (?:in|into|to)|dedicated to) the public domain",
+    "rights": r"all rights reserved",
+    "copyright": r"copyright (?:c|\d{4})",
 }
-
-#: Licences in the order in which they are tried, as runs of sentences; those in brackets may be missing.
+#: Licences in the order in which they are tried, as runs of identifiers; those in brackets may be missing.
+#: A licence called by its name is ``named``, and keeps that name.
 RULES = (
-    ("Apache", ("apache-grant", "[apache-comply]", "[apache-obtain]", "[apache-as-is]", "[apache-see]")),
-    ("MIT", ("mit-grant", "mit-notice", "[mit-as-is]")),
-    ("ISC", ("isc-grant", "[mit-as-is]")),
-    ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")),
-    ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
-    ("GPL", ("gpl-grant", "[gpl-warranty]")),
-    ("MPL-2.0", ("mpl-grant",)),
-    ("GPL", ("gpl-named",)),
-    ("MIT", ("mit-named",)),
-    ("BSD", ("bsd-named",)),
-    ("CC", ("cc-named",)),
-    ("SPDX", ("spdx",)),
+    ("MIT", ("mit-grant", "mit-notice", "[as-is]")),
+    ("ISC", ("isc-grant", "isc-notice", "[as-is]")),
+    ("0BSD", ("isc-grant", "[as-is]")),
+    ("BSD-4-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "[bsd-endorse]", "[bsd-as-is]")),
+    ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse", "[bsd-as-is]")),
+    ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "[bsd-as-is]")),
+    ("Zlib", ("[zlib-as-is]", "zlib-grant", "[zlib-origin]", "[zlib-altered]", "[zlib-notice]")),
+    ("BSL-1.0", ("boost-grant", "[boost-notice]", "[as-is]")),
+    ("Unlicense", ("unlicense-free", "[unlicense-anyone]", "[as-is]")),
     ("public-domain", ("public-domain",)),
+    ("named", ("named", "[apache-comply]", "[apache-obtain]", "[apache-as-is]", "[apache-see]", "[gpl-warranty]")),
 )
-#: Sentences that state rights but grant none.
+#: Phrases that state rights but grant none.
 NOTICES = {"rights", "copyright"}
 
-_PATTERNS = {name: re.compile(p.replace("VERSION", r"\d+(?:\.\d+)*")) for name, p in SENTENCES.items()}
-_END = re.compile(r"(?<=[.!?])(?<!\bv\.)\s+|\n\s*\n|\n(?=\s*(?:spdx|copyright|licensed|released|this |all rights|permission|\d\.))", re.I)
-#: Where a sentence may end or go on: semicolons, colons, and lines that start with a star, as list items and comments do.
-_PAUSE = re.compile(r"(?<=[;:])\s+|\n(?=\s*\*)")
-#: Most parts that a sentence is put together from: a notice's lines in a comment, cut at its semicolons.
-PARTS = 8
-_OPENING = re.compile(r"free software|source code form|permission|redistribution|licen[sc]ed|released|distributed|provided|required|notice|neither", re.I)
-_START = re.compile(r"(?:.* )?(?=(?:this (?:work|program|software|file|source)|licensed|released|distributed|permission|redistribution|spdx|all rights) )")
+_VERSION = r"(?: ?(?:version |v ?)?(?P<version>\d{1,2}(?:\.\d+)*))?"
+_LATER = r"(?: of the license)?(?: only|(?P<later> or (?:at your option )?(?:any )?(?:later|newer)(?: version)?))?"
+_FORMS = {
+    name: re.compile(rf"(?:{form})(?: licen[sc]e)?(?: as published by the free software foundation)?(?: either)?{_VERSION}{_LATER}(?!\S)")
+    for name, form in LICENCES.items()
+}
+_ANY = "|".join(f"(?:{form})" for form in LICENCES.values())
+_NAMED = rf"(?:under|subject to|governed by|licen[sc]e)(?: (?:the|an?|is|are|terms|conditions|of|and|either|both|osi approved))* (?=(?:{_ANY})(?:v?\d|(?!\S)))"
+_PHRASES = re.compile(rf"(?<!\S)(?:(?P<named>{_NAMED})|" + "|".join(f"(?P<{name.replace('-', '_')}>{p})(?!\\S)" for name, p in SENTENCES.items()) + ")")
+_ALSO = re.compile(r"(?: at your option)?(?: (?:and|or|under|the|an?))+ ")
+_UNKNOWN = re.compile(r"\blicen[sc]ed under (?!(?:this|these|it|the same|the license)\b)|\bpermission is (?:hereby )?granted\b")
+
+_SPDX_ID = r"\(*[ \t]*[\w.+-]*\w\+?(?:[ \t]*\))*"
+_SPDX = re.compile(rf"SPDX-License-Identifier:[ \t]*({_SPDX_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_SPDX_ID})*)", re.I)
+#: What comments start their lines with.
+_COMMENT = re.compile(r"^[ \t]*(?:/?\*+|//+|#+|;+|%+|--+|<!--|rem\b|dnl\b)[ \t]*", re.I | re.M)
+_HEADING = re.compile(r"^[ \t]*licen[sc]e[ \t]*:?[ \t]*\n\s*", re.I | re.M)
+_END = re.compile(r"(?<=[.!?])(?<!\bv\.)\s+|\n\s*\n", re.I)
 
 
 def normalised(sentence: str) -> str:
-    """Lower case, comment signs and punctuation gone, single spaces; points stay inside numbers."""
-    text = re.sub(r"(?<!\d)\.|\.(?!\d)", " ", sentence.lower())
+    """Lower case, punctuation gone, single spaces; points stay inside numbers, and a plus after one means later versions."""
+    text = re.sub(r"(?<=\d)\+", " or later ", sentence.lower())
+    text = re.sub(r"(?<!\d)\.|\.(?!\d)", " ", text)
     return " ".join(re.sub(r"[^\w.]+", " ", text).split())
 
 
-def _known(sentence: str) -> tuple[str, re.Match] | None:
-    plain = normalised(sentence)
-    found = next(((name, m) for name, p in _PATTERNS.items() if (m := p.fullmatch(plain))), None)
-    if not found and (start := _START.match(plain)):  # other text may precede it on the line
-        found = next(((name, m) for name, p in _PATTERNS.items() if (m := p.fullmatch(plain, start.end()))), None)
-    return found
-
-
-def _joined(parts: list[str], at: int) -> tuple[tuple[str, re.Match] | None, int]:
-    """The licence sentence that starts with part ``at``, and the part after it."""
-    found, end = None, at + 1
-    for to in range(at + 1, min(at + (PARTS if _OPENING.search(parts[at]) else 1), len(parts)) + 1):
-        longer = _known(" ".join(parts[at:to]))
-        if longer and (not found or longer[0] == found[0]):
-            found, end = longer, to
-        if found and (not longer or SENTENCES[found[0]].endswith(".*")):
-            break
-    return found, end
-
-
-def sentences(text: str) -> Iterator[tuple[str, re.Match | None]]:
-    """The licence sentences of a text: identifier and match; ``?`` where one isn't known."""
+def _name_at(plain: str, at: int) -> tuple[str, int] | None:
+    """The licence called by its name at a place of a normalised sentence, and where that ends."""
+    for name, form in _FORMS.items():
+        if not (m := form.match(plain, at)):
+            continue
+        if name == "CC":
+            words = m.group().split(m["version"] or "\0")[0]
+            found = re.findall(r"(?<= )(by|at|nc|non|sa|sh|nd|nod|no )", words)
+            name += "".join(f"-{TERMS[w]}" for w in found)
+            return name + (f"-{m['version']}" if m["version"] else ""), m.end()
+        if name in VERSIONED and m["version"]:
+            version = m["version"] if "." in m["version"] else m["version"] + ".0"
+            choice = ("-or-later" if m["later"] else "-only") if name in GNU else ""
+            name += f"-{version}{choice}"
+        return name, m.end()
+    return None
+
+
+def _spdx_names(expression: str) -> Iterator[str]:
+    """The licences of an SPDX expression; exceptions to them are left out."""
+    for name in re.findall(r"[\w.+-]+", re.sub(r"(?i)\bWITH\s+\S+", "", expression)):
+        if name.upper() not in ("AND", "OR"):
+            plain = normalised(name)
+            known = _name_at(plain, 0)
+            yield known[0] if known and known[1] == len(plain) else name
+
+
+def _phrases(text: str) -> Iterator[tuple[str, str | None]]:
+    for sentence in _END.split(_HEADING.sub("license ", _COMMENT.sub("", text))):
+        low = sentence.lower()
+        if not any(m in low for m in MARKERS) and "software" not in low and "under" not in low:
+            continue
+        plain, at, found = normalised(sentence), 0, False
+        while m := _PHRASES.search(plain, at):
+            at, found = m.end(), True
+            if m.lastgroup != "named":
+                yield m.lastgroup.replace("_", "-"), None
+                continue
+            named = _name_at(plain, at)
+            while named:
+                yield "named", named[0]
+                at = named[1]
+                also = _ALSO.match(plain, at)
+                named = _name_at(plain, also.end()) if also else None
+        if not found and _UNKNOWN.search(plain):
+            yield "?", None
+
+
+def sentences(text: str) -> Iterator[tuple[str, str | None]]:
+    """The licence phrases of a text in order: identifier, and the licence if it is called by its name; ``?`` where none is known."""
     lower = text.lower()
     if not any(m in lower for m in MARKERS):
         return
-    if "spdx" in lower:  # such a line has no full stop
-        text = re.sub(r"(?i)(spdx-license-identifier):\s*(\S+)", lambda m: f"\n\n{m[1]} {re.sub(r'(?<=[0-9])[+]', '-or-later', m[2])}\n\n", text)
-    for sentence in _END.split(text):
-        low = sentence.lower()
-        if not any(m in low for m in MARKERS) and not any(w in low for w in ("software", "program", "copy")):
-            continue
-        parts, at = _PAUSE.split(sentence), 0
-        while at < len(parts):
-            found, to = _joined(parts, at)
-            if found:
-                yield found
-            elif re.search(r"\blicen[sc]e[ds]? under\b|\bpermission is\b", normalised(parts[at])):
-                yield "?", None
-            at = to
-
-
-def _named(licence: str, match: re.Match) -> str:
-    """A licence's name with the kind and version that its sentence states."""
-    stated = {k: v.strip() for k, v in match.groupdict().items() if v}
-    if licence == "SPDX":
-        return stated["name"].replace(" ", "-")
-    if licence == "CC":
-        licence += "-" + stated["name"].replace(" ", "-").upper()
-    if licence == "BSD" and "clauses" in stated:
-        licence += f"-{stated['clauses']}-Clause"
-    licence = {"lesser": "L", "affero": "A"}.get(stated.get("kind", ""), "") + licence
-    return licence + (f"-{stated['version']}" if "version" in stated else "") + ("-or-later" if "later" in stated else "")
+    at = 0
+    for m in _SPDX.finditer(text):
+        yield from _phrases(text[at : m.start()])
+        yield from (("named", name) for name in _spdx_names(m[1]))
+        at = m.end()
+    yield from _phrases(text[at:])
 
 
 def recognise(text: str | None) -> tuple[list[str], list[str]]:
-    """The licences of a text in order, and the identifiers of its licence sentences."""
-    found = list(sentences(text or ""))
-    names, licences, at = [name for name, _ in found], [], 0
+    """The licences of a text in order, and the identifiers of its licence phrases."""
+    names = list(sentences(text or ""))
+    found, licences, at = [f for f in names if f[0] not in NOTICES], [], 0
     while at < len(found):
         for licence, rule in RULES:
             to = at
             for part in rule:
-                if to < len(names) and names[to] == part.strip("[]"):
+                if to < len(found) and found[to][0] == part.strip("[]"):
                     to += 1
                 elif not part.startswith("["):
                     break
             else:
-                licences.append(_named(licence, found[at][1]))
+                licences.append(found[at][1] if licence == "named" else licence)
                 break
         else:
             to = at + 1
-            if names[at] not in NOTICES:
-                licences.append("unknown")
+            licences.append("unknown")
         at = to
-    return list(dict.fromkeys(licences)), names
+    return list(dict.fromkeys(licences)), [name for name, _ in names]
 
 
 def find_licences(docs: DataFrame) -> DataFrame:

@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from linkrank.llm.licenses import find_licences, recognise
@@ -40,20 +42,56 @@ See the License for the specific language governing permissions and
 limitations under the License."""
 
 
+ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event will the
+authors be held liable for any damages arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose, including commercial applications,
+and to alter it and redistribute it freely, subject to the following restrictions:
+
+1. The origin of this software must not be misrepresented; you must not claim that you wrote it.
+2. Altered source versions must be plainly marked as such.
+3. This notice may not be removed or altered from any source distribution."""
+
+UNLICENSE = """This is free and unencumbered software released into the public domain.
+
+Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND."""
+
+BSD = """Copyright (c) 2020, A. Body
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+* Redistributions of source code must retain the above copyright notice.
+* Redistributions in binary form must reproduce the above copyright notice.
+* Neither the name of the copyright holder nor the names of its
+  contributors may be used to endorse or promote products derived from
+  this software without specific prior written permission."""
+
+
+def hashed(text):
+    return "#!/bin/sh\n" + "\n".join(f"# {line}".rstrip() for line in text.splitlines()) + "\n\nexit 0"
+
+
 def comment(text):
     return "/*\n" + "\n".join(f" * {line}".rstrip() for line in text.splitlines()) + "\n */\nint x;"
 
 
-@pytest.mark.parametrize("form", [str, comment, lambda text: " ".join(text.split())])
+@pytest.mark.parametrize("form", [str, comment, hashed, lambda text: " ".join(text.split())])
 @pytest.mark.parametrize(
     ("text", "licence"),
     [
-        (GPL.format(";", "", ";", 2), "GPL-2-or-later"),
-        (GPL.format(":", "", ",", 3), "GPL-3-or-later"),
+        (GPL.format(";", "", ";", 2), "GPL-2.0-or-later"),
+        (GPL.format(":", "", ",", 3), "GPL-3.0-or-later"),
         (GPL.format(";", "Lesser ", ";", "2.1"), "LGPL-2.1-or-later"),
         (MPL, "MPL-2.0"),
         (APACHE, "Apache-2.0"),
         (MIT, "MIT"),
+        (ZLIB, "Zlib"),
+        (UNLICENSE, "Unlicense"),
+        (BSD, "BSD-3-Clause"),
     ],
 )
 def test_standard_notices(text, licence, form):
@@ -68,13 +106,25 @@ def test_standard_notices(text, licence, form):
         ("A driver's licence costs money.", []),
         ("It does.\nReleased under the MIT License.", ["MIT"]),
         ("Some text. Licensed under the Apache License, Version 2.0.\nMore", ["Apache-2.0"]),
-        ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3"]),
+        ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0-only"]),
         ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]),
-        ("// SPDX-License-Identifier: BSD-3-Clause\nint x;", ["bsd-3-clause"]),
-        ("# SPDX-License-Identifier: Apache-2.0\nimport os", ["apache-2.0"]),
-        ("/* SPDX-License-Identifier: GPL-2.0-only */", ["gpl-2.0-only"]),
-        ("SPDX-License-Identifier: GPL-2.0+", ["gpl-2.0-or-later"]),
+        ("// SPDX-License-Identifier: BSD-3-Clause\nint x;", ["BSD-3-Clause"]),
+        ("# SPDX-License-Identifier: Apache-2.0\nimport os", ["Apache-2.0"]),
+        ("/* SPDX-License-Identifier: GPL-2.0-only */", ["GPL-2.0-only"]),
+        ("SPDX-License-Identifier: GPL-2.0+", ["GPL-2.0-or-later"]),
         ("Licensed under the MIT License; see the file.", ["MIT"]),
+        ("This project is licensed under the MIT License - see the LICENSE file.", ["MIT"]),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+        ("Licensed under Creative Commons Attribution-NonCommercial-NoDerivs 3.0.", ["CC-BY-NC-ND-3.0"]),
+        ("Distributed under the Boost Software License, Version 1.0. (See a copy at the site)", ["BSL-1.0"]),
+        ("This program is made available under the terms of the Eclipse Public License v2.0 which comes with it.", ["EPL-2.0"]),
+        ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.", ["Apache-2.0", "MIT"]),
+        ("// SPDX-License-Identifier: (MIT OR Apache-2.0)\nint x;", ["MIT", "Apache-2.0"]),
+        ("/* SPDX-License-Identifier: GPL-2.0 WITH Linux-syscall-note */", ["GPL-2.0-only"]),
+        ("SPDX-License-Identifier: Beerware", ["Beerware"]),
+        ("# Tool\n\n## License\n\nMIT\n\n## Thanks", ["MIT"]),
+        ('{"name": "x", "license": "GPLv3+"}', ["GPL-3.0-or-later"]),
+        ("You need a permission to drive under the bridge. A license is required.", []),
         ("All rights reserved.\nText", []),
         (f"Copyright (c) 2020 A. Body\n\n{MIT}", ["MIT"]),
         ("Licensed under the Odd Licence of our town.", ["unknown"]),
@@ -85,6 +135,13 @@ def test_licences(text, licences):
     assert recognise(text)[0] == licences
 
 
+def test_long_comments_take_no_longer_than_their_length():
+    lines = "\n".join(" * This software may be used under the license of line; it is free software:" for _ in range(30_000))
+    start = time.perf_counter()
+    recognise(lines)
+    assert time.perf_counter() - start < 5
+
+
 def test_every_row_has_an_answer(spark):
     rows = [(1, "Released under the MIT License.", 1), (1, "Released under the MIT License.", 2), (None, None, 3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, licences int")
