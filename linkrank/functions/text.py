@@ -82,3 +82,14 @@ def utc_date(ts) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.date_from_unix_date(F.floor(F.unix_seconds(c) / F.lit(86400)).cast("int"))
+
+
+# Names of pages may hold underscores for blanks.
+BLANKS = regex.compile(r"[\p{White_Space}_]+")
+# A run of word characters, or any other single character.
+PIECE = regex.compile(r"[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}]")
+
+
+def spaced(text: str) -> str:
+    """``text`` with each run of white space and underscores as one blank."""
+    return BLANKS.sub(" ", text)

@@ -96,6 +96,11 @@ def extract_words(pages: DataFrame) -> DataFrame:
     return _extract_with(pages, "words", "map<string,bigint>", kind, lambda page: list(count_words(page.text).items()))
 
 
+def extract_text(pages: DataFrame) -> DataFrame:
+    """Add ``hrefs`` and ``stretches``: the text of the container, cut at every tag and comment."""
+    return _extract_with(pages, "stretches", "array<string>", pa.list_(pa.string()), lambda page: list(page.text))
+
+
 def extract_link_texts(pages: DataFrame) -> DataFrame:
     """Add ``hrefs`` and ``phrases``: the text of each of these links."""
     return _extract_with(

@@ -7,15 +7,18 @@ that occur twice count once.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linkrank.functions.links import link_target, url_decode
-from linkrank.functions.text import distinct_words, folded_text
-from linkrank.operators.extract import extract_link_texts, extract_words
+from linkrank.functions.text import WORD, distinct_words, folded_text, spaced
+from linkrank.operators.extract import extract_link_texts, extract_text, extract_words
 from linkrank.operators.graph import graph_from_adjacency
 from linkrank.operators.graph import merge_duplicate_pages as merge_pages
 from linkrank.operators.links import record_links
+from linkrank.operators.mentions import FILTER_BITS, find_names
 from linkrank.operators.rank import PowerIteration, rank_order, ranks_of, top_n_per_group
 from linkrank.plans.dump import named_records
 from linkrank.session import kept_table, work_dir
@@ -105,6 +108,36 @@ def link_text_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return link_texts(read_table(spark, tables_dir, "dump_lines"))
 
 
+# ---------------------------------------------------------------- mentions
+
+
+@F.pandas_udf(T.StringType())
+def _name_in_text(names: pd.Series) -> pd.Series:
+    """How a page's name is written in text; null if it has no letter or digit."""
+    return names.map(lambda name: spaced(name).strip(" ") if WORD.search(name) else None)
+
+
+def missing_links(lines: DataFrame, filter_bits: int = FILTER_BITS) -> DataFrame:
+    """``node_id, mentioned, n_mentions``: pages that a page names in its text, but doesn't link to.
+
+    Names count as they are written, but for underscores and white space. Where a page
+    links to what it mentions in any of its records, nothing is missing.
+    """
+    pages = _accepted_pages(lines, extract_text)
+    names = pages.select("node_id").distinct().select(F.col("node_id").alias("mentioned"), _name_in_text("node_id").alias("name"))
+    names = kept_table(names.where("name IS NOT NULL"), "names")
+    found = find_names(_each_line_once(pages), names, filter_bits).join(pages.select("record", "node_id"), "record")
+    counts = found.groupBy("node_id", "name").agg(F.sum("n").alias("n_mentions"))
+    mentions = counts.join(names, "name").where("mentioned <> node_id").select("node_id", "mentioned", "n_mentions")
+    links = pages.select("node_id", F.explode("links").alias("mentioned"))
+    return mentions.join(links, ["node_id", "mentioned"], "left_anti")
+
+
+def unlinked_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Articles that name another article without linking to it, to suggest the links that are missing."""
+    return missing_links(read_table(spark, tables_dir, "dump_lines"))
+
+
 # ---------------------------------------------------------------- search
 
 
