@@ -1,7 +1,7 @@
 import collections
 import zlib
 
-from linkrank.llm.sharding import shard_documents
+from linkrank.llm.sharding import exchanges, shard_documents
 
 
 def check(spark, texts, shards):
@@ -49,3 +49,13 @@ def test_groups_stay_together_where_every_text_has_a_copy(spark):
 def test_copies_leave_a_shard_that_a_large_group_fills(spark):
     spread = check(spark, ["same"] * 90 + [f"copied {i % 20}" for i in range(60)] + [f"text {i}" for i in range(90)], 6)
     assert spread.pop(b"same") <= 4 and max(spread.values()) == 1
+
+
+def test_every_shard_gives_as_many_as_it_takes():
+    wanted = {(0, 1): 5, (1, 2): 3, (2, 0): 9, (2, 1): 1}
+    moved, filled = exchanges(wanted, {0: 0, 1: 0, 2: 0, 3: 4})
+    assert moved == {(0, 1): 3, (1, 2): 3, (2, 0): 3} and not +filled
+    moved, filled = exchanges(wanted, {0: 9, 1: 9, 2: 9})
+    assert moved == wanted
+    for s in range(3):
+        assert sum(n * ((to == s) - (start == s)) for way in (moved, filled) for (start, to), n in way.items()) == 0
