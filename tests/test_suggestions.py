@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import related
 from linkrank.plans import dump, suggestions
+from linkrank.session import kept_table
 
 
 def distance(a, b):
@@ -45,6 +46,23 @@ def test_related_nodes(spark, monkeypatch, block):
     assert {tuple(r) for r in related.related_nodes(edges).collect()} == related_by_hand(graph)
 
 
+def test_related_nodes_in_turns(spark, monkeypatch):
+    monkeypatch.setattr(related, "TURN_PAIRS", 300)
+    rng = random.Random(5)
+    graph = {f"p{i}": {f"n{int(rng.expovariate(0.06))}" for _ in range(rng.randrange(9))} for i in range(60)}
+    edges = spark.createDataFrame([(u, v) for u, links in graph.items() for v in links], "src string, dst string")
+    assert {tuple(r) for r in related.related_nodes(edges).collect()} == related_by_hand(graph)
+
+
+def test_kept_tables_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    before = {str(f) for f in disk.getAllFiles().mkString("\n").split("\n")}
+    kept = kept_table(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
+    left = {f for f in disk.getAllFiles().mkString("\n").split("\n")} - before
+    assert kept.count() == 7
+    assert not [f for f in left if "shuffle_" in f]
+
+
 def test_related_pages_of_the_dump(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.01")
     graph = {r.node_id: set(r.links) for r in dump.build_dump_graph(spark, tables).collect()}
