@@ -41,6 +41,7 @@ def pairs_within_clicks(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     adds the sketches of the nodes it links to, so after ``n`` rounds it covers all
     within ``n`` clicks (Palmer, Gibbons and Faloutsos, 2002). Rounds end when no sketch
     changes. Sketches have a fixed size and are merged on each task before they move.
+    Joins are sort-merge joins: a broadcast in every round would send its table through the driver.
     """
     spark = nodes.sparkSession
     edges = kept_table(edges.select("src", "dst"), "edges")
@@ -48,9 +49,9 @@ def pairs_within_clicks(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     reached = kept_table(first.withColumn("n", F.lit(1.0)), "reached")
     rows, total, n_nodes = [], 0, nodes.count()
     while True:
-        theirs = edges.join(reached.select(F.col("node_id").alias("dst"), "sketch"), "dst").select(F.col("src").alias("node_id"), "sketch")
+        theirs = edges.join(reached.select(F.col("node_id").alias("dst"), "sketch").hint("merge"), "dst").select(F.col("src").alias("node_id"), "sketch")
         merged = reached.select("node_id", "sketch").unionByName(theirs).groupBy("node_id").agg(F.hll_union_agg("sketch").alias("sketch"))
-        merged = merged.join(reached.select("node_id", F.col("n").alias("before")), "node_id")
+        merged = merged.join(reached.select("node_id", F.col("n").alias("before")).hint("merge"), "node_id")
         merged = merged.withColumn("n", F.hll_sketch_estimate("sketch").cast("double"))
         reached = kept_table(merged.select("node_id", "sketch", "n", (F.col("n") > F.col("before")).alias("grown")), "reached")
         found = reached.agg(F.sum("n").alias("n"), F.bool_or("grown").alias("grown")).first()

@@ -9,7 +9,9 @@ import random
 import pytest
 from test_dump_rules import record
 
+from linkrank.operators import measures
 from linkrank.operators.measures import hubs_and_authorities, pairs_within_clicks
+from linkrank.session import kept_table
 from linkrank.plans import dump, feed, suggestions, versions
 
 
@@ -107,3 +109,16 @@ def test_crawl_schedule(spark, data_dir, scratch):
     order = [r["rank"] for f in files for r in spark.read.parquet(f"{scratch}/schedule/{f}").collect()]
     key = [(x is None, -float(f"{x or 0:.11e}")) for x in order]
     assert key == sorted(key)
+
+
+def test_click_rounds_send_no_table_through_the_driver(spark, monkeypatch):
+    plans = []
+
+    def kept(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return kept_table(df, name)
+
+    monkeypatch.setattr(measures, "kept_table", kept)
+    pairs_within_clicks(*frames(spark, {"a": ["b"], "b": ["c"], "c": []}))
+    assert any("SortMergeJoin" in plan for plan in plans)
+    assert not any("BroadcastExchange" in plan for plan in plans)
