@@ -1,10 +1,13 @@
 """Container href extraction in lenient and strict mode, and record rejects."""
 
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 
 from linkrank.functions.html import lenient_hrefs, read_page, strict_hrefs
 from linkrank.operators.links import record_links
-from linkrank.operators.extract import extract_links, extract_links_strict
+from linkrank.operators.extract import extract_links, extract_links_strict, lenient_hrefs_udf
 from linkrank.plans.dump import named_records, parse_records
 
 # A small page dump covering the usual defects: links outside the body,
@@ -145,3 +148,16 @@ def test_record_links_keep_raw(spark):
     assert row.links == ["100%", "Q"] and row.error is None
     row = record_links(df, on_error="reject_page").first()
     assert row.error == "bad_escape"
+
+
+def test_workers_hold_few_parsed_pages():
+    """Made-up pages with many links: a batch's parsed form is never in memory as a whole."""
+    page = '<div id="bodyContent">' + "".join(f'<a href="./Page_{i}.html">x</a>' for i in range(200)) + "</div>"
+    pages = pa.array([page, None] * 1000)
+    run = lenient_hrefs_udf().func
+    tracemalloc.start()
+    found = run(pages)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 2000 and found.null_count == 1000 and len(found[1998]) == 200
+    assert peak < 4e6
