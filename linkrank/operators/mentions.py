@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from linkrank.functions.text import PIECE, WORD, spaced
 
 FILTER_BITS = 1 << 26
+#: Texts that a worker holds as Python objects at a time.
+TEXTS = 64
 #: Follows a name in the filter, so that whole names differ from beginnings.
 _END = b"\0"
 
@@ -89,8 +91,8 @@ def find_names(texts: DataFrame, names: DataFrame, filter_bits: int = FILTER_BIT
     known = texts.sparkSession.sparkContext.broadcast(_name_filter(names, filter_bits))
 
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for record, stretches in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        for part in (batch.slice(at, TEXTS) for batch in batches for at in range(0, batch.num_rows, TEXTS)):
+            for record, stretches in zip(*(c.to_pylist() for c in part.columns), strict=True):
                 found = possible_names(stretches or (), known.value)
                 columns = [record] * len(found), list(found), list(found.values())
                 kinds = pa.int64(), pa.string(), pa.list_(pa.int64())
@@ -98,7 +100,8 @@ def find_names(texts: DataFrame, names: DataFrame, filter_bits: int = FILTER_BIT
 
     @F.arrow_udf("map<string,bigint>")
     def in_order(found: pa.Array) -> pa.Array:
-        counts = ([(f["name"], f["places"]) for f in text] for text in found.to_pylist())
+        parts = (found.slice(at, TEXTS).to_pylist() for at in range(0, len(found), TEXTS))
+        counts = ([(f["name"], f["places"]) for f in text] for part in parts for text in part)
         return pa.array([list(read_in_order(c).items()) for c in counts], pa.map_(pa.string(), pa.int64()))
 
     parts = texts.select("record", "stretches").mapInArrow(possible, "record long, name string, places array<long>")
