@@ -3,8 +3,9 @@
 Fixed rules reject texts that are too short or mostly repeat themselves. An
 isolation forest looks at the same statistics together: random splits part an
 odd document from the rest after few steps, so a short average path marks it.
-The forest grows on small random samples, as it is meant to; how short a path
-is too short is calibrated on documents labelled good and bad. Documents are then scored one by one, without any shuffle.
+Each tree places its splits by a few random documents, as the method has it. How many
+documents lie behind them is counted over all, and how short a path is too short is
+calibrated on all documents labelled good and bad. Documents are then scored one by one, without any shuffle.
 
 A null or empty text has no words and fails the rules. Without documents of
 both labels the forest rejects nothing. Repeated documents are judged alike.
@@ -13,7 +14,7 @@ both labels the forest rejects nothing. Repeated documents are judged alike.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.statistics import text_statistics
-from linkrank.llm.tables import packed
+from linkrank.llm.tables import packed, stored
 from linkrank.llm.words import slices
 from linkrank.sources.tables import read_table
 
-#: Documents that the forest is grown from, and good documents its threshold is set by.
-SAMPLE = 4000
+#: Trees, and documents by which each places its splits.
 TREES, TREE_ROWS = 100, 256
+#: Scores that are tried as threshold.
+TRIED = np.linspace(0, 1, 501)
 #: Gain in accuracy that the threshold gives up to keep more documents.
 SLACK = 0.01
 MIN_WORDS, MOST_REPEATED = 50, 0.5
@@ -54,9 +56,11 @@ def rule_features(counts: dict[str, np.ndarray]) -> np.ndarray:
 
 
 def _expected_path(n: np.ndarray | int) -> np.ndarray:
-    """Average path length to a row in a random tree over ``n`` rows."""
+    """Average path length to a row in a random tree over ``n`` rows, which may be a fraction."""
     n = np.asarray(n, float)
-    return np.where(n > 2, 2 * (np.log(np.maximum(n - 1, 1)) + np.euler_gamma) - 2 * (n - 1) / np.maximum(n, 1), np.where(n == 2, 1.0, 0.0))
+    many = np.maximum(n, 3)
+    long = 2 * (np.log(many - 1) + np.euler_gamma) - 2 * (many - 1) / many
+    return np.where(n < 3, np.interp(n, [1, 2, 3], [0, 1, long.min()]), long)
 
 
 @dataclass
@@ -66,7 +70,7 @@ class IsolationForest:
     feature: np.ndarray
     split: np.ndarray
     path: np.ndarray  # at a leaf: path length with what a full tree would add; else -1
-    typical: float
+    size: int  # rows that each tree was grown from
 
     @classmethod
     def grown(cls, rows: np.ndarray, seed: int = 1) -> "IsolationForest":
@@ -90,18 +94,30 @@ class IsolationForest:
                 feature[tree, node], split[tree, node] = k, rng.uniform(low[k], high[k])
                 left = own[:, k] < split[tree, node]
                 held[2 * node + 1], held[2 * node + 2] = own[left], own[~left]
-        return cls(feature, split, path, max(float(_expected_path(size)), 1e-9))
+        return cls(feature, split, path, size)
 
-    def score(self, rows: np.ndarray) -> np.ndarray:
-        """0 to 1: the higher, the sooner random splits part a row from the others."""
-        total, each = np.zeros(len(rows)), np.arange(len(rows))
+    def leaves(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tree the leaves that rows end in."""
+        each = np.arange(len(rows))
         for feature, split, path in zip(self.feature, self.split, self.path, strict=True):
             node = np.zeros(len(rows), np.int64)
             while (inner := path[node] < 0).any():
                 below = rows[each, feature[node]] < split[node]
                 node = np.where(inner, 2 * node + 2 - below, node)
+            yield node
+
+    def weighed(self, counts: np.ndarray) -> "IsolationForest":
+        """The forest with paths by how many of all rows end in each leaf (``counts``, shaped like ``path``)."""
+        level = np.floor(np.log2(np.arange(self.path.shape[1]) + 1))
+        share = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+        return replace(self, path=np.where(self.path < 0, -1.0, level + _expected_path(self.size * share)))
+
+    def score(self, rows: np.ndarray) -> np.ndarray:
+        """0 to 1: the higher, the sooner random splits part a row from the others."""
+        total = np.zeros(len(rows))
+        for path, node in zip(self.path, self.leaves(rows), strict=True):
             total += path[node]
-        return 2.0 ** (-total / len(self.path) / self.typical)
+        return 2.0 ** (-total / len(self.path) / max(float(_expected_path(self.size)), 1e-9))
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,8 +126,12 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = text_statistics(batch.column("text"))
         ok = passes(counts)
         values = pa.array(list(rule_features(counts)[ok]), pa.list_(pa.float64()))
-        kept = [batch.column(c).filter(pa.array(ok)) for c in ("quality", "place")]
-        yield pa.RecordBatch.from_arrays([*kept, values], names=["quality", "place", "features"])
+        kept = [batch.column(c).filter(pa.array(ok)) for c in ("doc_id", "place")]
+        yield pa.RecordBatch.from_arrays([*kept, values], names=["doc_id", "place", "features"])
+
+
+def _matrix(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.array(features.to_pylist(), float).reshape(-1, len(USUAL) + 1)
 
 
 def passes(counts: dict[str, np.ndarray]) -> np.ndarray:
@@ -120,36 +140,62 @@ def passes(counts: dict[str, np.ndarray]) -> np.ndarray:
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> tuple[IsolationForest | None, float]:
-    """A forest grown from ``docs``, and the score beyond which it rejects, set by ``labels`` (``doc_id, quality``).
+    """A forest of ``docs``, and the score beyond which it rejects, set by ``labels`` (``doc_id, quality``).
 
-    Both use samples of about ``SAMPLE`` documents, chosen by hashes.
+    Only where trees split follows from random documents; all documents and labels are counted.
     """
-    share = min(1.0, 2 * SAMPLE / max(docs.count(), 1))
-    order = F.xxhash64("doc_id", F.lit(7))
-    label = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
-    marked = [label.where(F.col("quality") == q).orderBy(order, "doc_id").limit(SAMPLE) for q in (0, 1)]
-    # Each row is drawn for itself, so that copies of one text count as often as they occur and no more.
-    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40))
-    drawn = docs.select("doc_id", "text").join(F.broadcast(marked[0].union(marked[1])), "doc_id", "left")
-    drawn = drawn.select("quality", "text", place.alias("place")).where(F.col("quality").isNotNull() | (F.col("place") < int(share * (1 << 40))))
-    rows = drawn.mapInArrow(_features, "quality int, place long, features array<double>")
-    rows = rows.orderBy("place", "quality", "features").limit(6 * SAMPLE).toArrow()
-    features = np.array(rows["features"].to_pylist(), float).reshape(-1, 4)
-    quality, place = np.array(rows["quality"].fill_null(-1)), np.array(rows["place"])
-    typical = features[place < int(share * (1 << 40))]
-    if len(typical) < 2:
+    # Copies of one text count as often as they occur.
+    rows = docs.select("doc_id", F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)).alias("place"), "text")
+    ids = docs.schema["doc_id"].dataType.simpleString()
+    rows = stored(rows.mapInArrow(_features, f"doc_id {ids}, place long, features array<double>"), "rule-features")
+    drawn = _matrix(rows.orderBy("place", "features").select("features").limit(TREES * TREE_ROWS).toArrow()["features"])
+    if len(drawn) < 2:
         return None, 1.0
-    forest = IsolationForest.grown(typical)
-    return forest, _threshold(forest.score(features[quality == 1]), forest.score(features[quality == 0]))
+    forest = _weighed(IsolationForest.grown(drawn), rows)
+    label = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
+    return forest, _threshold(forest, rows.join(label, "doc_id"))
+
+
+def _weighed(forest: IsolationForest, rows: DataFrame) -> IsolationForest:
+    """``forest`` with its leaves weighed by all ``rows`` (``features``)."""
+    shared = rows.sparkSession.sparkContext.broadcast(forest)
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shared.value.path.shape, np.int64)
+        for batch in batches:
+            for tree, node in enumerate(shared.value.leaves(_matrix(batch.column(0)))):
+                total[tree] += np.bincount(node, minlength=total.shape[1])
+        leaf = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(leaf), pa.array(total.ravel()[leaf])], names=["leaf", "n"])
 
-def _threshold(good: np.ndarray, bad: np.ndarray) -> float:
-    """The highest score to keep at which the share of good texts kept exceeds that of bad ones by most, less ``SLACK``."""
-    if not len(good) or not len(bad):
+    found = rows.select("features").mapInArrow(count, "leaf long, n long").groupBy("leaf").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(forest.path.size)
+    counts[found["leaf"].to_numpy()] = found["n"].to_numpy()
+    return forest.weighed(counts.reshape(forest.path.shape))
+
+
+def _threshold(forest: IsolationForest, labelled: DataFrame) -> float:
+    """The highest score to keep at which the share of good texts kept exceeds that of bad ones by most, less ``SLACK``.
+
+    All of ``labelled`` (``quality, features``) count.
+    """
+    shared = labelled.sparkSession.sparkContext.broadcast(forest)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = np.searchsorted(TRIED, shared.value.score(_matrix(batch.column(1))), "left")
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(at)], names=["quality", "at"])
+
+    placed = labelled.select("quality", "features").mapInArrow(place, "quality int, at long")
+    kept = np.zeros((2, len(TRIED) + 1))
+    for row in placed.groupBy("quality", "at").count().collect():  # two rows for each score tried at most
+        kept[row.quality, row.at] = row["count"]
+    kept = kept.cumsum(axis=1)
+    if not kept[:, -1].all():
         return 1.0
-    tried = np.linspace(0, 1, 501)
-    gain = np.searchsorted(np.sort(good), tried, "right") / len(good) - np.searchsorted(np.sort(bad), tried, "right") / len(bad)
-    return float(tried[gain >= gain.max() - SLACK].max()) if gain.max() > SLACK else 1.0
+    bad, good = kept[:, :-1] / kept[:, -1:]
+    gain = good - bad
+    return float(TRIED[gain >= gain.max() - SLACK].max()) if gain.max() > SLACK else 1.0
 
 
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:

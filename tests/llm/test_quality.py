@@ -80,3 +80,23 @@ def test_forest_without_labels_keeps_what_passes_the_rules(spark):
     docs, labels, _ = corpus(spark, 40)
     assert all(r.kept != r.base_failed for r in outliers.judge(docs, labels.limit(0)).collect())
     assert outliers.judge(docs.limit(0), labels).collect() == []
+
+
+def test_all_documents_and_labels_count(spark, monkeypatch):
+    monkeypatch.setattr(outliers, "TREES", 5)
+    monkeypatch.setattr(outliers, "TREE_ROWS", 8)
+    docs, labels, _ = corpus(spark)
+    forest, most = outliers.fit(docs, labels)
+    texts = docs.where("text IS NOT NULL").toArrow()
+    counts = outliers.text_statistics(texts["text"].combine_chunks())
+    ok = outliers.passes(counts)
+    rows = outliers.rule_features(counts)[ok]
+    for path, leaves in zip(forest.path, forest.leaves(rows), strict=True):
+        for leaf in set(leaves.tolist()):
+            level = (leaf + 1).bit_length() - 1
+            assert abs(path[leaf] - level - outliers._expected_path(8 * (leaves == leaf).mean())) < 1e-9
+    quality = {r.doc_id: r.quality for r in labels.where("doc_id < 600 AND quality IS NOT NULL").orderBy(F.desc("quality")).collect()}
+    scored = [(quality.get(i), s) for i, s in zip(texts["doc_id"].filter(ok).to_pylist(), forest.score(rows), strict=True)]
+    share = lambda label, t: statistics.mean(float(s <= t) for q, s in scored if q == label)
+    gain = [share(1, t) - share(0, t) for t in outliers.TRIED]
+    assert most == max(t for t, g in zip(outliers.TRIED, gain, strict=True) if g >= max(gain) - outliers.SLACK)
