@@ -23,6 +23,7 @@ import itertools
 import json
 import os
 import unicodedata
+from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
@@ -41,7 +42,9 @@ NO_MERGE = 1 << 60
 CONTROLS = regex.compile("[\x1c-\x1f]")
 WHITE_SPACE = regex.compile("[^\\S\x1c-\x1f]+")
 #: Distinct white-space separated strings whose tokens a task remembers.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
+#: Characters of text that are cut into strings at a time; the strings take many times the memory of the text.
+PART_CHARACTERS = 1 << 18
 
 
 def byte_letters() -> list[str]:
@@ -73,7 +76,7 @@ class WordBpe:
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         by_id = {i: s for s, i in (vocabulary | self.special).items()}
         self.strings = [by_id.get(i) for i in range(max(by_id) + 1)]
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}  # tokens as 32-bit integers
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The merge rank of each pair of parts, ``NO_MERGE`` where it has none."""
@@ -149,17 +152,28 @@ class WordBpe:
         words = [[p] if p.isalpha() else self.word_pattern.findall(p) for p in new]
         tokens = iter(self.merge([w.encode() for ws in words for w in ws]))
         for piece, ws in zip(new, words, strict=True):
-            self.known[piece] = tuple(itertools.chain.from_iterable(itertools.islice(tokens, len(ws))))
+            self.known[piece] = array("i", itertools.chain.from_iterable(itertools.islice(tokens, len(ws)))).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The token ids of each text."""
+        found, at = [], 0
+        while at < len(texts):
+            to, size = at, 0
+            while to < len(texts) and size < PART_CHARACTERS:
+                size += len(texts[to] or "")
+                to += 1
+            found += self._encode_part(texts[at:to])
+            at = to
+        return found
+
+    def _encode_part(self, texts: list[str | None]) -> list[np.ndarray]:
         runs = [self._runs(t or "") for t in texts]
         self._learn({p for row in runs for run in row if isinstance(run, list) for p in run})
         tokens = self.known.__getitem__
         return [
-            np.fromiter(itertools.chain.from_iterable(
-                itertools.chain.from_iterable(map(tokens, run)) if isinstance(run, list) else (run,) for run in row
-            ), np.int32)
+            np.frombuffer(b"".join(itertools.chain.from_iterable(
+                map(tokens, run) if isinstance(run, list) else (array("i", [run]).tobytes(),) for run in row
+            )), np.int32)
             for row in runs
         ]
 

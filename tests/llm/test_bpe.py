@@ -3,6 +3,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
+from linkrank.llm import bpe
 from linkrank.llm.bpe import WordBpe, decode, default_vocabulary, encode, load_spec
 
 ODD = [
@@ -37,3 +38,13 @@ def test_columns_survive_encoding_and_decoding(spark, texts):
         ids = library.encode(r.text or "", add_special_tokens=False).ids
         assert (r.token_ids, r.again) == (ids, library.decode(ids, skip_special_tokens=False))
     assert encode(docs.limit(0), default_vocabulary()).collect() == []
+
+
+def test_few_texts_are_in_pieces_at_a_time(texts, monkeypatch):
+    codec, sizes = WordBpe(load_spec(default_vocabulary())), []
+    want = [ids.tolist() for ids in codec.encode(texts)]
+    monkeypatch.setattr(bpe, "PART_CHARACTERS", 3000)
+    learn = codec._learn
+    monkeypatch.setattr(codec, "_learn", lambda pieces: (sizes.append(sum(map(len, pieces))), learn(pieces)))
+    assert [ids.tolist() for ids in codec.encode(texts)] == want
+    assert len(sizes) > 10 and max(sizes) < 3000 + max(len(t) for t in texts)
