@@ -12,6 +12,10 @@ the state along and adds up what it passes. All others stay a distributed table.
 scores are sums, an n-gram there needs a single number: by how much it changes the
 score of a text that holds it. The table is joined with what texts hold.
 
+Texts hold many times more n-grams than they take space, so n-grams are counted and
+looked up in ``TURNS`` turns. Each reads all texts and shuffles its share of their
+n-grams, as arrays, and frees that disk space before the next one begins.
+
 Words are runs of non-space characters, ignoring the case of A-Z, and each text
 ends with an end mark, which counts as a word; null and empty texts have nothing
 else. Repeated documents are counted and scored each time.
@@ -20,15 +24,19 @@ else. Repeated documents are counted and scored each time.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkrank.llm.tables import remainder, stored
+from linkrank.llm.tables import remainder
 from linkrank.llm.words import Splitter, chunks, mix
+from linkrank.session import kept_table, scratch_table
 from linkrank.sources.tables import read_table
 
 #: Occurrences from which on an n-gram is part of the model.
@@ -38,9 +46,13 @@ WORD_SHARE, NGRAM_SHARE = 1e-6, 1e-5
 DISCOUNT = 0.5
 END = np.uint64(1)
 #: Tokens that a task works on at a time.
-TOKENS = 1 << 21
-#: Rows handed to Spark at a time.
-ROWS = 1 << 16
+TOKENS = 1 << 19
+#: Turns in which n-grams are counted and looked up, a power of two.
+TURNS = 4
+#: N-grams that meet in one group, about.
+GROUP = 1 << 19
+#: What an n-gram is needed for in a turn: its first word, its second word or both are of the turn's share.
+FIRST, SECOND = 1, 2
 
 
 def _tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -188,33 +200,92 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _ngram_counts(docs: DataFrame, order: int) -> DataFrame:
-    """``size, prefix, suffix, n, key``: n-grams of 2 to ``order`` words that occur ``LEAST`` times or more."""
+def _bits(tokens: int, order: int) -> int:
+    """Into how many groups (as a power of two) the n-grams of a turn are dealt."""
+    return max(2, int(tokens * order / TURNS / GROUP).bit_length())
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, hashes, offsets in _tokens(batch.column(0)):
-                for size, _, prefix, suffix, keys in _ngrams(hashes, offsets, order):
-                    _, first, n = np.unique(keys, return_index=True, return_counts=True)
-                    columns = np.full(len(n), size, np.int32), prefix[first].view(np.int64), suffix[first].view(np.int64), n
-                    found = pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["size", "prefix", "suffix", "n"])
-                    yield from (found.slice(at, ROWS) for at in range(0, len(n), ROWS))
 
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = joined(*(batch.column(c).to_numpy().view(np.uint64) for c in ("prefix", "suffix")))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys.view(np.int64))], names=[*batch.schema.names, "key"])
+def _packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """Binary values that hold the parts of an array between ``cuts``."""
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts * values.itemsize), pa.py_buffer(np.ascontiguousarray(values))])
 
-    schema = "size int, prefix long, suffix long, n long"
-    counts = docs.select("text").mapInArrow(count, schema).groupBy("size", "prefix", "suffix").agg(F.sum("n").alias("n"))
-    return counts.where(F.col("n") >= LEAST).mapInArrow(keyed, f"{schema}, key long")
 
+def _ngram_counts(docs: DataFrame, order: int, turn: int, bits: int) -> DataFrame:
+    """``size, role, prefix, suffix, n, key``: n-grams of 2 to ``order`` words that occur ``LEAST`` times or more and are needed in this turn.
 
-def _looked_up(rows: DataFrame, column: str, table: DataFrame, least: float) -> DataFrame:
-    """``rows`` with the entries of ``table`` (``column, total`` and others). Those of a ``total`` from ``least`` on, which many rows may share, are broadcast."""
-    often = F.broadcast(table.where(F.col("total") >= least))
-    others = rows.join(often.select(column), column, "left_anti").join(table.where(F.col("total") < least), column)
-    return rows.join(often, column).unionByName(others)
+    A turn has a share of all words. The longer n-grams whose second word is among them are worked out in it, which takes
+    the n-grams without their first and without their last word; so do pairs whose first word is.
+    """
+    share, names = np.uint64(TURNS - 1), ["part", "size", "role", "prefix", "suffix", "n"]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, hashes, offsets in _tokens(batch.column(0)):
+                mine = (hashes & share) == turn
+                for size, at, prefix, suffix, keys in _ngrams(hashes, offsets, order):
+                    role = mine[at - size + 2] * np.int8(SECOND)
+                    if size < order or size == 2:
+                        role += mine[at - size + 1] * np.int8(FIRST)
+                    for kind in (FIRST, SECOND, FIRST | SECOND):
+                        chosen = np.flatnonzero(role == kind)
+                        if not len(chosen):
+                            continue
+                        chosen = chosen[np.argsort(keys[chosen])]
+                        values = keys[chosen]
+                        start = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+                        first, n = chosen[start], np.diff(np.append(start, len(values)))
+                        parts = (values[start] >> np.uint64(64 - bits)).astype(np.int32)
+                        cuts = np.append(np.flatnonzero(np.diff(parts, prepend=-1)), len(parts))
+                        same = (pa.array(np.full(len(cuts) - 1, x, np.int32)) for x in (size, kind))
+                        arrays = (_packed(x, cuts) for x in (prefix[first], suffix[first], n.astype(np.int32)))
+                        found = [pa.array(parts[cuts[:-1]]), *same, *(x.cast(pa.binary()) for x in arrays)]
+                        yield pa.RecordBatch.from_arrays(found, names=names)
+
+    def add_up(table: pa.Table) -> pa.Table:
+        found = []
+        for size, kind in {*zip(table["size"].to_pylist(), table["role"].to_pylist(), strict=True)}:
+            rows = table.filter((pc.field("size") == size) & (pc.field("role") == kind))
+            prefix, suffix, n = (np.frombuffer(b"".join(rows[c].to_pylist()), t) for c, t in (("prefix", "u8"), ("suffix", "u8"), ("n", "i4")))
+            keys = joined(prefix, suffix)
+            order = np.argsort(keys)
+            keys = keys[order]
+            start = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            total = np.add.reduceat(n[order].astype(np.int64), start)
+            start, total = start[total >= LEAST], total[total >= LEAST]
+            first, same = order[start], (np.full(len(start), x, np.int32) for x in (size, kind))
+            columns = *same, prefix[first].view(np.int64), suffix[first].view(np.int64), total, keys[start].view(np.int64)
+            found.append(pa.table([*map(pa.array, columns)], names=[*names[1:], "key"]))
+        return pa.concat_tables(found)
+
+    dealt = docs.select("text").mapInArrow(count, "part int, size int, role int, prefix binary, suffix binary, n binary")
+    return dealt.groupBy("part").applyInArrow(add_up, "size int, role int, prefix long, suffix long, n long, key long")
+
+
+def _entries(words: DataFrame, ngrams: DataFrame, size: int, turn: int, least: float) -> DataFrame:
+    """``key, gain, prefix, backoff, suffix, score`` for the n-grams of a size that are worked out in a turn.
+
+    ``gain`` is what an n-gram adds to a score over backing off. One n-gram of each ``prefix`` has that
+    prefix's ``backoff``. Only those that occur ``least`` times or more have ``suffix`` and ``score``.
+    """
+    of = lambda n, role: ngrams.where((F.col("size") == n) & (F.col("role").bitwiseAND(F.lit(role)) > 0))
+    mine = words.where(F.col("key").bitwiseAND(F.lit(TURNS - 1)) == turn)
+    counted = lambda n, role: (of(n, role) if n > 1 else mine).select(F.col("key").alias("prefix"), F.col("n").alias("total"))
+    share = F.log10((F.col("n") - DISCOUNT) / F.col("total"))
+    if size == 2:
+        own, shorter = of(2, FIRST), words.select(F.col("key").alias("suffix"), F.col("score").alias("lower"))
+    else:
+        own = of(size, SECOND)
+        shorter = of(size - 1, FIRST).join(counted(size - 2, FIRST), "prefix").select(F.col("key").alias("suffix"), share.alias("lower"))
+    own = own.select("key", "prefix", "suffix", "n").join(shorter, "suffix").join(counted(size - 1, SECOND), "prefix")
+    siblings = Window.partitionBy("prefix")
+    kept, lower = F.sum(F.col("n") - DISCOUNT).over(siblings), F.sum(F.pow(F.lit(10.0), "lower")).over(siblings)
+    left = F.greatest(1 - kept / F.col("total"), F.lit(1e-9)) / F.greatest(1 - lower, F.lit(1e-9))
+    own = own.select("*", F.log10(left).alias("left"), (F.row_number().over(siblings.orderBy("suffix")) == 1).alias("first"))
+    often = F.col("n") >= least
+    return own.select(
+        "key", (share - F.col("lower") - F.col("left")).alias("gain"), F.when(F.col("first") | often, F.col("prefix")).alias("prefix"),
+        F.when(F.col("first"), F.col("left")).alias("backoff"), F.when(often, F.col("suffix")).alias("suffix"), F.when(often, share).alias("score"),
+    )
 
 
 @dataclass
@@ -228,37 +299,93 @@ class LanguageModel:
 
 def fit(docs: DataFrame, order: int = 3) -> LanguageModel:
     """A model of n-grams of up to ``order`` words of all texts of ``docs``."""
-    counts = stored(_word_counts(docs), "word-counts")
+    counts = kept_table(_word_counts(docs), "word-counts")
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("distinct")).first()
     tokens, distinct = int(total.tokens), int(total.distinct)
-    least = NGRAM_SHARE * tokens
-    ngrams = stored(_ngram_counts(docs, order), "ngram-counts")
-    # Entries of each size: key, n, score (log-probability of the last word), gain (over backing off).
-    sizes = [counts.select("key", "n", F.log10((F.col("n") + 1) / F.lit(float(tokens + distinct + 1))).alias("score"))]
-    backoffs = []
-    for size in range(2, order + 1):
-        shorter = sizes[-1]
-        own = ngrams.where(F.col("size") == size).drop("size")
-        own = _looked_up(own, "suffix", shorter.select(F.col("key").alias("suffix"), F.col("n").alias("total"), F.col("score").alias("lower")), least).drop("total")
-        sums = own.groupBy("prefix").agg(F.sum(F.col("n") - DISCOUNT).alias("kept"), F.sum(F.pow(F.lit(10.0), "lower")).alias("lower"))
-        sums = sums.join(shorter.select(F.col("key").alias("prefix"), F.col("n").alias("total")), "prefix")
-        left = F.greatest(1 - F.col("kept") / F.col("total"), F.lit(1e-9)) / F.greatest(1 - F.col("lower"), F.lit(1e-9))
-        backoff = stored(sums.select("prefix", "total", F.log10(left).alias("backoff")), f"backoffs-{size}")
-        backoffs.append(backoff.select(F.col("prefix").alias("key"), "backoff"))
-        share = F.log10((F.col("n") - DISCOUNT) / F.col("total"))
-        own = _looked_up(own, "prefix", backoff, least).withColumn("score", share)
-        sizes.append(stored(own.select("key", "prefix", "suffix", "n", "score", (share - F.col("lower") - F.col("backoff")).alias("gain")), f"ngrams-{size}"))
-    none = F.lit(0.0)
-    full = [own.join(backoff, "key", "left").withColumn("backoff", F.coalesce("backoff", none)) for own, backoff in zip(sizes, backoffs, strict=False)]
-    full += [own.withColumn("backoff", none) for own in sizes[len(full) :]]
-    frequent = full[0].where(F.col("n") >= WORD_SHARE * tokens).select("key", "n", "backoff").toArrow()  # 1 / WORD_SHARE words at most
-    automaton = Automaton.of_words(frequent["key"].to_numpy().view(np.uint64), *(frequent[c].to_numpy() for c in ("n", "backoff")), tokens, distinct)
-    rare = full[0].where(F.col("n") < WORD_SHARE * tokens).select("key", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"), none.alias("gain"), "backoff")
-    for size, own in enumerate(full[1:], 2):
-        arcs = own.where(F.col("n") >= least).select("prefix", "suffix", "score", "backoff").toArrow()  # 1 / NGRAM_SHARE at most
-        automaton.extend(*(arcs[c].to_numpy().view(np.uint64) for c in ("prefix", "suffix")), *(arcs[c].to_numpy() for c in ("score", "backoff")), size == order)
-        rare = rare.unionByName(own.where(F.col("n") < least).select("key", F.lit(0).alias("known"), none.alias("base"), "gain", "backoff"))
-    return LanguageModel(automaton, stored(rare, "rare-ngrams"), tokens, distinct, order)
+    least, none = NGRAM_SHARE * tokens, F.lit(0.0)
+    words = counts.where(F.col("n") >= LEAST)  # no other word is in an n-gram that counts
+    words = words.select("key", "n", F.log10((F.col("n") + 1) / F.lit(float(tokens + distinct + 1))).alias("score"))
+    found: dict[int, list[DataFrame]] = {size: [] for size in range(2, order + 1)}
+    with ExitStack() as until_joined:
+        for turn in range(TURNS):
+            with scratch_table(_ngram_counts(docs, order, turn, _bits(tokens, order)), "ngram-counts") as ngrams:
+                for size, tables in found.items():
+                    own = _entries(words, ngrams, size, turn, least)
+                    tables.append(until_joined.enter_context(scratch_table(own, "shorter-ngrams")) if size < order else kept_table(own, "ngrams"))
+        sizes = [reduce(DataFrame.unionByName, tables) for tables in found.values()]
+        backoffs = [own.where("backoff IS NOT NULL").select(F.col("prefix").alias("key"), "backoff") for own in sizes]
+        joined_with = lambda own, i: (
+            own.join(backoffs[i], "key", "left").withColumn("backoff", F.coalesce("backoff", none)) if i < len(backoffs) else own.withColumn("backoff", none)
+        )
+        full = kept_table(joined_with(counts, 0), "words")
+        frequent = full.where(F.col("n") >= WORD_SHARE * tokens).toArrow()  # 1 / WORD_SHARE words at most
+        automaton = Automaton.of_words(frequent["key"].to_numpy().view(np.uint64), *(frequent[c].to_numpy() for c in ("n", "backoff")), tokens, distinct)
+        rare = full.where(F.col("n") < WORD_SHARE * tokens).select("key", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"), none.alias("gain"), "backoff")
+        for i, own in enumerate(sizes, 1):
+            own = joined_with(own.drop("backoff"), i)
+            if i < len(sizes):
+                own = kept_table(own.withColumn("prefix", F.when(F.col("score").isNotNull(), F.col("prefix"))), "ngrams")
+            arcs = own.where("score IS NOT NULL").select("prefix", "suffix", "score", "backoff").toArrow()  # 1 / NGRAM_SHARE at most
+            automaton.extend(*(arcs[c].to_numpy().view(np.uint64) for c in ("prefix", "suffix")), *(arcs[c].to_numpy() for c in ("score", "backoff")), i == len(sizes))
+            rare = rare.unionByName(own.where("score IS NULL").select("key", F.lit(0).alias("known"), none.alias("base"), "gain", "backoff"))
+    return LanguageModel(automaton, rare, tokens, distinct, order)
+
+
+def _added(rows: DataFrame, model: LanguageModel, shared, turn: int, bits: int) -> DataFrame:
+    """``row, n_known, base_score, score``: what this turn's share of ``model.rare`` adds to the scores of ``rows`` (``row, text``)."""
+    order, share, deal = model.order, TURNS - 1, TURNS * ((1 << bits) - 1)
+    names = ["part", "rows", "counts", "keys"]
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = shared.value
+        for batch in batches:
+            for first, hashes, offsets in _tokens(batch.column(1)):
+                ids = batch.column(0).slice(first, len(offsets) - 1).to_numpy()
+                row = np.repeat(np.arange(len(ids), dtype=np.int32), np.diff(offsets))
+                asked = []
+                for at, keys, known in [
+                    (np.arange(len(hashes)), hashes, automaton.words),
+                    *((at, keys, automaton.ngrams) for _, at, _, _, keys in _ngrams(hashes, offsets, order)),
+                ]:
+                    mine = np.flatnonzero((keys & np.uint64(share)) == turn)
+                    mine = mine[~_places(known, keys[mine])[1]]
+                    asked.append((row[at[mine]], keys[mine]))
+                row, keys = map(np.concatenate, zip(*asked, strict=True))
+                if not len(keys):
+                    continue
+                parts = (keys & np.uint64(deal)).astype(np.int64)
+                by = np.argsort(parts * len(ids) + row)
+                parts, row, keys = parts[by], row[by], keys[by]
+                # Runs of one part and row, and where parts begin among the runs and among the keys.
+                start = np.flatnonzero(np.append(True, (np.diff(parts) != 0) | (np.diff(row) != 0)))
+                cuts = np.append(np.flatnonzero(np.diff(parts, prepend=-1)), len(parts))
+                runs, counts = np.searchsorted(start, cuts), np.diff(np.append(start, len(parts))).astype(np.int32)
+                arrays = _packed(ids[row[start]], runs), _packed(counts, runs), _packed(keys, cuts)
+                yield pa.RecordBatch.from_arrays([pa.array(parts[cuts[:-1]]), *(x.cast(pa.binary()) for x in arrays)], names=names)
+
+    def answer(entries: pa.Table, asked: pa.Table) -> pa.Table:
+        keys = entries["key"].to_numpy()
+        by = np.argsort(keys)
+        keys, values = keys[by], [np.append(entries[c].to_numpy()[by], 0) for c in ("known", "base", "added")]
+        ids, sums = [np.zeros(0, np.int64)], [[np.zeros(0)] for _ in values]
+        for i in range(len(asked)):
+            row, counts, wanted = (np.frombuffer(asked[c][i].as_py(), t) for c, t in (("rows", "i8"), ("counts", "i4"), ("keys", "i8")))
+            at, found = _places(keys, wanted)
+            at, start = np.where(found, at, len(keys)), np.cumsum(counts) - counts
+            some = np.logical_or.reduceat(found, start)
+            ids.append(row[some])
+            for value, total in zip(values, sums, strict=True):
+                total.append(np.add.reduceat(value[at], start)[some])
+        known, base, added = map(np.concatenate, sums)
+        return pa.table([np.concatenate(ids), known.astype(np.int64), base, added], names=["row", "n_known", "base_score", "score"])
+
+    part = F.col("key").bitwiseAND(F.lit(deal)).alias("part")
+    entries = model.rare.where(F.col("key").bitwiseAND(F.lit(share)) == turn).select(
+        part, "key", "known", "base", (F.col("base") + F.col("gain") + F.col("backoff")).alias("added")
+    )
+    asked = rows.mapInArrow(ask, "part long, rows binary, counts binary, keys binary")
+    answers = entries.groupBy("part").cogroup(asked.groupBy("part")).applyInArrow(answer, "row long, n_known long, base_score double, score double")
+    return answers.groupBy("row").agg(*(F.sum(c).alias(c) for c in ("n_known", "base_score", "score")))
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -266,9 +393,9 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Scores are log10 probabilities of the whole text: ``base_score`` by single words, ``score`` by the automaton.
     """
-    shared, order = docs.sparkSession.sparkContext.broadcast(model.automaton), model.order
+    shared = docs.sparkSession.sparkContext.broadcast(model.automaton)
     unseen = -float(np.log10(model.tokens + model.distinct + 1))
-    names = ["row", "key", "doc_id", "n_tokens", "n_known", "base_score", "score"]
+    names = ["row", "doc_id", "n_tokens", "n_known", "base_score", "score"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = shared.value
@@ -278,37 +405,24 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 total = np.add.reduceat(automaton.word_backoff[words], offsets[:-1])
                 for rows, _, _, scores in automaton.traverse(words, offsets):
                     total[rows] += scores
-                rare = words == len(automaton.words)
-                n_rare = np.add.reduceat(rare.astype(np.int64), offsets[:-1])
+                n_rare = np.add.reduceat((words == len(automaton.words)).astype(np.int64), offsets[:-1])
                 base = np.add.reduceat(automaton.word_score[words], offsets[:-1]) + unseen * n_rare
-                ids = batch.column(0).slice(first, len(counts)).to_numpy()
-                # A text's own row has a key that no word has.
-                own = -1 - ids, batch.column(1).slice(first, len(counts)), counts, counts - n_rare, base, total + unseen * n_rare
-                yield pa.RecordBatch.from_arrays([pa.array(ids), *(c if isinstance(c, pa.Array) else pa.array(c) for c in own)], names=names)
-                rows = np.repeat(ids, counts)
-                others = [(np.flatnonzero(rare), hashes[rare])]
-                for _, at, _, _, keys in _ngrams(hashes, offsets, order):
-                    outside = ~_places(automaton.ngrams, keys)[1]
-                    others.append((at[outside], keys[outside]))
-                for at, keys in others:
-                    for k in range(0, len(at), ROWS):
-                        part = pa.array(rows[at[k : k + ROWS]]), pa.array(keys[k : k + ROWS].view(np.int64))
-                        empty = (pa.nulls(len(part[0]), kind) for kind in (batch.column(1).type, pa.int64(), pa.int64(), pa.float64(), pa.float64()))
-                        yield pa.RecordBatch.from_arrays([*part, *empty], names=names)
+                own = counts, counts - n_rare, base, total + unseen * n_rare
+                yield pa.RecordBatch.from_arrays([*(batch.column(i).slice(first, len(counts)) for i in (0, 1)), *map(pa.array, own)], names=names)
 
+    # Every turn reads the documents again, maybe in another order, so rows are known by what they hold.
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text")
+    bits = _bits(model.tokens, model.order)
+    added = [kept_table(_added(rows.select("row", "text"), model, shared, turn, bits), "added-scores") for turn in range(TURNS)]
     ids = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    found = rows.mapInArrow(run, f"row long, key long, doc_id {ids}, n_tokens long, n_known long, base_score double, score double")
-    # What the automaton doesn't hold is rare by definition, so no key of this join is frequent.
-    found = found.join(model.rare, "key", "left").where("n_tokens IS NOT NULL OR gain IS NOT NULL")
-    added = lambda *columns: sum((F.coalesce(F.sum(c), F.lit(0)) for c in columns[1:]), F.sum(columns[0]))
-    return found.groupBy("row").agg(
-        F.first("doc_id", ignorenulls=True).alias("doc_id"),
-        F.max("n_tokens").alias("n_tokens"),
-        added("n_known", "known").alias("n_known"),
-        added("base_score", "base").alias("base_score"),
-        added("score", "base", "gain", "backoff").alias("score"),
-    ).drop("row")
+    found = rows.mapInArrow(run, f"row long, doc_id {ids}, n_tokens long, n_known long, base_score double, score double")
+    sums = ["n_known", "base_score", "score"]
+    found = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), added, found).groupBy("row").agg(
+        F.first("doc_id", ignorenulls=True).alias("doc_id"), F.max("n_tokens").alias("n_tokens"), F.count("n_tokens").alias("copies"), *(F.sum(c).alias(c) for c in sums)
+    )
+    # Equal rows were added up, and each gets its part.
+    each = F.explode(F.sequence(F.lit(1).cast("long"), "copies"))
+    return found.select("doc_id", "n_tokens", (F.col("n_known") / F.col("copies")).cast("long").alias("n_known"), *((F.col(c) / F.col("copies")).alias(c) for c in sums[1:]), each.alias("copy")).drop("copy")
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -3,11 +3,14 @@ import functools
 import math
 import random
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 
 from linkrank.llm import language_model
 from linkrank.llm.language_model import fit, score
+from linkrank.session import checkpoint_dir
 
 
 def tokens(text):
@@ -110,3 +113,19 @@ def test_every_repeated_ngram_counts_wherever_it_is_kept(spark, monkeypatch):
         monkeypatch.setattr(language_model, "NGRAM_SHARE", ngrams)
         got = {r.doc_id: r.score for r in score(docs, fit(train)).collect()}
         assert np.allclose([got[i] for i in range(len(fresh))], want, rtol=1e-6), (words, ngrams)
+
+
+def test_counts_take_no_disk_space_once_the_model_is_there(spark):
+    folder = Path(urlparse(checkpoint_dir(spark)).path)
+    before = {*folder.iterdir()}
+    model = fit(spark.createDataFrame([(t,) for t in made_up(100)], "text string"))
+    left = {path.name.rsplit("-", 1)[0] for path in {*folder.iterdir()} - before}
+    assert model.rare is not None and "ngrams" in left and not left & {"ngram-counts", "shorter-ngrams"}
+
+
+def test_equal_rows_are_scored_each_time(spark):
+    model = fit(spark.createDataFrame([(t,) for t in made_up(100)], "text string"))
+    rows = [(1, "w3 w24 rare"), (1, "w3 w24 rare"), (2, "w3 w24 rare"), (None, None), (None, None)]
+    found = score(spark.createDataFrame(rows, "doc_id int, text string").repartition(3), model).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens) for r in found) == [(0, 1), (0, 1), (1, 4), (1, 4), (2, 4)]
+    assert len({round(r.score, 9) for r in found if r.doc_id}) == 1
