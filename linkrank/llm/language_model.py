@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.llm.tables import remainder
-from linkrank.llm.words import Splitter, chunks, mix
+from linkrank.llm.words import chunks, mix
 from linkrank.session import kept_table, scratch_table
 from linkrank.sources.tables import read_table
 
@@ -47,22 +47,55 @@ DISCOUNT = 0.5
 END = np.uint64(1)
 #: Tokens that a task works on at a time.
 TOKENS = 1 << 19
+#: Words of a text that are walked along in one go.
+RUN = 64
 #: Turns in which n-grams are counted and looked up, a power of two.
 TURNS = 4
 #: N-grams that meet in one group, about.
 GROUP = 1 << 19
+#: The same where n-grams are looked up. Each text gets a row from every group, so these are larger.
+LOOKUP_GROUP = 1 << 21
 #: What an n-gram is needed for in a turn: its first word, its second word or both are of the turn's share.
 FIRST, SECOND = 1, 2
 
 
+#: Masks for the first 0 to 8 bytes of an integer.
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+_SIZE = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words begin in bytes that end with a space, and their hashes, which are made of eight bytes at a time."""
+    inside = np.zeros(len(data) + 1, bool)
+    inside[1:] = (data != ord(" ")) & (data - np.uint8(ord("\t")) > ord("\r") - ord("\t"))  # smaller bytes wrap around
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    start, size = edges[::2], edges[1::2] - edges[::2]
+    lower = np.zeros(len(data) + 8, np.uint8)
+    lower[: len(data)] = data | ((data - np.uint8(ord("A")) < 26).view(np.uint8) << 5)
+    eight = np.ndarray(len(data) + 1, np.uint64, lower, strides=(1,))
+    hashes = mix((eight[start] & _FIRST_BYTES[np.minimum(size, 8)]) + size.astype(np.uint64) * _SIZE)
+    longer = np.flatnonzero(size > 8)
+    if len(longer):
+        more = (size[longer] - 1) // 8
+        first = np.cumsum(more) - more
+        nth = np.arange(more.sum()) - np.repeat(first, more) + 1
+        left = np.repeat(size[longer], more) - 8 * nth
+        parts = eight[np.repeat(start[longer], more) + 8 * nth] & _FIRST_BYTES[np.minimum(left, 8)]
+        hashes[longer] = mix(hashes[longer] + np.add.reduceat(mix(parts + mix(nth.astype(np.uint64))), first))
+    return start, hashes
+
+
 def _tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Word hashes of some rows, each row's followed by an end mark: first row, hashes, offsets."""
-    splitter = Splitter(lower=True)
     first, held, counts = 0, [], []
-    for texts in chunks(column):
-        words = splitter(texts)
-        held.append(np.insert(words.hash, words.offsets[1:], END))
-        counts.append(words.counts + 1)
+    # A word of its own after each text keeps texts apart and becomes the end mark.
+    mark, nothing = (pa.scalar(x, pa.large_string()) for x in (" . ", ""))
+    for texts in chunks(pc.binary_join_element_wise(column.cast(pa.large_string()).fill_null(""), mark, nothing)):
+        start, hashes = _hashes(texts.data)
+        ends = np.searchsorted(start, texts.offsets[1:] - 2)
+        hashes[ends] = END
+        held.append(hashes)
+        counts.append(np.diff(ends, prepend=-1))
         if sum(map(len, held)) >= TOKENS:
             yield first, np.concatenate(held), np.concatenate([[0], *counts]).cumsum()
             first, held, counts = texts.first + len(texts), [], []
@@ -75,23 +108,47 @@ def joined(prefix: np.ndarray, suffix: np.ndarray) -> np.ndarray:
     return mix(mix(prefix) + suffix)
 
 
-def _ngrams(hashes: np.ndarray, offsets: np.ndarray, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For 2 to ``order`` words: n, places of last words, hashes of prefixes, suffixes and whole n-grams."""
+def _ngrams(hashes: np.ndarray, offsets: np.ndarray, order: int, mine: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For 2 to ``order`` words: n, places of last words, hashes of prefixes, suffixes and whole n-grams.
+
+    Of the n-grams of three words or more that no longer one is made of, only those whose second word is ``mine`` are given.
+    """
     place = np.arange(len(hashes)) - np.repeat(offsets[:-1], np.diff(offsets))
     for n in range(2, order + 1):
-        at = np.flatnonzero(place >= n - 1)
-        prefix, suffix = hashes[at - 1], hashes[at]
-        hashes = hashes.copy()
-        hashes[at] = joined(prefix, suffix)
-        yield n, at, prefix, suffix, hashes[at]
+        whole = place >= n - 1
+        if n == order > 2:
+            whole[n - 2 :] &= mine[: len(mine) - n + 2]
+        at = np.flatnonzero(whole)
+        prefix, suffix = hashes.take(at - 1), hashes.take(at)
+        keys = joined(prefix, suffix)
+        yield n, at, prefix, suffix, keys
+        if n < order:
+            hashes = hashes.copy()
+            hashes[at] = keys
 
 
 def _places(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where keys are among sorted ones, and whether they are there at all."""
+    """Where hashes are among sorted ones, and whether they are there at all."""
     if not len(sorted_keys):
         return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
-    at = np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)
-    return at, sorted_keys[at] == keys
+    last = len(sorted_keys) - 1
+    if len(keys) < len(sorted_keys):
+        at = np.minimum(np.searchsorted(sorted_keys, keys), last)
+        return at, sorted_keys[at] == keys
+    # Hashes are spread evenly, so their first bits tell where to look, up to a few places.
+    bits = len(sorted_keys).bit_length() + 1
+    shift = np.uint64(64 - bits)
+    begin = np.minimum(np.searchsorted(sorted_keys, np.arange(1 << bits, dtype=np.uint64) << shift), last)
+    at = begin[(keys >> shift).view(np.int64)]
+    there = sorted_keys[at]
+    found, going = there == keys, np.flatnonzero((there < keys) & (at < last))
+    while len(going):
+        at[going] += 1
+        to, wanted = at[going], keys[going]
+        there = sorted_keys[to]
+        found[going] = there == wanted
+        going = going[(there < wanted) & (to < last)]
+    return at, found
 
 
 @dataclass
@@ -150,17 +207,27 @@ class Automaton:
             going, at = going[at > 0], at[at > 0]
         return score, following
 
-    def traverse(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """All texts at once, a word at a time: rows, states before, words and their scores."""
-        counts = np.diff(offsets)
-        rows = np.argsort(-counts, kind="stable")
-        start, counts = offsets[rows], counts[rows]
-        state = np.zeros(len(rows), np.int64)
+    def traverse(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The score of every word after those before it in its text.
+
+        Texts are walked along in runs of ``RUN`` words, all at once. A state knows no more than the
+        last few words, so a run within a text finds its state by starting that many words early.
+        """
+        early, runs = int(self.depth.max()), -(-np.diff(offsets) // RUN)
+        nth = np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs)
+        begin = np.repeat(offsets[:-1], runs) + nth * RUN
+        stop = np.minimum(begin + RUN, np.repeat(offsets[1:], runs))
+        start = np.where(nth > 0, begin - early, begin)
+        by = np.argsort(start - stop, kind="stable")
+        start, begin, counts = start[by], begin[by], (stop - start)[by]
+        state, scores = np.zeros(len(by), np.int64), np.empty(len(words))
         left = np.searchsorted(-counts, -np.arange(counts[0] if len(counts) else 0), "left")
         for t, n in enumerate(left.tolist()):
-            word, before = words[start[:n] + t], state[:n]
-            score, state = self.step(before, word)
-            yield rows[:n], before, word, score
+            at = start[:n] + t
+            found, state = self.step(state[:n], words[at])
+            own = at >= begin[:n] if t < early else slice(None)
+            scores[at[own]] = found[own]
+        return scores
 
     def extend(self, prefix: np.ndarray, suffix: np.ndarray, score: np.ndarray, backoff: np.ndarray, last: bool) -> None:
         """Add arcs for n-grams one word longer than those so far; each becomes a state unless ``last``."""
@@ -200,9 +267,9 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _bits(tokens: int, order: int) -> int:
+def _bits(tokens: int, order: int, group: int) -> int:
     """Into how many groups (as a power of two) the n-grams of a turn are dealt."""
-    return max(2, int(tokens * order / TURNS / GROUP).bit_length())
+    return max(2, int(tokens * order / TURNS / group).bit_length())
 
 
 def _packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
@@ -210,6 +277,11 @@ def _packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts * values.itemsize), pa.py_buffer(np.ascontiguousarray(values))])
 
 
+def _turn() -> Column:
+    """The turn that a word (``key``) belongs to."""
+    return F.col("key").bitwiseAND(F.lit(TURNS - 1)).cast("int").alias("turn")
+
+
 def _ngram_counts(docs: DataFrame, order: int, turn: int, bits: int) -> DataFrame:
     """``size, role, prefix, suffix, n, key``: n-grams of 2 to ``order`` words that occur ``LEAST`` times or more and are needed in this turn.
 
@@ -222,7 +294,7 @@ def _ngram_counts(docs: DataFrame, order: int, turn: int, bits: int) -> DataFram
         for batch in batches:
             for _, hashes, offsets in _tokens(batch.column(0)):
                 mine = (hashes & share) == turn
-                for size, at, prefix, suffix, keys in _ngrams(hashes, offsets, order):
+                for size, at, prefix, suffix, keys in _ngrams(hashes, offsets, order, mine):
                     role = mine[at - size + 2] * np.int8(SECOND)
                     if size < order or size == 2:
                         role += mine[at - size + 1] * np.int8(FIRST)
@@ -268,7 +340,7 @@ def _entries(words: DataFrame, ngrams: DataFrame, size: int, turn: int, least: f
     prefix's ``backoff``. Only those that occur ``least`` times or more have ``suffix`` and ``score``.
     """
     of = lambda n, role: ngrams.where((F.col("size") == n) & (F.col("role").bitwiseAND(F.lit(role)) > 0))
-    mine = words.where(F.col("key").bitwiseAND(F.lit(TURNS - 1)) == turn)
+    mine = words.where(_turn() == turn)
     counted = lambda n, role: (of(n, role) if n > 1 else mine).select(F.col("key").alias("prefix"), F.col("n").alias("total"))
     share = F.log10((F.col("n") - DISCOUNT) / F.col("total"))
     if size == 2:
@@ -280,7 +352,7 @@ def _entries(words: DataFrame, ngrams: DataFrame, size: int, turn: int, least: f
     siblings = Window.partitionBy("prefix")
     kept, lower = F.sum(F.col("n") - DISCOUNT).over(siblings), F.sum(F.pow(F.lit(10.0), "lower")).over(siblings)
     left = F.greatest(1 - kept / F.col("total"), F.lit(1e-9)) / F.greatest(1 - lower, F.lit(1e-9))
-    own = own.select("*", F.log10(left).alias("left"), (F.row_number().over(siblings.orderBy("suffix")) == 1).alias("first"))
+    own = own.select("*", F.log10(left).alias("left"), (F.col("suffix") == F.min("suffix").over(siblings)).alias("first"))
     often = F.col("n") >= least
     return own.select(
         "key", (share - F.col("lower") - F.col("left")).alias("gain"), F.when(F.col("first") | often, F.col("prefix")).alias("prefix"),
@@ -291,7 +363,7 @@ def _entries(words: DataFrame, ngrams: DataFrame, size: int, turn: int, least: f
 @dataclass
 class LanguageModel:
     automaton: Automaton
-    rare: DataFrame  # key, known, base, gain, backoff: what words and n-grams outside the automaton add to a text's scores
+    rare: DataFrame  # key, known, base, gain, backoff, turn: what words and n-grams outside the automaton add to a text's scores
     tokens: int
     distinct: int
     order: int
@@ -308,10 +380,11 @@ def fit(docs: DataFrame, order: int = 3) -> LanguageModel:
     found: dict[int, list[DataFrame]] = {size: [] for size in range(2, order + 1)}
     with ExitStack() as until_joined:
         for turn in range(TURNS):
-            with scratch_table(_ngram_counts(docs, order, turn, _bits(tokens, order)), "ngram-counts") as ngrams:
+            with scratch_table(_ngram_counts(docs, order, turn, _bits(tokens, order, GROUP)), "ngram-counts") as ngrams:
                 for size, tables in found.items():
                     own = _entries(words, ngrams, size, turn, least)
-                    tables.append(until_joined.enter_context(scratch_table(own, "shorter-ngrams")) if size < order else kept_table(own, "ngrams"))
+                    own = until_joined.enter_context(scratch_table(own, "shorter-ngrams")) if size < order else kept_table(own, "ngrams")
+                    tables.append(own.withColumn("turn", F.lit(turn)))
         sizes = [reduce(DataFrame.unionByName, tables) for tables in found.values()]
         backoffs = [own.where("backoff IS NOT NULL").select(F.col("prefix").alias("key"), "backoff") for own in sizes]
         joined_with = lambda own, i: (
@@ -320,20 +393,20 @@ def fit(docs: DataFrame, order: int = 3) -> LanguageModel:
         full = kept_table(joined_with(counts, 0), "words")
         frequent = full.where(F.col("n") >= WORD_SHARE * tokens).toArrow()  # 1 / WORD_SHARE words at most
         automaton = Automaton.of_words(frequent["key"].to_numpy().view(np.uint64), *(frequent[c].to_numpy() for c in ("n", "backoff")), tokens, distinct)
-        rare = full.where(F.col("n") < WORD_SHARE * tokens).select("key", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"), none.alias("gain"), "backoff")
+        rare = full.where(F.col("n") < WORD_SHARE * tokens).select("key", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"), none.alias("gain"), "backoff", _turn())
         for i, own in enumerate(sizes, 1):
             own = joined_with(own.drop("backoff"), i)
             if i < len(sizes):
                 own = kept_table(own.withColumn("prefix", F.when(F.col("score").isNotNull(), F.col("prefix"))), "ngrams")
             arcs = own.where("score IS NOT NULL").select("prefix", "suffix", "score", "backoff").toArrow()  # 1 / NGRAM_SHARE at most
             automaton.extend(*(arcs[c].to_numpy().view(np.uint64) for c in ("prefix", "suffix")), *(arcs[c].to_numpy() for c in ("score", "backoff")), i == len(sizes))
-            rare = rare.unionByName(own.where("score IS NULL").select("key", F.lit(0).alias("known"), none.alias("base"), "gain", "backoff"))
+            rare = rare.unionByName(own.where("score IS NULL").select("key", F.lit(0).alias("known"), none.alias("base"), "gain", "backoff", "turn"))
     return LanguageModel(automaton, rare, tokens, distinct, order)
 
 
 def _added(rows: DataFrame, model: LanguageModel, shared, turn: int, bits: int) -> DataFrame:
     """``row, n_known, base_score, score``: what this turn's share of ``model.rare`` adds to the scores of ``rows`` (``row, text``)."""
-    order, share, deal = model.order, TURNS - 1, TURNS * ((1 << bits) - 1)
+    order, share, deal = model.order, np.uint64(TURNS - 1), TURNS * ((1 << bits) - 1)
     names = ["part", "rows", "counts", "keys"]
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -342,14 +415,14 @@ def _added(rows: DataFrame, model: LanguageModel, shared, turn: int, bits: int)
             for first, hashes, offsets in _tokens(batch.column(1)):
                 ids = batch.column(0).slice(first, len(offsets) - 1).to_numpy()
                 row = np.repeat(np.arange(len(ids), dtype=np.int32), np.diff(offsets))
-                asked = []
-                for at, keys, known in [
-                    (np.arange(len(hashes)), hashes, automaton.words),
-                    *((at, keys, automaton.ngrams) for _, at, _, _, keys in _ngrams(hashes, offsets, order)),
-                ]:
-                    mine = np.flatnonzero((keys & np.uint64(share)) == turn)
-                    mine = mine[~_places(known, keys[mine])[1]]
-                    asked.append((row[at[mine]], keys[mine]))
+                mine = (hashes & share) == turn
+                asked = [(np.flatnonzero(mine), hashes[mine], automaton.words)]
+                for n, at, _, _, keys in _ngrams(hashes, offsets, order, mine):
+                    chosen = mine[at - max(n - 2, 1)]  # the turn in which these n-grams were worked out
+                    asked.append((at[chosen], keys[chosen], automaton.ngrams))
+                for i, (at, keys, known) in enumerate(asked):
+                    new = ~_places(known, keys)[1]
+                    asked[i] = row[at[new]], keys[new]
                 row, keys = map(np.concatenate, zip(*asked, strict=True))
                 if not len(keys):
                     continue
@@ -364,12 +437,12 @@ def _added(rows: DataFrame, model: LanguageModel, shared, turn: int, bits: int)
                 yield pa.RecordBatch.from_arrays([pa.array(parts[cuts[:-1]]), *(x.cast(pa.binary()) for x in arrays)], names=names)
 
     def answer(entries: pa.Table, asked: pa.Table) -> pa.Table:
-        keys = entries["key"].to_numpy()
+        keys = entries["key"].to_numpy().view(np.uint64)
         by = np.argsort(keys)
         keys, values = keys[by], [np.append(entries[c].to_numpy()[by], 0) for c in ("known", "base", "added")]
         ids, sums = [np.zeros(0, np.int64)], [[np.zeros(0)] for _ in values]
         for i in range(len(asked)):
-            row, counts, wanted = (np.frombuffer(asked[c][i].as_py(), t) for c, t in (("rows", "i8"), ("counts", "i4"), ("keys", "i8")))
+            row, counts, wanted = (np.frombuffer(asked[c][i].as_py(), t) for c, t in (("rows", "i8"), ("counts", "i4"), ("keys", "u8")))
             at, found = _places(keys, wanted)
             at, start = np.where(found, at, len(keys)), np.cumsum(counts) - counts
             some = np.logical_or.reduceat(found, start)
@@ -380,7 +453,7 @@ def _added(rows: DataFrame, model: LanguageModel, shared, turn: int, bits: int)
         return pa.table([np.concatenate(ids), known.astype(np.int64), base, added], names=["row", "n_known", "base_score", "score"])
 
     part = F.col("key").bitwiseAND(F.lit(deal)).alias("part")
-    entries = model.rare.where(F.col("key").bitwiseAND(F.lit(share)) == turn).select(
+    entries = model.rare.where(F.col("turn") == turn).select(
         part, "key", "known", "base", (F.col("base") + F.col("gain") + F.col("backoff")).alias("added")
     )
     asked = rows.mapInArrow(ask, "part long, rows binary, counts binary, keys binary")
@@ -402,9 +475,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in batches:
             for first, hashes, offsets in _tokens(batch.column(2)):
                 words, counts = automaton.numbers(hashes), np.diff(offsets)
-                total = np.add.reduceat(automaton.word_backoff[words], offsets[:-1])
-                for rows, _, _, scores in automaton.traverse(words, offsets):
-                    total[rows] += scores
+                total = np.add.reduceat(automaton.word_backoff[words] + automaton.traverse(words, offsets), offsets[:-1])
                 n_rare = np.add.reduceat((words == len(automaton.words)).astype(np.int64), offsets[:-1])
                 base = np.add.reduceat(automaton.word_score[words], offsets[:-1]) + unseen * n_rare
                 own = counts, counts - n_rare, base, total + unseen * n_rare
@@ -412,7 +483,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     # Every turn reads the documents again, maybe in another order, so rows are known by what they hold.
     rows = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text")
-    bits = _bits(model.tokens, model.order)
+    bits = _bits(model.tokens, model.order, LOOKUP_GROUP)
     added = [kept_table(_added(rows.select("row", "text"), model, shared, turn, bits), "added-scores") for turn in range(TURNS)]
     ids = docs.schema["doc_id"].dataType.simpleString()
     found = rows.mapInArrow(run, f"row long, doc_id {ids}, n_tokens long, n_known long, base_score double, score double")

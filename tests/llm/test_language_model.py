@@ -7,6 +7,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 
 from linkrank.llm import language_model
 from linkrank.llm.language_model import fit, score
@@ -129,3 +130,30 @@ def test_equal_rows_are_scored_each_time(spark):
     found = score(spark.createDataFrame(rows, "doc_id int, text string").repartition(3), model).collect()
     assert sorted((r.doc_id or 0, r.n_tokens) for r in found) == [(0, 1), (0, 1), (1, 4), (1, 4), (2, 4)]
     assert len({round(r.score, 9) for r in found if r.doc_id}) == 1
+
+
+def test_a_long_text_takes_few_steps(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "NGRAM_SHARE", 1e-3)
+    automaton = fit(spark.createDataFrame([(t,) for t in made_up(300)], "text string")).automaton
+    assert automaton.depth.max() == 2
+    ((_, hashes, offsets),) = language_model._tokens(pa.array([" ".join(made_up(300, 2)), "", "w3 w24"]))
+    words, want = automaton.numbers(hashes), []
+    for start, stop in zip(offsets[:-1], offsets[1:], strict=True):
+        state = np.zeros(1, np.int64)
+        for word in words[start:stop]:
+            score, state = automaton.step(state, np.array([word]))
+            want.append(score[0])
+    steps, step = [], language_model.Automaton.step
+    monkeypatch.setattr(language_model.Automaton, "step", lambda *args: steps.append(1) or step(*args))
+    assert np.allclose(automaton.traverse(words, offsets), want)
+    assert len(want) > 2000 and len(steps) < 100
+
+
+def test_words_are_told_apart_whatever_their_length():
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("abAB\x00é漢 \n", [9, 9, 9, 9, 9, 9, 9, 1, 1], k=rng.choice([0, 1, 9, 300]))) for _ in range(500)] + [None]
+    hashed, words = {}, {}
+    ((_, hashes, offsets),) = language_model._tokens(pa.array(texts))
+    for text, start, stop in zip(texts, offsets[:-1], offsets[1:], strict=True):
+        for word, value in zip(tokens(text), hashes[start:stop].tolist(), strict=True):
+            assert hashed.setdefault(word, value) == value and words.setdefault(value, word) == word
