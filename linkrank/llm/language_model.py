@@ -23,6 +23,7 @@ else. Repeated documents are counted and scored each time.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -31,6 +32,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,7 +55,7 @@ RUN = 64
 TURNS = 4
 #: N-grams that meet in one group, about.
 GROUP = 1 << 19
-#: The same where n-grams are looked up. Each text gets a row from every group, so these are larger.
+#: The same where n-grams are looked up. Each text gets an answer from every group, so these are larger.
 LOOKUP_GROUP = 1 << 21
 #: What an n-gram is needed for in a turn: its first word, its second word or both are of the turn's share.
 FIRST, SECOND = 1, 2
@@ -111,13 +113,16 @@ def joined(prefix: np.ndarray, suffix: np.ndarray) -> np.ndarray:
 def _ngrams(hashes: np.ndarray, offsets: np.ndarray, order: int, mine: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """For 2 to ``order`` words: n, places of last words, hashes of prefixes, suffixes and whole n-grams.
 
-    Of the n-grams of three words or more that no longer one is made of, only those whose second word is ``mine`` are given.
+    Of the n-grams of three words or more that no longer one is made of, only those whose second word is ``mine`` are given;
+    of those one word shorter, only the ones that they are made of, whose first or second word is ``mine``.
     """
     place = np.arange(len(hashes)) - np.repeat(offsets[:-1], np.diff(offsets))
     for n in range(2, order + 1):
         whole = place >= n - 1
         if n == order > 2:
             whole[n - 2 :] &= mine[: len(mine) - n + 2]
+        elif n == order - 1:
+            whole[n - 1 :] &= mine[: len(mine) - n + 1] | mine[1 : len(mine) - n + 2]
         at = np.flatnonzero(whole)
         prefix, suffix = hashes.take(at - 1), hashes.take(at)
         keys = joined(prefix, suffix)
@@ -405,12 +410,16 @@ def fit(docs: DataFrame, order: int = 3) -> LanguageModel:
 
 
 def _added(rows: DataFrame, model: LanguageModel, shared, turn: int, bits: int) -> DataFrame:
-    """``row, n_known, base_score, score``: what this turn's share of ``model.rare`` adds to the scores of ``rows`` (``row, text``)."""
+    """``row, n_known, base_score, score``: what this turn's share of ``model.rare`` adds to the scores of ``rows`` (``row, text``).
+
+    A text's n-grams are spread over all groups, more of them the larger the corpus. So a group answers a whole block of
+    texts with one row of arrays, and the answers that a block gets are added up together.
+    """
     order, share, deal = model.order, np.uint64(TURNS - 1), TURNS * ((1 << bits) - 1)
-    names = ["part", "rows", "counts", "keys"]
+    names, sums = ["block", "part", "rows", "counts", "keys"], {"n_known": "i8", "base_score": "f8", "score": "f8"}
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = shared.value
+        automaton, blocks = shared.value, itertools.count(TaskContext.get().partitionId() << 32)
         for batch in batches:
             for first, hashes, offsets in _tokens(batch.column(1)):
                 ids = batch.column(0).slice(first, len(offsets) - 1).to_numpy()
@@ -434,31 +443,38 @@ def _added(rows: DataFrame, model: LanguageModel, shared, turn: int, bits: int)
                 cuts = np.append(np.flatnonzero(np.diff(parts, prepend=-1)), len(parts))
                 runs, counts = np.searchsorted(start, cuts), np.diff(np.append(start, len(parts))).astype(np.int32)
                 arrays = _packed(ids[row[start]], runs), _packed(counts, runs), _packed(keys, cuts)
-                yield pa.RecordBatch.from_arrays([pa.array(parts[cuts[:-1]]), *(x.cast(pa.binary()) for x in arrays)], names=names)
+                block = np.full(len(cuts) - 1, next(blocks))
+                yield pa.RecordBatch.from_arrays([pa.array(block), pa.array(parts[cuts[:-1]]), *(x.cast(pa.binary()) for x in arrays)], names=names)
+
+    answers = pa.schema([("block", pa.int64()), *((c, pa.binary()) for c in ("rows", *sums))])
 
     def answer(entries: pa.Table, asked: pa.Table) -> pa.Table:
         keys = entries["key"].to_numpy().view(np.uint64)
         by = np.argsort(keys)
-        keys, values = keys[by], [np.append(entries[c].to_numpy()[by], 0) for c in ("known", "base", "added")]
-        ids, sums = [np.zeros(0, np.int64)], [[np.zeros(0)] for _ in values]
+        keys, values = keys[by], [np.append(entries[c].to_numpy()[by], 0).astype(t) for c, t in zip(("known", "base", "added"), sums.values(), strict=True)]
+        found = []
         for i in range(len(asked)):
             row, counts, wanted = (np.frombuffer(asked[c][i].as_py(), t) for c, t in (("rows", "i8"), ("counts", "i4"), ("keys", "u8")))
-            at, found = _places(keys, wanted)
-            at, start = np.where(found, at, len(keys)), np.cumsum(counts) - counts
-            some = np.logical_or.reduceat(found, start)
-            ids.append(row[some])
-            for value, total in zip(values, sums, strict=True):
-                total.append(np.add.reduceat(value[at], start)[some])
-        known, base, added = map(np.concatenate, sums)
-        return pa.table([np.concatenate(ids), known.astype(np.int64), base, added], names=["row", "n_known", "base_score", "score"])
+            at, there = _places(keys, wanted)
+            start, at = np.cumsum(counts) - counts, np.where(there, at, len(keys))
+            some = np.logical_or.reduceat(there, start)
+            totals = (np.add.reduceat(value[at], start)[some] for value in values)
+            found.append([asked["block"][i].as_py(), row[some].tobytes(), *(x.tobytes() for x in totals)])
+        return pa.table([*zip(*found, strict=True)] or [[]] * 5, schema=answers)
+
+    def add_up(answered: pa.Table) -> pa.Table:
+        row, *values = (np.frombuffer(b"".join(answered[c].to_pylist()), t) for c, t in {"rows": "i8", **sums}.items())
+        rows, at = np.unique(row, return_inverse=True)
+        totals = (np.bincount(at, value, len(rows)).astype(t) for value, t in zip(values, sums.values(), strict=True))
+        return pa.table([rows, *totals], names=["row", *sums])
 
     part = F.col("key").bitwiseAND(F.lit(deal)).alias("part")
     entries = model.rare.where(F.col("turn") == turn).select(
         part, "key", "known", "base", (F.col("base") + F.col("gain") + F.col("backoff")).alias("added")
     )
-    asked = rows.mapInArrow(ask, "part long, rows binary, counts binary, keys binary")
-    answers = entries.groupBy("part").cogroup(asked.groupBy("part")).applyInArrow(answer, "row long, n_known long, base_score double, score double")
-    return answers.groupBy("row").agg(*(F.sum(c).alias(c) for c in ("n_known", "base_score", "score")))
+    asked = rows.mapInArrow(ask, "block long, part long, rows binary, counts binary, keys binary")
+    answered = entries.groupBy("part").cogroup(asked.groupBy("part")).applyInArrow(answer, "block long, rows binary, n_known binary, base_score binary, score binary")
+    return answered.groupBy("block").applyInArrow(add_up, "row long, n_known long, base_score double, score double")
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:

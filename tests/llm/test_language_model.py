@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from linkrank.llm import language_model
 from linkrank.llm.language_model import fit, score
@@ -132,6 +133,20 @@ def test_equal_rows_are_scored_each_time(spark):
     assert len({round(r.score, 9) for r in found if r.doc_id}) == 1
 
 
+def test_many_groups_of_ngrams_do_not_answer_text_by_text(spark, monkeypatch):
+    for share in ("WORD_SHARE", "NGRAM_SHARE"):
+        monkeypatch.setattr(language_model, share, 0.05)
+    texts = made_up(300)
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string").coalesce(1)
+    model, answers, look_up = fit(docs), [], PandasCogroupedOps.applyInArrow
+    want = {r.doc_id: (r.n_known, r.base_score, r.score) for r in score(docs, model).collect()}
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", lambda *args: answers.append(look_up(*args)) or answers[-1])
+    monkeypatch.setattr(language_model, "LOOKUP_GROUP", 128)
+    got = {r.doc_id: (r.n_known, r.base_score, r.score) for r in score(docs, model).collect()}
+    assert np.allclose([got[i] for i in range(len(texts))], [want[i] for i in range(len(texts))], rtol=1e-9)
+    assert 0 < sum(found.count() for found in answers) < len(texts)
+
+
 def test_a_long_text_takes_few_steps(spark, monkeypatch):
     monkeypatch.setattr(language_model, "NGRAM_SHARE", 1e-3)
     automaton = fit(spark.createDataFrame([(t,) for t in made_up(300)], "text string")).automaton
